@@ -12,6 +12,11 @@ BROADCAST_BYTES_SETTING = "spark.wellpanel.broadcastBytes"
 _BROADCAST_BYTES = 64 * 2**20
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """A table's uncompressed size. Spark's own estimate starts from file sizes, which can be far smaller."""
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -27,7 +32,7 @@ def join_lookup(
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
     if lookup_bytes is None:
-        lookup_bytes = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+        lookup_bytes = measured_bytes(lookup)
     if lookup_bytes < int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES))):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(facts, lookup, keys, how)

@@ -9,7 +9,7 @@ exactly that of the plain window. Small groups are not cut and need no carry.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -17,6 +17,7 @@ from wellpanel.functions.sqltext import listed, quoted
 from wellpanel.operators.columns import aggregate, derive
 from wellpanel.operators.partitioning import sample_for_planning
 
+_ROWS_BEFORE = "coalesce(_carried._offset, 0L)"
 _CUT_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -35,11 +36,13 @@ class OrderedGroups:
 
     def __init__(self, frame: DataFrame, by: Sequence[str], order: Sequence[str]):
         self._frame, self._by, self._order = frame, list(by), list(order)
+        self._keys = [*by, "_segment"]
         sorting = ", ".join(f"{quoted(name)} NULLS LAST" for name in order)
-        self._rows = f"PARTITION BY {listed([*by, '_segment'])} ORDER BY {sorting}"
+        # A hash of the keys leads because Spark sorts by a prefix of the first one, and well ids start alike.
+        self._rows = f"PARTITION BY _piece, _is_cut, {listed(self._keys)} ORDER BY {sorting}"
         self._rows_so_far = f"{self._rows} ROWS UNBOUNDED PRECEDING"
         self._all_rows = f"{self._rows} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        self._segments = "PARTITION BY _group ORDER BY _segment"
+        self._segments = f"PARTITION BY {listed(by) or '_size > 0'} ORDER BY _segment"
         self._earlier_segments = f"{self._segments} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         self._all_segments = f"{self._segments} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         self._windows: dict[str, str] = {}
@@ -48,7 +51,7 @@ class OrderedGroups:
 
     def position(self) -> str:
         """The row's place in its group, from 1."""
-        return "(coalesce(_offset, 0L) + _place)"
+        return f"({_ROWS_BEFORE} + _place)"
 
     def size(self) -> str:
         """The number of rows in the group."""
@@ -81,7 +84,7 @@ class OrderedGroups:
         local = self._window(f"max({_place_if_known(column)}) OVER ({self._rows_so_far})")
         last = self._summary(f"max({_place_if_known(column)})")
         carried = self._carry(f"max(_offset + {last}) OVER ({self._earlier_segments})")
-        return f"coalesce(coalesce(_offset, 0L) + {local}, {carried})"
+        return f"coalesce({_ROWS_BEFORE} + {local}, {carried})"
 
     def next_known(self, column: str) -> str:
         """The nearest value that is not null, after this row."""
@@ -96,28 +99,27 @@ class OrderedGroups:
         local = self._window(f"lead({_place_if_known(column)}) IGNORE NULLS OVER ({self._rows})")
         first = self._summary(f"min({_place_if_known(column)})")
         carried = self._carry(f"lead(_offset + {first}) IGNORE NULLS OVER ({self._segments})")
-        return f"coalesce(coalesce(_offset, 0L) + {local}, {carried})"
+        return f"coalesce({_ROWS_BEFORE} + {local}, {carried})"
 
     def with_columns(self, expressions: Mapping[str, str]) -> DataFrame:
         """The table with these columns replaced or added."""
-        segmented = self._frame.withColumn("_segment", _segment_number(self._frame, self._by, self._order))
-        rows = segmented.selectExpr("*", f"row_number() OVER ({self._rows}) AS _place")
-        # As a struct, a group also equals itself when a part of its key is null.
-        group = F.expr(f"struct({listed(self._by)})" if self._by else "_segment IS NULL")
-        windowed = derive(rows, _by_name(self._windows)).withColumn("_group", group)
+        rows = _with_segments(self._frame, self._by, self._order)
+        rows = rows.selectExpr("*", f"xxhash64({listed(self._keys)}) AS _piece")
+        rows = rows.selectExpr("*", f"row_number() OVER ({self._rows}) AS _place")
         # One row per segment, and the number of cuts is bounded whatever the size of the table.
-        carry = F.broadcast(self._carry_table(rows, group))
-        joined = windowed.join(carry, ["_group", "_segment"], "left")
+        carry = F.broadcast(self._carry_table(rows))
+        # As a struct, a key also equals itself when a part of it is null.
+        same_segment = F.expr(f"struct({listed(self._keys)}) = _carried_key")
+        joined = derive(rows, _by_name(self._windows)).join(carry, same_segment, "left")
         columns = {name: quoted(name) for name in self._frame.columns} | dict(expressions)
         return joined.selectExpr(*[f"{text} AS {quoted(name)}" for name, text in columns.items()])
 
-    def _carry_table(self, rows: DataFrame, group: Column) -> DataFrame:
-        summaries = {"_size": "count(*)", **_by_name(self._summaries)}
-        segments = aggregate(rows.where("_segment IS NOT NULL"), [*self._by, "_segment"], summaries)
-        offset = F.expr(f"coalesce(sum(_size) OVER ({self._earlier_segments}), 0L)")
-        carries = [f"{text} AS {name}" for text, name in self._carries.items()]
-        placed = segments.withColumn("_group", group).withColumn("_offset", offset)
-        return placed.selectExpr("_group", "_segment", "_offset", *carries)
+    def _carry_table(self, rows: DataFrame) -> DataFrame:
+        segments = aggregate(rows.where("_is_cut"), self._keys, {"_size": "count(*)", **_by_name(self._summaries)})
+        placed = segments.selectExpr("*", f"coalesce(sum(_size) OVER ({self._earlier_segments}), 0L) AS _offset")
+        # Packed in a struct, the carried values reach each row as one copy rather than one per column.
+        carried = ", ".join(["_offset", *(f"{text} AS {name}" for text, name in self._carries.items())])
+        return placed.selectExpr(f"struct({listed(self._keys)}) AS _carried_key", f"struct({carried}) AS _carried")
 
     def _window(self, text: str) -> str:
         """Name a window expression over the rows of one segment."""
@@ -129,7 +131,7 @@ class OrderedGroups:
 
     def _carry(self, text: str) -> str:
         """Name a window expression over the summaries of one group's segments."""
-        return self._carries.setdefault(text, f"_carry_{len(self._carries)}")
+        return "_carried." + self._carries.setdefault(text, f"value_{len(self._carries)}")
 
 
 def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -154,31 +156,36 @@ def _place_if_known(column: str) -> str:
     return f"if({quoted(column)} IS NULL, NULL, _place)"
 
 
-def _segment_number(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column:
-    """A number that never falls along a group's order; null in groups small enough to stay whole.
+def _with_segments(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_is_cut`` for rows of large groups, and a ``_segment`` number that never falls along their order.
 
     The cuts are fixed in the plan as constants, so every scan and every retried task agrees on them.
     """
-    group_hash = f"xxhash64({listed(by)})" if by else "0L"
-    fields = [group_hash, *(part for name in map(quoted, order) for part in (f"{name} IS NULL", name))]
-    key = F.expr(f"struct({', '.join(f'{field} AS part_{index}' for index, field in enumerate(fields))})")
-    keys = frame.select(key.alias("key"))
+    fields = [_group_hash(by), *(part for name in map(quoted, order) for part in (f"{name} IS NULL", name))]
+    key = f"struct({', '.join(f'{field} AS part_{index}' for index, field in enumerate(fields))})"
+    keyed = frame.selectExpr("*", f"{key} AS _key", "0 AS _segment")
+    cuts = _choose_cuts(keyed.select("_key"))
+    cut_list = ArrayType(keyed.schema["_key"].dataType)
+
+    # A binary search, unrolled so that it is compiled with the scan. Each step adds one bit to the number.
+    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        texts = ",".join(cut.text for cut in cuts[stride - 1 :: 2 * stride])
+        pivot = F.get(F.from_json(F.lit(f"[{texts}]"), cut_list, _CUT_FORMAT), "_segment")
+        keyed = keyed.withColumn("_segment", F.expr("2 * _segment") + F.when(pivot <= F.col("_key"), 1).otherwise(0))
 
-    sample, per_piece = sample_for_planning(keys)
-    sampled = sample.groupBy(F.col("key.part_0").alias("group_hash")).agg(F.collect_list("key").alias("keys"))
-    chosen = F.expr(f"explode(filter(sort_array(keys), (key, i) -> i > 0 AND i % {per_piece} = 0))")
-    described = sampled.select("group_hash", chosen.alias("cut")).coalesce(1).sortWithinPartitions("cut")
-    cuts = described.select("group_hash", F.to_json("cut", _CUT_FORMAT).alias("text")).collect()
-    if not cuts:
-        return F.lit(None).cast("int")
+    large_groups = ", ".join(f"{value}L" for value in sorted({cut.group_hash for cut in cuts}))
+    is_cut = f"{_group_hash(by)} IN ({large_groups})" if cuts else "false"
+    return derive(keyed, {"_is_cut": is_cut, "_segment": f"if({is_cut}, _segment, 0)"}).drop("_key")
 
-    cut_list = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
-    cut_keys = F.from_json(cut_list, ArrayType(keys.schema["key"].dataType), _CUT_FORMAT)
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
-    def search_step(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cut_keys, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+def _choose_cuts(keys: DataFrame) -> list[Row]:
+    """Evenly spaced keys of each large group's sample, in order, as JSON."""
+    sample, per_piece = sample_for_planning(keys)
+    sampled = aggregate(sample.selectExpr("_key.part_0 AS group_hash", "_key"), ["group_hash"], {"keys": "collect_list(_key)"})
+    spaced = f"filter(sort_array(keys), (key, index) -> index > 0 AND index % {per_piece} = 0)"
+    cuts = sampled.selectExpr("group_hash", f"posexplode({spaced}) AS (place, cut)")
+    return sorted(cuts.select("group_hash", "place", F.to_json("cut", _CUT_FORMAT).alias("text")).collect())
 
-    cuts_passed = F.coalesce(F.aggregate(strides, F.lit(0), search_step), F.lit(0))
-    large_groups = ", ".join(f"{value}L" for value in sorted({cut.group_hash for cut in cuts}))
-    return F.when(F.expr(f"{group_hash} IN ({large_groups})"), cuts_passed)
+
+def _group_hash(by: Sequence[str]) -> str:
+    return f"xxhash64({listed(by)})" if by else "0L"

@@ -1,6 +1,6 @@
 """The three-sigma rule: a value too far from its column's mean is replaced by that mean."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -24,8 +24,9 @@ _HISTORY_SCHEMA = (
 def replace_outliers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Apply the rule once to each column, and count each row's replacements in ``n_replaced``."""
     rules = {name: s for name, s in summarize_columns(frame, columns).items() if _has_outliers(s)}
-    hits = [f"if({_outside(quoted(name), summary)}, 1, 0)" for name, summary in rules.items()]
-    return derive(frame, _replacements(rules) | {"n_replaced": " + ".join(hits) or "0"})
+    outside = {name: _outside(quoted(name), summary) for name, summary in rules.items()}
+    replaced = {name: f"if({outside[name]}, {number(rules[name].mean)}, {quoted(name)})" for name in rules}
+    return derive(frame, replaced | {"n_replaced": " + ".join(f"if({hit}, 1, 0)" for hit in outside.values()) or "0"})
 
 
 def outliers_by_group(frame: DataFrame, columns: Sequence[str], by: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -48,55 +49,80 @@ def outliers_by_group(frame: DataFrame, columns: Sequence[str], by: Sequence[str
     return name_slots(found, columns, "measure")
 
 
+@dataclass
+class _Replacement:
+    """The values that one pass was the first to replace: its limits, their number, and what they are now."""
+
+    low: float
+    high: float
+    value: float
+    count: int = 0
+
+
 @dataclass
 class _History:
-    """One column on its way to stability: its present summary, and those whose rules were applied."""
+    """One column on its way to stability."""
 
     summary: ColumnSummary
-    applied: list[ColumnSummary] = field(default_factory=list)
+    passes: list[_Replacement] = field(default_factory=list)
     n_replaced: int = 0
 
+    def begin_pass(self) -> tuple[float, float]:
+        """Apply the next rule to earlier replacements, and return the range of values still untouched."""
+        low, high = _limits(self.summary)
+        for earlier in self.passes:
+            if not low <= earlier.value <= high:
+                earlier.value = self.summary.mean
+                self.n_replaced += earlier.count
+        self.passes.append(_Replacement(low, high, self.summary.mean))
+        return max(one.low for one in self.passes), min(one.high for one in self.passes)
+
+    def end_pass(self, untouched: ColumnSummary | None) -> None:
+        """Work out the column's new summary from that of its untouched values."""
+        parts = [untouched] if untouched else []
+        newly = self.summary.n - sum(part.n for part in parts) - sum(one.count for one in self.passes)
+        self.passes[-1].count = newly
+        self.n_replaced += newly
+        parts += [ColumnSummary(one.count, one.value, 0.0, one.value, one.value) for one in self.passes if one.count]
+        self.summary = ColumnSummary.combined(parts)
+
+    def cleaned(self, column: str) -> str:
+        """The SQL for a value after all passes."""
+        cases = " ".join(
+            f"WHEN {column} < {number(one.low)} OR {column} > {number(one.high)} THEN {number(one.value)}"
+            for one in self.passes
+        )
+        return f"CASE {cases} ELSE {column} END" if cases else column
+
 
 def replace_until_stable(
     frame: DataFrame, columns: Sequence[str], max_passes: int = 10
 ) -> tuple[DataFrame, DataFrame]:
     """Repeat the rule on each column until it replaces nothing. Returns the cleaned table and a report.
 
-    Nothing is rewritten between passes. Each is one scan of the columns that are still changing, which
-    applies the rules found so far as constants and aggregates the outcome.
+    Nothing is rewritten between passes. All values that a pass replaces become equal, so a column is its
+    untouched values plus a few counts. A pass is one scan that aggregates the untouched ones.
     """
     histories = {name: _History(summary) for name, summary in summarize_columns(frame, columns).items()}
-    cleaned = frame
     for _ in range(max_passes):
-        active = {name: history for name, history in histories.items() if _has_outliers(history.summary)}
+        active = [name for name, history in histories.items() if _has_outliers(history.summary)]
         if not active:
             break
-        cleaned = derive(cleaned, _replacements({name: history.summary for name, history in active.items()}))
-        _advance(frame, active)
-
+        ranges = [histories[name].begin_pass() for name in active]
+        low, high = (f"array({', '.join(map(number, ends))})[{SLOT}]" for ends in zip(*ranges))
+        untouched = stack_values(frame, active).where(f"value >= {low} AND value <= {high}")
+        found = {slot: ColumnSummary(*rest) for slot, *rest in aggregate(untouched, [SLOT], MOMENTS).collect()}
+        for slot, name in enumerate(active):
+            histories[name].end_pass(found.get(slot))
+
+    cleaned = derive(frame, {name: history.cleaned(quoted(name)) for name, history in histories.items()})
     report = [
-        (name, h.summary.n, len(h.applied), h.n_replaced, len(h.applied) < max_passes, *h.summary[1:])
+        (name, h.summary.n, len(h.passes), h.n_replaced, len(h.passes) < max_passes, *h.summary[1:])
         for name, h in histories.items()
     ]
     return cleaned, small_table(frame.sparkSession, report, _HISTORY_SCHEMA)
 
 
-def _advance(frame: DataFrame, active: Mapping[str, _History]) -> None:
-    """Apply each active column's next rule, and record the count and summary that follow from it."""
-    histories = list(active.values())
-    for history in histories:
-        history.applied.append(history.summary)
-    values = stack_values(frame, list(active))
-    for step in range(len(histories[0].applied)):
-        rules = [(*_limits(history.applied[step]), history.applied[step].mean) for history in histories]
-        low, high, mean = (f"array({', '.join(map(number, part))})[{SLOT}]" for part in zip(*rules))
-        hit = f"(value < {low} OR value > {high})"
-        values = values.selectExpr(SLOT, f"{hit} AS hit", f"if({hit}, {mean}, value) AS value")
-    for slot, hits, *summary in aggregate(values, [SLOT], {"hits": "count_if(hit)", **MOMENTS}).collect():
-        histories[slot].summary = ColumnSummary(*summary)
-        histories[slot].n_replaced += hits
-
-
 def _limits(summary: ColumnSummary) -> tuple[float, float]:
     margin = SIGMAS * (summary.std or 0.0)
     return summary.mean - margin, summary.mean + margin
@@ -110,10 +136,3 @@ def _has_outliers(summary: ColumnSummary) -> bool:
 def _outside(value: str, summary: ColumnSummary) -> str:
     low, high = _limits(summary)
     return f"({value} < {number(low)} OR {value} > {number(high)})"
-
-
-def _replacements(rules: Mapping[str, ColumnSummary]) -> dict[str, str]:
-    return {
-        name: f"if({_outside(quoted(name), summary)}, {number(summary.mean)}, {quoted(name)})"
-        for name, summary in rules.items()
-    }

@@ -11,16 +11,19 @@ MAX_PIECES = 100_000
 SAMPLES_PER_PIECE = 20
 
 _MIN_PIECE_ROWS = 5_000
-_MAX_PIECE_ROWS = 2_000_000
+_DEFAULT_PIECE_ROWS = 2_000_000
 _PIECES_PER_CORE = 4
 
 
+def largest_piece(spark: SparkSession) -> int:
+    """How many rows of one group a task can sort comfortably."""
+    return int(spark.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
+
+
 def piece_rows(spark: SparkSession, total_rows: int) -> int:
-    """How many rows of one group a task may take before the group is split."""
-    fair_share = total_rows // (_PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
-    default = min(max(fair_share, _MIN_PIECE_ROWS), _MAX_PIECE_ROWS)
-    chosen = int(spark.conf.get(PIECE_ROWS_SETTING, str(default)))
-    return max(chosen, math.ceil(total_rows / MAX_PIECES))
+    """The size at which a table's groups are split. Smaller tables get smaller pieces, to keep cores busy."""
+    fair_share = max(total_rows // (_PIECES_PER_CORE * spark.sparkContext.defaultParallelism), _MIN_PIECE_ROWS)
+    return max(min(fair_share, largest_piece(spark)), math.ceil(total_rows / MAX_PIECES))
 
 
 def sample_for_planning(frame: DataFrame) -> tuple[DataFrame, int]:

@@ -31,12 +31,12 @@ def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sketched distinct counts from one scan, and whether each column may differ in every row."""
+    hashes = frame.selectExpr(*[f"nvl2({c}, xxhash64({c}), NULL) AS {c}" for c in map(quoted, columns)])
     tallies = ", ".join(
-        f"struct(count({c}) AS n_values,"
-        f" hll_sketch_estimate(hll_sketch_agg(nvl2({c}, xxhash64({c}), NULL), {_SKETCH_BITS})) AS estimate)"
+        f"struct(count({c}) AS n_values, hll_sketch_estimate(hll_sketch_agg({c}, {_SKETCH_BITS})) AS estimate)"
         for c in map(quoted, columns)
     )
-    totals = aggregate(frame, [], {"n_rows": "count(*)", "tallies": f"array({tallies})"})
+    totals = aggregate(hashes, [], {"n_rows": "count(*)", "tallies": f"array({tallies})"})
     counts = totals.selectExpr("n_rows", f"posexplode(tallies) AS ({SLOT}, tally)").selectExpr(
         SLOT,
         "n_rows",

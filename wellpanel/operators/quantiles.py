@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from wellpanel.functions.numeric import leading_bits
 from wellpanel.functions.sqltext import number, quoted
 from wellpanel.operators.columns import SLOT, aggregate, derive, stack_values
-from wellpanel.operators.lookup import join_lookup
-from wellpanel.operators.partitioning import piece_rows
+from wellpanel.operators.lookup import join_lookup, measured_bytes
+from wellpanel.operators.partitioning import largest_piece, piece_rows
 from wellpanel.sources.workspace import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# The most rows of a group, or values of a cell, that one task sorts.
-_SORTABLE_ROWS = 100_000
+# The most rows of a group whose values are gathered in memory.
+_MAX_SMALL_GROUP_ROWS = 100_000
 # Significant bits of the successive histograms. A cell of the last holds at most 2**19 distinct values.
 _HISTOGRAM_BITS = (10, 22, 34)
 _CELL_BYTES = 100
@@ -33,19 +33,21 @@ def exact_quantiles(
 
     ``probabilities`` maps each output column to its probability. Rows with a null group key are left out.
     """
-    spark = frame.sparkSession
-    total_rows = frame.count()
-    sortable = min(piece_rows(spark, total_rows), _SORTABLE_ROWS)
     if not by:
-        return _by_narrowing(stack_values(frame, columns), [SLOT], probabilities, sortable)
+        return _by_narrowing(stack_values(frame, columns), [SLOT], probabilities)
 
     rows = frame.select(*map(quoted, [*by, *columns])).dropna(subset=list(by))
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > sortable)
-    large = materialize(sizes.select(*by, F.monotonically_increasing_id().alias("_large")))
-    tagged = join_lookup(rows, large, by, "left")
+    small = min(piece_rows(frame.sparkSession, frame.count()), _MAX_SMALL_GROUP_ROWS)
+    sizes = aggregate(rows, by, {"_rows": "count(*)"})
+    large = materialize(sizes.where(f"_rows > {small}").select(*by, F.monotonically_increasing_id().alias("_large")))
+    large_bytes = measured_bytes(large)
+    if not large_bytes:
+        return _by_sorting(rows, columns, probabilities, by)
+
+    tagged = join_lookup(rows, large, by, "left", large_bytes)
     of_small = _by_sorting(tagged.where("_large IS NULL"), columns, probabilities, by)
     values = stack_values(tagged.where("_large IS NOT NULL"), columns, ["_large"])
-    of_large = _by_narrowing(values, ["_large", SLOT], probabilities, sortable)
+    of_large = _by_narrowing(values, ["_large", SLOT], probabilities)
     return of_small.unionByName(of_large.join(large, "_large").drop("_large"))
 
 
@@ -78,9 +80,8 @@ def _by_sorting(
     return derive(counted, picked).drop("sorted", "n")
 
 
-def _by_narrowing(
-    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], sortable: int
-) -> DataFrame:
+def _by_narrowing(values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    """Refine the histogram until one task can sort any wanted cell, then count those cells value by value."""
     ranks = {name: _rank(probability) for name, probability in probabilities.items()}
     candidates = values.selectExpr("*", "0L AS below", "bigint(NULL) AS n")
     for bits in _HISTOGRAM_BITS:
@@ -91,7 +92,7 @@ def _by_narrowing(
             values.withColumn("cell", cell), cells, [*keys, "cell"], lookup_bytes=count * _CELL_BYTES
         )
         candidates = inside.where("value BETWEEN low AND high").select(*keys, "value", "below", "n")
-        if (largest or 0) <= sortable:
+        if (largest or 0) <= largest_piece(values.sparkSession):
             break
 
     points = _wanted_cells(candidates.withColumn("cell", F.col("value")), keys, ranks)

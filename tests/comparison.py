@@ -1,33 +1,41 @@
-"""Comparing a Spark result with a DuckDB statement over the same input tables."""
+"""Comparing Spark results with DuckDB and pandas over the same input tables."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "well_readings",
-    "well_properties",
-    "decline_params",
-    "upload_files",
-    "upload_rows",
-    "saved_forecasts",
-    "chart_requests",
-)
+from tests.made_up import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over views of the input tables in a folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection.sql(sql).to_arrow_table()
 
 
+def read_readings(data_dir: str) -> pd.DataFrame:
+    """The readings in pandas, in sheet order, with infinities as NaN."""
+    readings = pd.read_parquet(f"{data_dir}/well_readings.parquet")
+    return readings.replace([np.inf, -np.inf], np.nan).sort_values("row_id", ignore_index=True)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of ``explain``."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by rounding noise."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

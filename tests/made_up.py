@@ -37,7 +37,7 @@ SKIPPED_HOUR = datetime(2018, 3, 11, 2, 30)
 
 _GAPS = (None, None, math.nan, math.inf, -math.inf)
 _WELLS = {"HOT": 35, "A": 12, "B": 12, "a": 8, "A ": 6, "": 5, None: 8, "nan": 3, "FLAT": 6, "TIMELESS": 3, "😀": 1, "～": 1}
-_LABELS = ("x", "x", "y", "X", "x ", "", None, "nan", "é", "é", "～", "😀", 'a,"b"\n\\c\r\n/..', "long " * 80)
+_LABELS = ("x", "x", "y", "X", "x ", "", None, "nan", "é", "e\u0301", "～", "😀", 'a,"b"\n\\c\r\n/..', "long " * 80)
 _NUMBER_CELLS = ("1", " 2.5 ", "-.5", "5.", "+1e3", "1E-2", "0", "007", "6100.25")
 _TIME_CELLS = ("2018-02-21", " 2018-02-22 00:00:00 ", "2018-03-11T02:30:00", "2020-02-29", "2018-02-23")
 _JUNK_CELLS = (
@@ -84,6 +84,24 @@ def write_awkward_tables(folder: Path) -> str:
     return str(folder)
 
 
+def learnable_readings() -> list[dict]:
+    """Readings whose rates are a product of permeability, pay, choke and lift type, with noise and gaps."""
+    chance, rows = random.Random(11), []
+    lengths = {"BUSY": 1100, "THIRTY": 30, "SHORT": 29, None: 35} | {f"W{index:02d}": 42 for index in range(90)}
+    for well, length in lengths.items():
+        rock = {"permeability_md": chance.uniform(100, 900), "net_pay_thickness_ft": chance.uniform(40, 200)}
+        lift = chance.choice(["pump", "flowing"])
+        for day in range(length):
+            choke = 30 + 6 * math.sin(day / 20)
+            flow = math.prod(rock.values()) * choke / 500 * (1.2 if lift == "pump" else 1)
+            rates = {rate: flow * share * chance.gauss(1, 0.02) for rate, share in zip(RATES, (1, 0.2, 0.8))}
+            gappy = {name: _or_gap(chance, value) for name, value in (rates | {"choke_size_percent": choke}).items()}
+            labels = dict.fromkeys(CATEGORIES, "same") | {"lift_type": lift, "shift": chance.choice(["day", "night", None])}
+            key = {"row_id": len(rows) + 1, "well_id": well, "ts": START + timedelta(days=day)}
+            rows.append(key | labels | dict.fromkeys(FLAGS, False) | dict.fromkeys(MEASURES, 1.0) | rock | gappy)
+    return rows
+
+
 def _well(chance: random.Random) -> str | None:
     return chance.choices(list(_WELLS), list(_WELLS.values()))[0]
 

@@ -20,7 +20,7 @@ MIN_DAYS = 3
 
 # The first search is spaced evenly and also by ratio, so it resolves short histories and very long ones.
 _FIRST_GRID = np.union1d(np.linspace(0, MAX_DECLINE_RATE, 41), np.geomspace(1e-8, MAX_DECLINE_RATE, 48))
-_REFINEMENTS = 8
+_REFINEMENTS = 10
 
 
 def fit_decline(readings: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, on which no result may depend.

@@ -36,7 +36,9 @@ START = datetime(2018, 2, 20)
 SKIPPED_HOUR = datetime(2018, 3, 11, 2, 30)
 
 _GAPS = (None, None, math.nan, math.inf, -math.inf)
-_WELLS = {"HOT": 35, "A": 12, "B": 12, "a": 8, "A ": 6, "": 5, None: 8, "nan": 3, "FLAT": 6, "TIMELESS": 3, "😀": 1, "～": 1}
+# Well ids, and the percentage of rows that each gets.
+_WELLS = {"HOT": 35, "A": 12, "B": 12, "FLAT": 6, "TIMELESS": 3}
+_WELLS |= {"a": 8, "A ": 6, "": 5, None: 8, "nan": 3, "😀": 1, "～": 1}
 _LABELS = ("x", "x", "y", "X", "x ", "", None, "nan", "é", "e\u0301", "～", "😀", 'a,"b"\n\\c\r\n/..', "long " * 80)
 _NUMBER_CELLS = ("1", " 2.5 ", "-.5", "5.", "+1e3", "1E-2", "0", "007", "6100.25")
 _TIME_CELLS = ("2018-02-21", " 2018-02-22 00:00:00 ", "2018-03-11T02:30:00", "2020-02-29", "2018-02-23")
@@ -96,7 +98,8 @@ def learnable_readings() -> list[dict]:
             flow = math.prod(rock.values()) * choke / 500 * (1.2 if lift == "pump" else 1)
             rates = {rate: flow * share * chance.gauss(1, 0.02) for rate, share in zip(RATES, (1, 0.2, 0.8))}
             gappy = {name: _or_gap(chance, value) for name, value in (rates | {"choke_size_percent": choke}).items()}
-            labels = dict.fromkeys(CATEGORIES, "same") | {"lift_type": lift, "shift": chance.choice(["day", "night", None])}
+            shift = chance.choice(["day", "night", None])
+            labels = dict.fromkeys(CATEGORIES, "same") | {"lift_type": lift, "shift": shift}
             key = {"row_id": len(rows) + 1, "well_id": well, "ts": START + timedelta(days=day)}
             rows.append(key | labels | dict.fromkeys(FLAGS, False) | dict.fromkeys(MEASURES, 1.0) | rock | gappy)
     return rows
@@ -140,12 +143,13 @@ def _readings(chance: random.Random) -> list[dict]:
 
 
 def _register(chance: random.Random) -> list[dict]:
+    chokes = {"HOT": 5, "A": 70, "B": 22.25, "": None, "FLAT": math.nan, "nan": math.inf, "SILENT": 30}
     return [
         {"well_id": well}
         | {name: chance.choice(["x", "x", "", None]) for name in REGISTER_LABELS}
         | {name: _or_gap(chance, chance.choice([0.25, 0.35, 2.5, 3.5, 12.05, -0.5]), 0.2) for name in REGISTER_DECIMALS}
         | {"choke_base_percent": choke}
-        for well, choke in zip(["HOT", "A", "B", "", "FLAT", "nan", "SILENT"], [5, 70, 22.25, None, math.nan, math.inf, 30])
+        for well, choke in chokes.items()
     ]
 
 
@@ -167,7 +171,8 @@ def _plans() -> list[dict]:
 
 def _uploads(chance: random.Random) -> tuple[list[dict], list[dict]]:
     usual = [sheet_header(name) for name in PANEL_COLUMNS[1:]]
-    names = ["a.xlsx", "b.xls", ".xlsx", "é d.xlsx", "a.XLSX", "a.csv", "a.xlsx ", "a.xlsx\n", "a.xlsx.tmp", None, "xlsx"]
+    names = ["a.xlsx", "b.xls", ".xlsx", "é d.xlsx"]
+    names += ["a.XLSX", "a.csv", "a.xlsx ", "a.xlsx\n", "a.xlsx.tmp", None, "xlsx"]
 
     def cell(header: str | None, junk_share: float) -> str | None:
         if chance.random() < junk_share:
@@ -182,7 +187,8 @@ def _uploads(chance: random.Random) -> tuple[list[dict], list[dict]]:
         chance.shuffle(headers)
         headers = {0: None, 1: []}.get(upload, headers)
         received = SKIPPED_HOUR if upload > 19 else START - timedelta(hours=upload % 5)
-        files.append({"upload_id": upload, "file_name": names[upload % 11], "received_at": received, "header_cells": headers})
+        name = names[upload % len(names)]
+        files.append({"upload_id": upload, "file_name": name, "received_at": received, "header_cells": headers})
         for row_no in range(1, {2: 1, 23: 120}.get(upload, 9)):
             cells = [cell(header, 0.3 * (upload % 2)) for header in headers or ["unnamed"]]
             cells = chance.choices([cells, cells[:4], [*cells, "extra"], None, []], [20, 1, 1, 1, 1])[0]
@@ -195,10 +201,12 @@ def _forecasts(chance: random.Random) -> list[dict]:
     for index in range(600):
         well = _well(chance)
         actual = {rate: 0.1 if well == "FLAT" else chance.choice([0.0, 150.5, 900.0, 4800.0]) for rate in RATES}
-        guesses = [0.1, 0.1, 7.0] if well == "FLAT" else chance.choices([-3.0, 199.9, 200.0, 5000.0, 5000.1, 8000.0], k=3)
+        near_limits = chance.choices([-3.0, 199.9, 200.0, 5000.0, 5000.1, 8000.0], k=3)
+        guesses = [0.1, 0.1, 7.0] if well == "FLAT" else near_limits
         values = {name: _or_gap(chance, value) for name, value in (actual | dict(zip(PREDICTIONS, guesses))).items()}
         model = chance.choice(["tree", "tree", "sequence", "sequence", "Tree", ""])
-        rows.append(values | {"forecast_id": index * 2, "model_name": model, "well_id": well, "ts": _time(chance, well, 12)})
+        key = {"forecast_id": index * 2, "model_name": model, "well_id": well, "ts": _time(chance, well, 12)}
+        rows.append(key | values)
     return [*rows, {"forecast_id": -1, "model_name": "never/scored", "well_id": "A"}]
 
 

@@ -47,7 +47,8 @@ def test_a_narrow_job_reads_only_its_columns(spark, sample_dir):
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, sample_dir, tmp_path):
-    cli.main(["monthly_decline_panel", "--data-dir", sample_dir, "--start", "2019-11-01", "--result", f"{tmp_path}/result"])
+    options = ["--data-dir", sample_dir, "--start", "2019-11-01", "--result", f"{tmp_path}/result"]
+    cli.main(["monthly_decline_panel", *options])
     months = {row.month_end for row in spark.read.parquet(f"{tmp_path}/result").collect()}
     assert months == {date(2019, 11, 30), date(2019, 12, 31)}
 

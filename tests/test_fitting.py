@@ -30,7 +30,8 @@ def assert_stabilised(report_row, original: np.ndarray, cleaned: np.ndarray) ->
 
 def test_repeated_replacement_on_supplied_data(spark, sample_dir, tmp_path):
     report = replace_outliers_until_stable(spark, sample_dir, tmp_path).collect()
-    readings, cleaned = read_readings(sample_dir), spark.read.parquet(f"{tmp_path}/cleaned_panel").sort("row_id").toPandas()
+    readings = read_readings(sample_dir)
+    cleaned = spark.read.parquet(f"{tmp_path}/cleaned_panel").sort("row_id").toPandas()
     assert len(report) == 17 and list(cleaned.columns) == list(readings.columns)
     for row in report:
         assert_stabilised(row, readings[row.measure].to_numpy(), cleaned[row.measure].to_numpy())

@@ -27,7 +27,8 @@ def evaluate(spark):
 def test_only_plain_finite_decimals_are_numbers(evaluate):
     # The malformed cells are made up for this test.
     cells = {" 1.5 ": 1.5, ".5": 0.5, "5.": 5.0, "-1E3": -1000.0, "+0": 0.0}
-    cells |= dict.fromkeys(["30d", "1f", "inf", "NaN", "1e999", "1,204.5", "0x1p3", "1\n", "٣", "9" * 30_000 + "x", None])
+    cells |= dict.fromkeys(["30d", "1f", "inf", "NaN", "1e999", "1,204.5", "0x1p3", "1\n", "٣", None])
+    cells["9" * 30_000 + "x"] = None
     assert evaluate(cell_number, cells, "string") == list(cells.values())
 
 
@@ -44,7 +45,8 @@ def test_flags_are_one_or_true(evaluate):
 @pytest.mark.parametrize("decimals", [0, 1, 2])
 def test_rounding_agrees_with_numpy(evaluate, decimals):
     values = [0.5, 1.5, 2.5, -2.5, 0.25, 0.35, 2.675, 1.005, 12.05]
-    assert evaluate(lambda value: round_half_even(value, decimals), values, "double") == list(np.round(values, decimals))
+    rounded = evaluate(lambda value: round_half_even(value, decimals), values, "double")
+    assert rounded == list(np.round(values, decimals))
 
 
 def test_clipping_keeps_null(evaluate):

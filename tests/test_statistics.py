@@ -36,7 +36,8 @@ def hard_values() -> pd.DataFrame:
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_quantiles_are_exact(spark, hard_values, as_if_large, by):
     columns = list(hard_values.columns[1:])
-    found = exact_quantiles(without_non_finite(spark.createDataFrame(hard_values)), columns, PROBABILITIES, by).collect()
+    table = without_non_finite(spark.createDataFrame(hard_values))
+    found = exact_quantiles(table, columns, PROBABILITIES, by).collect()
     assert len(found) == 4 * (62 if by else 1)
     for row in found:
         values = (hard_values[hard_values.key == row.key] if by else hard_values)[columns[row.slot]].dropna()
@@ -95,7 +96,8 @@ def assert_within_rank_error(row, values: pd.Series) -> None:
 
 
 def test_rough_quartiles_of_more_values_than_a_sketch_holds(spark):
-    table = spark.range(400_000, numPartitions=9).selectExpr("nullif(id % 3, 2) AS key", "exp(randn(1) + id / 1e5) AS x")
+    ids = spark.range(400_000, numPartitions=9)
+    table = ids.selectExpr("nullif(id % 3, 2) AS key", "exp(randn(1) + id / 1e5) AS x")
     values, report = table.toPandas(), describe_roughly(table, ["x"], by="key").collect()
     assert {(row.overall, row.key) for row in report} == {(True, None), (False, 0), (False, 1)}
     for row in report:
@@ -120,7 +122,8 @@ def test_estimated_distinct_counts(spark, awkward_dir):
 
 
 def test_estimated_distinct_counts_of_many_values(spark):
-    unique, halved = estimate_distinct_counts(spark.range(500_000).selectExpr("id", "id DIV 2 AS half"), ["id", "half"]).collect()
+    table = spark.range(500_000).selectExpr("id", "id DIV 2 AS half")
+    halved, unique = sorted(estimate_distinct_counts(table, table.columns).collect())
     assert unique.maybe_unique and not halved.maybe_unique
     assert halved.distinct_estimate == pytest.approx(250_000, rel=0.05)
 

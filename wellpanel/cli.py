@@ -25,6 +25,7 @@ from wellpanel.plans import (
     uploads,
 )
 from wellpanel.session import build_session
+from wellpanel.sources.workspace import scratch_scope
 from wellpanel.streaming import forecasts as forecast_streams
 from wellpanel.streaming import landing, readings
 
@@ -56,11 +57,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wellpanel").setLevel(logging.INFO)
 
     arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
-    result = job(build_session(f"wellpanel {options['job']}"), **arguments)
-    if options["result"]:
-        result.write.parquet(options["result"])
-    else:
-        result.show()
+    spark = build_session(f"wellpanel {options['job']}")
+    with scratch_scope(spark):
+        result = job(spark, **arguments)
+        if options["result"]:
+            result.write.parquet(options["result"])
+        else:
+            result.show()
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
@@ -68,7 +71,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--result", help="a new folder for the returned table; without it, some rows are shown")
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.annotation):
@@ -96,5 +100,6 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
 
 def _argument(parameter: inspect.Parameter, options: dict[str, object]) -> object:
     if dataclasses.is_dataclass(parameter.annotation):
-        return parameter.annotation(**{field.name: options[field.name] for field in dataclasses.fields(parameter.annotation)})
+        fields = dataclasses.fields(parameter.annotation)
+        return parameter.annotation(**{field.name: options[field.name] for field in fields})
     return options[parameter.name]

@@ -20,3 +20,8 @@ def listed(names: Iterable[str]) -> str:
 def number(value: float | None) -> str:
     """A double constant that keeps every bit of ``value``."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def number_at(values: Iterable[float | None], index: str) -> str:
+    """The constant of a list that a zero-based index column picks."""
+    return f"array({', '.join(map(number, values))})[{index}]"

@@ -1,41 +1,29 @@
-"""The recurrent sequence learner: 128 LSTM units, dropout 0.2, a dense layer of 64, and three outputs.
+"""The recurrent sequence learner, trained across the cluster by model averaging.
 
-It is trained data-parallel by model averaging (McDonald, Hall and Mann, 2010). In an epoch, every task
-starts from the same weights and runs Adam over its own blocks in batches of 64. The results are averaged,
-weighted by their examples. Tasks share nothing in between, so a lost one is simply run again.
+In an epoch, every task starts from the same weights and runs Adam over its own blocks in batches of 64.
+The results are averaged, weighted by their examples (McDonald, Hall and Mann, 2010). Tasks share nothing
+in between, so a lost one is simply run again.
 """
 
 from collections.abc import Iterator
 from itertools import count
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
-from wellpanel.models.training import Epoch, mean_errors
+from wellpanel.models import lstm
+from wellpanel.models.training import Adam, Epoch, mean_errors
 from wellpanel.models.windows import LOOKBACK, Windows, read_examples
 from wellpanel.operators.reduction import reduce_partitions
 from wellpanel.schema import RATES
 
-UNITS = 128
 DROPOUT = 0.2
-DENSE_UNITS = 64
 BATCH_SIZE = 64
 SEED = 42
-
-# Adam's step size and decay rates, as recommended by Kingma and Ba (2015).
-_STEP, _MEAN_DECAY, _SQUARE_DECAY = 1e-3, 0.9, 0.999
-_PREDICT_BATCH = 256
-
-
-class _Layers(NamedTuple):
-    """Views into a flat weight vector. The last row of each is its bias; gates go input, forget, output, cell."""
-
-    memory: np.ndarray
-    dense: np.ndarray
-    output: np.ndarray
+# Weights that drift apart for too long no longer average well, which limits the rows of a task.
+TASK_ROWS = 250_000
 
 
 def epochs(blocks: DataFrame, width: int) -> Iterator[Epoch]:
@@ -43,61 +31,25 @@ def epochs(blocks: DataFrame, width: int) -> Iterator[Epoch]:
     context = blocks.sparkSession.sparkContext
     # Unlike a Parquet table, a checkpoint keeps the partitions and their order, which the windows rely on.
     blocks = blocks.checkpoint()
-    weights = initial_weights(width)
+    weights = lstm.initial_weights(width, SEED)
     shared = context.broadcast(weights)
     for epoch in count():
         totals = _train_everywhere(blocks, width, shared, epoch)
-        examples, train_errors, weighted = np.split(totals, [1, 1 + len(RATES)])
-        if examples[0]:
-            weights = (weighted / examples).astype(np.float32)
+        (fitted,), train_errors, weighted = np.split(totals, [1, 1 + len(RATES)])
+        if fitted:
+            weights = (weighted / fitted).astype(np.float32)
         shared.unpersist()
         shared = context.broadcast(weights)
         validated = _validate_everywhere(blocks, width, shared)
-        yield Epoch(weights, mean_errors(train_errors, examples[0]), mean_errors(validated[1:], validated[0]))
+        yield Epoch(weights, mean_errors(train_errors, fitted), mean_errors(validated[1:], validated[0]))
 
 
 def predict(weights: np.ndarray, windows: Windows) -> np.ndarray:
     """The scaled rates that follow each window."""
-    layers = _layers(weights.astype(np.float32, copy=False), windows.steps.shape[1])
-    outputs = np.zeros((len(windows.starts), len(RATES)))
-    for start in range(0, len(outputs), _PREDICT_BATCH):
-        part = slice(start, start + _PREDICT_BATCH)
-        state, _ = _remember(layers.memory, _sequences(windows.take(part)))
-        outputs[part] = _with_ones(np.maximum(_with_ones(state) @ layers.dense, 0)) @ layers.output
-    return outputs
-
-
-def initial_weights(width: int) -> np.ndarray:
-    """Glorot-uniform weights, with zero biases but an open forget gate."""
-    random = np.random.default_rng(SEED)
-    layers = _Layers(*(random.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape)) for shape in _shapes(width)))
-    for layer in layers:
-        layer[-1] = 0
-    layers.memory[-1, UNITS : 2 * UNITS] = 1
-    return np.concatenate(layers, axis=None).astype(np.float32)
-
-
-def errors_and_gradient(
-    weights: np.ndarray, sequences: np.ndarray, targets: np.ndarray, kept: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A batch's errors, and the gradient of their mean square. ``kept`` is the scaled dropout mask."""
-    layers = _layers(weights, sequences.shape[2])
-    state, trace = _remember(layers.memory, sequences)
-    dropped = _with_ones(state * kept)
-    hidden = _with_ones(np.maximum(dropped @ layers.dense, 0))
-    errors = hidden @ layers.output - targets.astype(weights.dtype)
-
-    d_output = 2 * errors / errors.size
-    d_hidden = (d_output @ layers.output[:-1].T) * (hidden[:, :-1] > 0)
-    d_state, d_cell, d_gates = (d_hidden @ layers.dense[:-1].T) * kept, 0, []
-    for _, entry, forget, reveal, candidate, earlier_cell, squashed in reversed(trace):
-        d_cell = d_cell + d_state * reveal * (1 - squashed**2)
-        d_entry, d_candidate = d_cell * candidate * entry * (1 - entry), d_cell * entry * (1 - candidate**2)
-        d_forget, d_reveal = d_cell * earlier_cell * forget * (1 - forget), d_state * squashed * reveal * (1 - reveal)
-        d_gates.append(np.hstack([d_entry, d_forget, d_reveal, d_candidate]))
-        d_state, d_cell = d_gates[-1] @ layers.memory[:UNITS].T, d_cell * forget
-    d_memory = np.vstack([step[0] for step in reversed(trace)]).T @ np.vstack(d_gates)
-    return errors, np.concatenate([d_memory, dropped.T @ d_hidden, hidden.T @ d_output], axis=None)
+    weights, scaled = weights.astype(np.float32), np.zeros((len(windows.starts), len(RATES)))
+    for batch in _in_batches(np.arange(len(scaled))):
+        scaled[batch] = lstm.outputs(weights, _sequences(windows.take(batch)))
+    return scaled
 
 
 def _train_everywhere(blocks: DataFrame, width: int, shared: Broadcast, epoch: int) -> np.ndarray:
@@ -105,20 +57,17 @@ def _train_everywhere(blocks: DataFrame, width: int, shared: Broadcast, epoch: i
 
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         random = np.random.default_rng([SEED, epoch, TaskContext.get().partitionId()])
-        weights, mean, square = shared.value.copy(), 0, 0
-        steps, examples, squared_errors = 0, 0, np.zeros(len(RATES))
+        weights, optimizer = shared.value, Adam()
+        fitted, squared_errors = 0, np.zeros(len(RATES))
         for windows, targets, validates in read_examples(batches, width):
-            shuffled = random.permutation(np.flatnonzero(~validates))
-            for start in range(0, len(shuffled), BATCH_SIZE):
-                batch = shuffled[start : start + BATCH_SIZE]
-                kept = (random.random((len(batch), UNITS)) >= DROPOUT) / np.float32(1 - DROPOUT)
-                errors, gradient = errors_and_gradient(weights, _sequences(windows.take(batch)), targets[batch], kept)
-                steps, examples = steps + 1, examples + len(batch)
+            for batch in _in_batches(random.permutation(np.flatnonzero(~validates))):
+                kept = (random.random((len(batch), lstm.UNITS)) >= DROPOUT) / np.float32(1 - DROPOUT)
+                sequences = _sequences(windows.take(batch))
+                errors, gradient = lstm.errors_and_gradient(weights, sequences, targets[batch], kept)
+                weights = weights - optimizer.step(gradient)
+                fitted += len(batch)
                 squared_errors += (errors**2).sum(axis=0)
-                mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
-                square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
-                weights -= _STEP / (1 - _MEAN_DECAY**steps) * mean / (np.sqrt(square / (1 - _SQUARE_DECAY**steps)) + 1e-7)
-        return np.concatenate([[examples], squared_errors, examples * weights.astype(np.float64)])
+        return np.concatenate([[fitted], squared_errors, fitted * weights.astype(np.float64)])
 
     return reduce_partitions(blocks, train, (1 + len(RATES) + len(shared.value),))
 
@@ -136,37 +85,9 @@ def _validate_everywhere(blocks: DataFrame, width: int, shared: Broadcast) -> np
     return reduce_partitions(blocks, validate, (1 + len(RATES),))
 
 
-def _remember(memory: np.ndarray, sequences: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-    """The LSTM's state after the last step, and what backpropagation needs to know of every step."""
-    state = cell = np.zeros((sequences.shape[1], UNITS), memory.dtype)
-    trace = []
-    for step in sequences:
-        inputs = _with_ones(state, step)
-        *gates, candidate = np.hsplit(inputs @ memory, 4)
-        # The logistic function written with tanh, which cannot overflow.
-        entry, forget, reveal = (0.5 + 0.5 * np.tanh(0.5 * gate) for gate in gates)
-        candidate, earlier_cell = np.tanh(candidate), cell
-        cell = forget * cell + entry * candidate
-        squashed = np.tanh(cell)
-        state = reveal * squashed
-        trace.append((inputs, entry, forget, reveal, candidate, earlier_cell, squashed))
-    return state, trace
-
-
-def _shapes(width: int) -> list[tuple[int, int]]:
-    return [(UNITS + width + 1, 4 * UNITS), (UNITS + 1, DENSE_UNITS), (DENSE_UNITS + 1, len(RATES))]
-
-
-def _layers(weights: np.ndarray, width: int) -> _Layers:
-    shapes = _shapes(width)
-    parts = np.split(weights, np.cumsum([rows * columns for rows, columns in shapes[:-1]]))
-    return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+def _in_batches(examples: np.ndarray) -> Iterator[np.ndarray]:
+    return (examples[start : start + BATCH_SIZE] for start in range(0, len(examples), BATCH_SIZE))
 
 
 def _sequences(windows: Windows) -> np.ndarray:
-    """Steps by examples by inputs."""
     return windows.steps[np.arange(LOOKBACK)[:, None] + windows.starts].astype(np.float32)
-
-
-def _with_ones(*parts: np.ndarray) -> np.ndarray:
-    return np.hstack([*parts, np.ones((len(parts[0]), 1), parts[0].dtype)])

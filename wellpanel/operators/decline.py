@@ -65,10 +65,11 @@ def _complete(plans: DataFrame) -> DataFrame:
 
 def _curves(wells: DataFrame, plans: DataFrame) -> DataFrame:
     """Expand each well into its ``steps`` rows along the curve."""
-    # A well is one small row until here, and adaptive execution would leave too few tasks for the expansion.
-    spread = wells.where("steps > 0").repartition(task_count(wells.sparkSession), "well_id")
-    planned = spread.join(_complete(plans), "well_id", "left")
-    return _with_curve(planned.withColumn("step", F.expr("explode(sequence(0, steps - 1))")))
+    planned = materialize(wells.where("steps > 0").join(_complete(plans), "well_id", "left"))
+    # A well is one small row until here, so the tasks are counted from what it will become.
+    tasks = task_count(wells.sparkSession, planned.agg(F.sum("steps")).first()[0] or 0)
+    steps = planned.repartition(tasks, "well_id").selectExpr("*", "explode(sequence(0, steps - 1)) AS step")
+    return _with_curve(steps)
 
 
 def _pressure(step: str) -> str:

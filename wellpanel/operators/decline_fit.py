@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wellpanel.operators.columns import aggregate
-from wellpanel.operators.partitioning import task_count
 from wellpanel.schema import PRESSURE
 
 MAX_DECLINE_RATE = 0.01
@@ -32,7 +31,7 @@ def fit_decline(readings: DataFrame) -> DataFrame:
         {"n": "count(*)", "mean": "avg(pressure)", "scatter": "var_pop(pressure) * count(*)"},
     )
     wells = aggregate(
-        days.repartition(task_count(readings.sparkSession), "well_id"),
+        days.repartition("well_id"),
         ["well_id"],
         {
             "n": "sum(n)",

@@ -88,7 +88,8 @@ class LabelCodes:
         A label without a code, or a column that the table lacks, sets none of its column's indicators.
         """
         present, starts = existing_columns(frame, columns), self._first_indicators(columns)
-        positions = ", ".join(f"{starts[name]} + nullif({quoted(code_column(name))}, {self.size(name)})" for name in present)
+        codes = {name: f"nullif({quoted(code_column(name))}, {self.size(name)})" for name in present}
+        positions = ", ".join(f"{starts[name]} + {code}" for name, code in codes.items())
         sparse = {
             "n_indicators": f"int({sum(map(self.size, columns))})",
             "hot_positions": f"array_compact(CAST(array({positions}) AS array<int>))",

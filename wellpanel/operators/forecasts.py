@@ -63,7 +63,8 @@ def standing_alerts(forecasts: DataFrame) -> DataFrame:
         *_SERIES_KEY, F.struct("ts", "forecast_id").alias("moment"), operating_alert().alias("alert")
     )
     label_ends = aggregate(rows, [*_SERIES_KEY, "alert"], {"moment": "max(moment)"})
-    newest_first = aggregate(label_ends, _SERIES_KEY, {"ends": "sort_array(collect_list(struct(moment, alert)), false)"})
+    ends = "sort_array(collect_list(struct(moment, alert)), false)"
+    newest_first = aggregate(label_ends, _SERIES_KEY, {"ends": ends})
     runs = newest_first.selectExpr(*_SERIES_KEY, "ends[0].alert AS alert", "get(ends, 1).moment AS last_other")
     candidates = join_lookup(rows.drop("alert"), materialize(runs.where(F.col("alert") != NORMAL)), _SERIES_KEY)
     return aggregate(

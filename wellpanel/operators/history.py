@@ -33,7 +33,7 @@ def merge_uploads(history: DataFrame, uploaded: DataFrame) -> DataFrame:
     """Merge typed sheet rows that carry their file's ``received_at``. An empty cell erases nothing."""
     newest = {f"new_{rate}": f"max(nvl2({rate}, struct({_STAMP} AS stamp, {rate} AS value), NULL))" for rate in RATES}
     corrections = aggregate(uploaded.where(has_key()), HISTORY_KEY, newest | {"uploaded": "true"})
-    wins = {rate: f"{rate}_stamp IS NULL AND new_{rate} IS NOT NULL OR new_{rate}.stamp > {rate}_stamp" for rate in RATES}
+    wins = {rate: f"coalesce(new_{rate}.stamp > {rate}_stamp, new_{rate} IS NOT NULL)" for rate in RATES}
     return history.join(corrections, list(HISTORY_KEY), "full").selectExpr(
         *HISTORY_KEY,
         *[f"if({wins[rate]}, new_{rate}.value, {rate}) AS {rate}" for rate in RATES],

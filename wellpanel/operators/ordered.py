@@ -9,7 +9,7 @@ exactly that of the plain window. Small groups are not cut and need no carry.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -45,6 +45,7 @@ class OrderedGroups:
         self._segments = f"PARTITION BY {listed(by) or '_size > 0'} ORDER BY _segment"
         self._earlier_segments = f"{self._segments} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         self._all_segments = f"{self._segments} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        self._markers: dict[str, str] = {}
         self._windows: dict[str, str] = {}
         self._summaries: dict[str, str] = {}
         self._carries: dict[str, str] = {}
@@ -67,37 +68,37 @@ class OrderedGroups:
 
     def first_known(self, column: str) -> str:
         """The first value of the group that is not null."""
-        value = quoted(column)
-        local = self._window(f"first({value}, true) OVER ({self._all_rows})")
-        first = self._summary(f"min_by({value}, {_place_if_known(column)})")
-        return f"coalesce({self._carry(f'first({first}, true) OVER ({self._all_segments})')}, {local})"
+        local = self._window(f"first({quoted(column)}, true) OVER ({self._all_rows})")
+        first = self._summary(f"min_by({quoted(column)}, {self._known_at(column)})")
+        carried = self._carry(f"first({first}, true) OVER ({self._all_segments})")
+        return f"coalesce({carried}, {local})"
 
     def last_known(self, column: str) -> str:
         """The nearest value that is not null, at or before this row."""
-        value = quoted(column)
-        local = self._window(f"last({value}, true) OVER ({self._rows_so_far})")
-        last = self._summary(f"max_by({value}, {_place_if_known(column)})")
-        return f"coalesce({local}, {self._carry(f'last({last}, true) OVER ({self._earlier_segments})')})"
+        local = self._window(f"last({quoted(column)}, true) OVER ({self._rows_so_far})")
+        last = self._summary(f"max_by({quoted(column)}, {self._known_at(column)})")
+        carried = self._carry(f"last({last}, true) OVER ({self._earlier_segments})")
+        return f"coalesce({local}, {carried})"
 
     def last_known_position(self, column: str) -> str:
         """The position of the row that ``last_known`` takes its value from."""
-        local = self._window(f"max({_place_if_known(column)}) OVER ({self._rows_so_far})")
-        last = self._summary(f"max({_place_if_known(column)})")
+        local = self._window(f"max({self._known_at(column)}) OVER ({self._rows_so_far})")
+        last = self._summary(f"max({self._known_at(column)})")
         carried = self._carry(f"max(_offset + {last}) OVER ({self._earlier_segments})")
         return f"coalesce({_ROWS_BEFORE} + {local}, {carried})"
 
     def next_known(self, column: str) -> str:
         """The nearest value that is not null, after this row."""
         # Spark evaluates a frame that ends at UNBOUNDED FOLLOWING anew for each row; lead is linear.
-        value = quoted(column)
-        local = self._window(f"lead({value}) IGNORE NULLS OVER ({self._rows})")
-        first = self._summary(f"min_by({value}, {_place_if_known(column)})")
-        return f"coalesce({local}, {self._carry(f'lead({first}) IGNORE NULLS OVER ({self._segments})')})"
+        local = self._window(f"lead({quoted(column)}) IGNORE NULLS OVER ({self._rows})")
+        first = self._summary(f"min_by({quoted(column)}, {self._known_at(column)})")
+        carried = self._carry(f"lead({first}) IGNORE NULLS OVER ({self._segments})")
+        return f"coalesce({local}, {carried})"
 
     def next_known_position(self, column: str) -> str:
         """The position of the row that ``next_known`` takes its value from."""
-        local = self._window(f"lead({_place_if_known(column)}) IGNORE NULLS OVER ({self._rows})")
-        first = self._summary(f"min({_place_if_known(column)})")
+        local = self._window(f"lead({self._known_at(column)}) IGNORE NULLS OVER ({self._rows})")
+        first = self._summary(f"min({self._known_at(column)})")
         carried = self._carry(f"lead(_offset + {first}) IGNORE NULLS OVER ({self._segments})")
         return f"coalesce({_ROWS_BEFORE} + {local}, {carried})"
 
@@ -106,6 +107,7 @@ class OrderedGroups:
         rows = _with_segments(self._frame, self._by, self._order)
         rows = rows.selectExpr("*", f"xxhash64({listed(self._keys)}) AS _piece")
         rows = rows.selectExpr("*", f"row_number() OVER ({self._rows}) AS _place")
+        rows = derive(rows, _by_name(self._markers))
         # One row per segment, and the number of cuts is bounded whatever the size of the table.
         carry = F.broadcast(self._carry_table(rows))
         # As a struct, a key also equals itself when a part of it is null.
@@ -121,6 +123,10 @@ class OrderedGroups:
         carried = ", ".join(["_offset", *(f"{text} AS {name}" for text, name in self._carries.items())])
         return placed.selectExpr(f"struct({listed(self._keys)}) AS _carried_key", f"struct({carried}) AS _carried")
 
+    def _known_at(self, column: str) -> str:
+        """Name a column that holds the row's place in its segment wherever ``column`` is not null."""
+        return self._markers.setdefault(f"nvl2({quoted(column)}, _place, NULL)", f"_known_{len(self._markers)}")
+
     def _window(self, text: str) -> str:
         """Name a window expression over the rows of one segment."""
         return self._windows.setdefault(text, f"_window_{len(self._windows)}")
@@ -152,10 +158,6 @@ def _by_name(named: Mapping[str, str]) -> dict[str, str]:
     return {name: text for text, name in named.items()}
 
 
-def _place_if_known(column: str) -> str:
-    return f"if({quoted(column)} IS NULL, NULL, _place)"
-
-
 def _with_segments(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_is_cut`` for rows of large groups, and a ``_segment`` number that never falls along their order.
 
@@ -163,25 +165,33 @@ def _with_segments(frame: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     """
     fields = [_group_hash(by), *(part for name in map(quoted, order) for part in (f"{name} IS NULL", name))]
     key = f"struct({', '.join(f'{field} AS part_{index}' for index, field in enumerate(fields))})"
-    keyed = frame.selectExpr("*", f"{key} AS _key", "0 AS _segment")
+    keyed = frame.selectExpr("*", f"{key} AS _key")
     cuts = _choose_cuts(keyed.select("_key"))
-    cut_list = ArrayType(keyed.schema["_key"].dataType)
-
-    # A binary search, unrolled so that it is compiled with the scan. Each step adds one bit to the number.
-    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
-        texts = ",".join(cut.text for cut in cuts[stride - 1 :: 2 * stride])
-        pivot = F.get(F.from_json(F.lit(f"[{texts}]"), cut_list, _CUT_FORMAT), "_segment")
-        keyed = keyed.withColumn("_segment", F.expr("2 * _segment") + F.when(pivot <= F.col("_key"), 1).otherwise(0))
+    if not cuts:
+        return frame.selectExpr("*", "false AS _is_cut", "0 AS _segment")
 
+    cut_list = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
+    cut_keys = F.from_json(cut_list, ArrayType(keyed.schema["_key"].dataType), _CUT_FORMAT)
     large_groups = ", ".join(f"{value}L" for value in sorted({cut.group_hash for cut in cuts}))
-    is_cut = f"{_group_hash(by)} IN ({large_groups})" if cuts else "false"
-    return derive(keyed, {"_is_cut": is_cut, "_segment": f"if({is_cut}, _segment, 0)"}).drop("_key")
+    is_cut = F.expr(f"{_group_hash(by)} IN ({large_groups})")
+    segment = F.when(is_cut, _count_up_to(F.col("_key"), cut_keys, len(cuts))).otherwise(0)
+    return keyed.withColumns({"_is_cut": is_cut, "_segment": segment}).drop("_key")
+
+
+def _count_up_to(key: Column, ascending: Column, length: int) -> Column:
+    """How many entries of a sorted array are at most ``key``, by binary search."""
+
+    def step(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(length.bit_length()))]), F.lit(0), step)
 
 
 def _choose_cuts(keys: DataFrame) -> list[Row]:
     """Evenly spaced keys of each large group's sample, in order, as JSON."""
     sample, per_piece = sample_for_planning(keys)
-    sampled = aggregate(sample.selectExpr("_key.part_0 AS group_hash", "_key"), ["group_hash"], {"keys": "collect_list(_key)"})
+    hashed = sample.selectExpr("_key.part_0 AS group_hash", "_key")
+    sampled = aggregate(hashed, ["group_hash"], {"keys": "collect_list(_key)"})
     spaced = f"filter(sort_array(keys), (key, index) -> index > 0 AND index % {per_piece} = 0)"
     cuts = sampled.selectExpr("group_hash", f"posexplode({spaced}) AS (place, cut)")
     return sorted(cuts.select("group_hash", "place", F.to_json("cut", _CUT_FORMAT).alias("text")).collect())

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from wellpanel.functions.sqltext import number, quoted
+from wellpanel.functions.sqltext import number, number_at, quoted
 from wellpanel.operators.columns import SLOT, aggregate, derive, name_slots, stack_values
 from wellpanel.operators.lookup import join_lookup
 from wellpanel.operators.scaling import ColumnSummary, summarize_columns
@@ -75,7 +75,7 @@ class _History:
                 earlier.value = self.summary.mean
                 self.n_replaced += earlier.count
         self.passes.append(_Replacement(low, high, self.summary.mean))
-        return max(one.low for one in self.passes), min(one.high for one in self.passes)
+        return self._untouched_range()
 
     def end_pass(self, untouched: ColumnSummary | None) -> None:
         """Work out the column's new summary from that of its untouched values."""
@@ -88,11 +88,15 @@ class _History:
 
     def cleaned(self, column: str) -> str:
         """The SQL for a value after all passes."""
-        cases = " ".join(
-            f"WHEN {column} < {number(one.low)} OR {column} > {number(one.high)} THEN {number(one.value)}"
-            for one in self.passes
-        )
-        return f"CASE {cases} ELSE {column} END" if cases else column
+        if not self.passes:
+            return column
+        low, high = self._untouched_range()
+        rules = ", ".join(f"array({number(one.low)}, {number(one.high)}, {number(one.value)})" for one in self.passes)
+        first_broken = f"filter(array({rules}), rule -> {column} < rule[0] OR {column} > rule[1])[0]"
+        return f"if({column} < {number(low)} OR {column} > {number(high)}, {first_broken}[2], {column})"
+
+    def _untouched_range(self) -> tuple[float, float]:
+        return max(one.low for one in self.passes), min(one.high for one in self.passes)
 
 
 def replace_until_stable(
@@ -109,7 +113,7 @@ def replace_until_stable(
         if not active:
             break
         ranges = [histories[name].begin_pass() for name in active]
-        low, high = (f"array({', '.join(map(number, ends))})[{SLOT}]" for ends in zip(*ranges))
+        low, high = (number_at(ends, SLOT) for ends in zip(*ranges))
         untouched = stack_values(frame, active).where(f"value >= {low} AND value <= {high}")
         found = {slot: ColumnSummary(*rest) for slot, *rest in aggregate(untouched, [SLOT], MOMENTS).collect()}
         for slot, name in enumerate(active):

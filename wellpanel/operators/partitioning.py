@@ -2,7 +2,8 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PIECE_ROWS_SETTING = "spark.wellpanel.pieceRows"
 
@@ -10,9 +11,10 @@ PIECE_ROWS_SETTING = "spark.wellpanel.pieceRows"
 MAX_PIECES = 100_000
 SAMPLES_PER_PIECE = 20
 
-_MIN_PIECE_ROWS = 5_000
+_MIN_PIECE_ROWS = 3_000
 _DEFAULT_PIECE_ROWS = 2_000_000
-_PIECES_PER_CORE = 4
+_PIECES_PER_CORE = 16
+_MERGE_SHARES = 512
 
 
 def largest_piece(spark: SparkSession) -> int:
@@ -37,9 +39,14 @@ def sample_for_planning(frame: DataFrame) -> tuple[DataFrame, int]:
     return (frame.sample(per_piece / rows, seed=0) if total_rows > rows else frame.limit(0)), per_piece
 
 
-def task_count(spark: SparkSession) -> int:
-    """A number of partitions that keeps every core busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, rows: int, rows_per_task: int = _DEFAULT_PIECE_ROWS) -> int:
+    """Enough partitions to keep every core busy and every task to its number of rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
+def merge_share() -> Column:
+    """A key for merging sketches in two levels, so that no task receives one from every task of a scan."""
+    return F.spark_partition_id() % _MERGE_SHARES
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

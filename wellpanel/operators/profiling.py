@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.functions.sqltext import quoted
-from wellpanel.operators.columns import SLOT, aggregate, name_slots, numeric_columns
+from wellpanel.operators.columns import SLOT, aggregate, derive, name_slots, numeric_columns
+from wellpanel.operators.partitioning import merge_share
 
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -19,32 +20,34 @@ def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     Columns of one type are stacked, so the shuffle carries single values, spread by value.
     """
     types = dict(frame.dtypes)
-    counts = [frame.sparkSession.range(len(columns), numPartitions=1).selectExpr(f"int(id) AS {SLOT}", "0L AS n")]
+    distinct = []
     for kind in dict.fromkeys(types[name] for name in columns):
         alike = {slot: name for slot, name in enumerate(columns) if types[name] == kind}
         structs = ", ".join(f"struct({slot} AS {SLOT}, {quoted(name)} AS value)" for slot, name in alike.items())
         values = frame.selectExpr(f"inline(array({structs}))").where("value IS NOT NULL")
-        counts.append(values.distinct().selectExpr(SLOT, "1L AS n"))
-    totals = aggregate(reduce(DataFrame.union, counts), [SLOT], {"n_distinct": "sum(n)"})
-    return name_slots(totals, columns, "column_name")
+        distinct.append(values.distinct().select(SLOT))
+    return _for_every_column(aggregate(reduce(DataFrame.union, distinct), [SLOT], {"n_distinct": "count(*)"}), columns)
 
 
 def estimate_distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sketched distinct counts from one scan, and whether each column may differ in every row."""
     hashes = frame.selectExpr(*[f"nvl2({c}, xxhash64({c}), NULL) AS {c}" for c in map(quoted, columns)])
     tallies = ", ".join(
-        f"struct(count({c}) AS n_values, hll_sketch_estimate(hll_sketch_agg({c}, {_SKETCH_BITS})) AS estimate)"
+        f"struct(count(*) AS n_rows, count({c}) AS n_values, hll_sketch_agg({c}, {_SKETCH_BITS}) AS sketch)"
         for c in map(quoted, columns)
     )
-    totals = aggregate(hashes, [], {"n_rows": "count(*)", "tallies": f"array({tallies})"})
-    counts = totals.selectExpr("n_rows", f"posexplode(tallies) AS ({SLOT}, tally)").selectExpr(
-        SLOT,
-        "n_rows",
-        "tally.n_values AS n_values",
-        "least(tally.estimate, tally.n_values) AS distinct_estimate",
-        "n_values = n_rows AND distinct_estimate >= 0.95 * n_rows - 2 AS maybe_unique",
+    shares = aggregate(hashes.withColumn("_share", merge_share()), ["_share"], {"tallies": f"array({tallies})"})
+    totals = aggregate(
+        shares.selectExpr(f"posexplode(tallies) AS ({SLOT}, tally)"),
+        [SLOT],
+        {
+            "n_rows": "sum(tally.n_rows)",
+            "n_values": "sum(tally.n_values)",
+            "distinct_estimate": "least(hll_sketch_estimate(hll_union_agg(tally.sketch)), sum(tally.n_values))",
+        },
     )
-    return name_slots(counts, columns, "column_name")
+    counts = _for_every_column(totals, columns)
+    return derive(counts, {"maybe_unique": "n_values = n_rows AND distinct_estimate >= 0.95 * n_rows - 2"})
 
 
 def unique_columns(frame: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -65,3 +68,9 @@ def assign_roles(frame: DataFrame, metadata: Sequence[str]) -> DataFrame:
     scalable = name.isin(numeric_columns(frame)) & ~id_like & ~is_meta
     counts = distinct_counts(frame, frame.columns)
     return counts.withColumns({"id_like": id_like, "is_meta": is_meta, "scalable": scalable})
+
+
+def _for_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Counts by slot as counts by ``column_name``, with zeros for a column that had nothing to count."""
+    slots = counts.sparkSession.range(len(columns), numPartitions=1).selectExpr(f"int(id) AS {SLOT}")
+    return name_slots(slots.join(counts, SLOT, "left").fillna(0), columns, "column_name")

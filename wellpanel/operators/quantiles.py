@@ -7,7 +7,7 @@ at just those cells in finer detail. At most four scans reach single values, and
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.functions.numeric import leading_bits
@@ -34,7 +34,7 @@ def exact_quantiles(
     ``probabilities`` maps each output column to its probability. Rows with a null group key are left out.
     """
     if not by:
-        return _by_narrowing(stack_values(frame, columns), [SLOT], probabilities)
+        return _by_narrowing(stack_values(frame, columns), probabilities)
 
     rows = frame.select(*map(quoted, [*by, *columns])).dropna(subset=list(by))
     small = min(piece_rows(frame.sparkSession, frame.count()), _MAX_SMALL_GROUP_ROWS)
@@ -47,7 +47,10 @@ def exact_quantiles(
     tagged = join_lookup(rows, large, by, "left", large_bytes)
     of_small = _by_sorting(tagged.where("_large IS NULL"), columns, probabilities, by)
     values = stack_values(tagged.where("_large IS NOT NULL"), columns, ["_large"])
-    of_large = _by_narrowing(values, ["_large", SLOT], probabilities)
+    # Every column of every large group gets a slot of its own.
+    width = len(columns)
+    found = _by_narrowing(values.selectExpr(f"_large * {width} + {SLOT} AS {SLOT}", "value"), probabilities)
+    of_large = derive(found, {"_large": f"{SLOT} DIV {width}", SLOT: f"int({SLOT} % {width})"})
     return of_small.unionByName(of_large.join(large, "_large").drop("_large"))
 
 
@@ -80,22 +83,19 @@ def _by_sorting(
     return derive(counted, picked).drop("sorted", "n")
 
 
-def _by_narrowing(values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """Refine the histogram until one task can sort any wanted cell, then count those cells value by value."""
+def _by_narrowing(values: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
+    """The quantiles of each slot: refine its histogram until a task can sort any wanted cell, then do so."""
     ranks = {name: _rank(probability) for name, probability in probabilities.items()}
     candidates = values.selectExpr("*", "0L AS below", "bigint(NULL) AS n")
     for bits in _HISTOGRAM_BITS:
-        cell = leading_bits(F.col("value"), bits)
-        cells = materialize(_wanted_cells(candidates.withColumn("cell", cell), keys, ranks))
+        cells = materialize(_wanted_cells(candidates, leading_bits(F.col("value"), bits), ranks))
         count, largest = cells.selectExpr("count(*)", "max(if(low < high, size, 0))").first()
-        inside = join_lookup(
-            values.withColumn("cell", cell), cells, [*keys, "cell"], lookup_bytes=count * _CELL_BYTES
-        )
-        candidates = inside.where("value BETWEEN low AND high").select(*keys, "value", "below", "n")
+        # A slot has at most two wanted cells for each probability.
+        matched = join_lookup(values, cells, [SLOT], lookup_bytes=count * _CELL_BYTES)
+        candidates = matched.where("value >= low AND value <= high").select(SLOT, "value", "below", "n")
         if (largest or 0) <= largest_piece(values.sparkSession):
             break
 
-    points = _wanted_cells(candidates.withColumn("cell", F.col("value")), keys, ranks)
     picked = {
         name: _between(
             f"max(if(below <= floor({rank}), low, NULL))",
@@ -104,27 +104,26 @@ def _by_narrowing(values: DataFrame, keys: Sequence[str], probabilities: Mapping
         )
         for name, rank in ranks.items()
     }
-    return aggregate(points, [*keys, "n"], picked).drop("n")
+    return aggregate(_wanted_cells(candidates, F.col("value"), ranks), [SLOT, "n"], picked).drop("n")
 
 
-def _wanted_cells(candidates: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """Count candidates by ``cell``, and keep the cells that hold a neighbour of a wanted rank.
+def _wanted_cells(candidates: DataFrame, cell: Column, ranks: Mapping[str, str]) -> DataFrame:
+    """Count candidates by cell, and keep the cells that hold a neighbour of a wanted rank.
 
-    ``below`` comes in as the number of the group's values below a candidate's coarser cell, and goes out
-    as the number below the new one. ``n`` is the size of the group, which the first histogram finds.
+    ``below`` comes in as the number of the slot's values below a candidate's coarser cell, and goes out
+    as the number below the new one. ``n`` is the number of all its values, which the first histogram finds.
     """
     cells = aggregate(
-        candidates,
-        [*keys, "below", "n", "cell"],
+        candidates.withColumn("cell", cell),
+        [SLOT, "below", "n", "cell"],
         {"size": "count(*)", "low": "min(value)", "high": "max(value)"},
     )
-    siblings = Window.partitionBy(*keys, "below").orderBy("cell")
-    so_far = siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = cells.withColumns(
+    siblings = f"PARTITION BY {SLOT}, below"
+    placed = derive(
+        cells,
         {
-            "below": F.col("below") + F.sum("size").over(so_far) - F.col("size"),
-            "n": F.coalesce("n", F.sum("size").over(whole)),
-        }
+            "below": f"below - size + sum(size) OVER ({siblings} ORDER BY cell ROWS UNBOUNDED PRECEDING)",
+            "n": f"coalesce(n, sum(size) OVER ({siblings}))",
+        },
     )
-    return placed.where(" OR ".join(f"(below - 1 < {r} AND {r} < below + size)" for r in ranks.values()))
+    return placed.where(" OR ".join(f"(below - 1 < {rank} AND {rank} < below + size)" for rank in ranks.values()))

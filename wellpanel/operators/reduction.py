@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-# The most partial results that are merged in one place.
-_FAN_IN = 64
+# The most summaries, and the most bytes of them, that are merged in one place.
+_MERGED_SUMMARIES = 256
+_MERGED_BYTES = 256 * 2**20
 
 
 def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -31,7 +32,13 @@ def reduce_partitions(
         summary = np.broadcast_to(summarize(batches), shape).astype(np.float64)
         yield pa.record_batch({"summary": [summary.tobytes()]})
 
+    def unpacked(rows: Iterator[Row]) -> list[np.ndarray]:
+        return [np.frombuffer(row.summary).reshape(shape) for row in rows] or [np.zeros(shape)]
+
     rows = frame.mapInArrow(summarized, "summary binary").rdd
-    summaries = rows.map(lambda row: np.frombuffer(row.summary).reshape(shape))
-    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), _FAN_IN))
-    return summaries.treeAggregate(np.zeros(shape), merge, merge, depth)
+    summaries = rows.mapPartitions(unpacked)
+    if not summaries.getNumPartitions():
+        return np.zeros(shape)
+    fan_in = max(2, min(_MERGED_SUMMARIES, _MERGED_BYTES // (8 * math.prod(shape) or 1)))
+    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), fan_in))
+    return summaries.treeReduce(merge, depth)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wellpanel.functions.sqltext import quoted
 from wellpanel.functions.student import t_quantile
 from wellpanel.operators.columns import SLOT, aggregate, derive, name_slots, stack_values
+from wellpanel.operators.partitioning import merge_share
 from wellpanel.operators.quantiles import QUARTILES, exact_quantiles
 
 CONFIDENCE_PERCENTS = (90, 95, 99)
@@ -36,7 +37,6 @@ MOMENTS = {
 
 # A KLL sketch of this size misses a rank by less than 0.0004 with 99% confidence.
 _SKETCH_SIZE = 8192
-_SKETCH_MERGE_GROUPS = 256
 
 
 def moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -81,17 +81,13 @@ def printable_sheet(report: DataFrame, measures: Sequence[str], by: Sequence[str
 
 
 def describe_roughly(frame: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
-    """Exact counts, means and extremes with sketched quartiles, by group and ``overall``, from one scan.
-
-    Sketches are merged in two levels, so no task receives one from every task of the scan.
-    """
+    """Exact counts, means and extremes with sketched quartiles, by group and ``overall``, from one scan."""
     summaries = ", ".join(
         f"struct(count({c}) AS n, sum({c}) AS total, min({c}) AS low, max({c}) AS high,"
         f" kll_sketch_agg_double({c}, {_SKETCH_SIZE}) AS sketch)"
         for c in (f"double({quoted(name)})" for name in columns)
     )
-    spread = frame.withColumn("_share", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
-    shares = aggregate(spread, [by, "_share"], {"summaries": f"array({summaries})"})
+    shares = aggregate(frame.withColumn("_share", merge_share()), [by, "_share"], {"summaries": f"array({summaries})"})
     stacked = shares.selectExpr(quoted(by), f"posexplode(summaries) AS ({SLOT}, part)").where("part.n > 0")
     merged = stacked.groupingSets([[by, SLOT], [SLOT]], by, SLOT).agg(
         (F.grouping(by) == 1).alias("overall"),

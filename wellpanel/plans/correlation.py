@@ -68,7 +68,8 @@ def full_correlation_report(spark: SparkSession, data_dir: str, output_dir: str
 def top_oil_correlations(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Find the measures and flags most strongly correlated with the oil rate."""
     numbers = _measures_and_flags(spark, data_dir)
-    ranked = correlation.rank_by_strength(correlation.correlation_matrix(numbers, numbers.columns), numbers.columns, [OIL])
+    matrix = correlation.correlation_matrix(numbers, numbers.columns)
+    ranked = correlation.rank_by_strength(matrix, numbers.columns, [OIL])
     return ranked.where(F.col("strength_rank") <= top).select("feature", "strength_rank", "n", "pearson_r")
 
 

@@ -46,7 +46,8 @@ def encode_new_rows_with_saved_labels(
     codes = LabelCodes.fit(readings.where(earlier), CATEGORIES, f"{output_folder(spark, output_dir)}/saved_labels")
     unseen = F.expr(" + ".join(f"int({code_column(name)} = {codes.size(name)})" for name in CATEGORIES))
     in_fit = F.coalesce(earlier, F.lit(False))
-    return codes.encode(readings, CATEGORIES).select("row_id", in_fit.alias("in_fit"), *_CODES, unseen.alias("n_unseen"))
+    encoded = codes.encode(readings, CATEGORIES)
+    return encoded.select("row_id", in_fit.alias("in_fit"), *_CODES, unseen.alias("n_unseen"))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,7 +80,8 @@ def minmax_scale_rates(spark: SparkSession, data_dir: str, output_dir: str | Non
     scaler.save(spark, path)
     copies = {f"{fluid}_scaled": rate for fluid, rate in RATE_ALIASES.items()}
     restored = Scaler.load(spark, path).restore(derive(scaler.scale(readings), copies))
-    return restored.selectExpr("row_id", *copies, *[f"{rate} AS {fluid}_restored" for fluid, rate in RATE_ALIASES.items()])
+    renamed = [f"{rate} AS {fluid}_restored" for fluid, rate in RATE_ALIASES.items()]
+    return restored.selectExpr("row_id", *copies, *renamed)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

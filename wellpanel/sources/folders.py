@@ -6,35 +6,38 @@ or deleted, so this also holds on object stores, and a reader of an older versio
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _MARKER = "_COMPLETE"
-_VERSION = re.compile(r"version-(\d+)")
+_VERSION = re.compile(r"version-(\d+)-[0-9a-f]+")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location) and files.getFileStatus(location).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
@@ -42,7 +45,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, along with its folders."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     files.createNewFile(location)
 
 
@@ -67,10 +70,10 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 
 
 def next_version(spark: SparkSession, path: str) -> str:
-    """The first version folder that no writer has used. A path has one writer at a time."""
+    """A version folder after all present ones. Its random ending keeps simultaneous writers apart."""
     existing = versions(spark, path)
-    newest = int(existing[0].rsplit("-", 1)[1]) if existing else 0
-    return f"{path}/version-{newest + 1:08d}"
+    newest = int(existing[0].rsplit("-", 2)[1]) if existing else 0
+    return f"{path}/version-{newest + 1:08d}-{uuid.uuid4().hex[:8]}"
 
 
 @contextmanager

@@ -4,13 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellpanel.sources.folders import locate
 from wellpanel.sources.tables import fingerprint, table_path, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's part of the folder named by ``spark.checkpoint.dir``.
@@ -55,4 +61,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     It is written to the shared folder, where it survives the loss of any executor. Unlike a checkpoint,
     Parquet lets each reader skip the columns it does not need.
     """
-    return write_table(frame, _unused_folder(frame.sparkSession, "scratch"))
+    folder = _unused_folder(frame.sparkSession, "scratch")
+    if (made := _scratch_tables.get()) is not None:
+        made.append(folder)
+    return write_table(frame, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the intermediate tables that this thread made in it, and nothing else.
+
+    A job's result may still read from them, so store or consume it inside the block.
+    """
+    made: list[str] = []
+    outer = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for folder in made:
+            files, location = locate(spark, folder)
+            files.delete(location, True)

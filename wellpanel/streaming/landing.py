@@ -37,7 +37,7 @@ def landing_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str |
             judged.unpersist()
 
     rows = read_stream(spark, data_dir, "upload_rows", [*ROW_KEY, "cells"])
-    run_stream(rows.writeStream.foreachBatch(ingest), f"{folder}/landed_rows")
+    run_stream(rows, ingest, f"{folder}/landed_rows")
     return landed.read().union(refused.read())
 
 

@@ -3,12 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from wellpanel.operators.columns import without_non_finite
 from wellpanel.schema import STREAM_SCHEMAS
 from wellpanel.sources.folders import is_file
 from wellpanel.sources.tables import table_path
+from wellpanel.sources.workspace import scratch_scope
 from wellpanel.streaming.sinks import KeyedTable
 
 FILES_PER_BATCH_SETTING = "spark.wellpanel.filesPerBatch"
@@ -28,12 +28,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, columns: Sequence
     return without_non_finite(reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path))
 
 
-def run_stream(writer: DataStreamWriter, path: str) -> None:
-    """Run the stream that feeds the table at ``path``, resuming from the checkpoint beside that table.
+def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], path: str) -> None:
+    """Hand each batch's new or changed rows to ``handle``, resuming from the checkpoint beside ``path``.
 
     It returns once all landed files are processed. With a poll interval set, it runs until stopped.
     """
-    interval = SparkSession.active().conf.get(POLL_INTERVAL_SETTING, None)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
+    interval = stream.sparkSession.conf.get(POLL_INTERVAL_SETTING, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{path}_checkpoint").start()
     try:
@@ -42,21 +48,8 @@ def run_stream(writer: DataStreamWriter, path: str) -> None:
         query.stop()
 
 
-def run_batches(stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Hand each batch's new or changed rows to ``handle``, which may read them more than once."""
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(handle_cached), path)
-
-
 def keep_current(aggregated: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate after each batch, and return the stored table."""
     table = KeyedTable(aggregated.sparkSession, path, aggregated.schema, keys)
-    run_stream(aggregated.writeStream.outputMode("update").foreachBatch(table.upsert), path)
+    run_stream(aggregated, table.upsert, path)
     return table.read()

@@ -1,7 +1,5 @@
 """Comparing Spark results with DuckDB and pandas over the same input tables."""
 
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -30,10 +28,8 @@ def read_readings(data_dir: str) -> pd.DataFrame:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    """The text of ``explain``."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The text that ``explain`` would print."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

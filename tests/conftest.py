@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import write_awkward_tables
-from wellpanel.operators.lookup import BROADCAST_BYTES_SETTING
-from wellpanel.operators.partitioning import PIECE_ROWS_SETTING
+from tests.sweeps import AS_IF_LARGE
 from wellpanel.session import build_session
 
 
@@ -17,8 +16,6 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, on which no result may depend.
@@ -44,11 +41,9 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small tables take the paths meant for huge ones: groups are cut, and no lookup is broadcast."""
-    configure(PIECE_ROWS_SETTING, 25)
-    configure(BROADCAST_BYTES_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+    """Make small tables take the paths meant for huge ones."""
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

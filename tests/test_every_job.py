@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import physical_plan
 from tests.made_up import SCHEMAS, write_rows
+from tests.sweeps import run_selected
 from wellpanel import cli
 from wellpanel.models.trees import TreeSettings
 
@@ -28,18 +29,23 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        write_rows(folder, name, [])
-    return str(folder)
+def plans_and_rows(request, spark, tmp_path_factory):
+    empty_dir = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_rows(empty_dir, table, [])
+
+    def run(name: str):
+        result = JOBS[name](spark, str(empty_dir))
+        return physical_plan(result), result.collect()
+
+    return run_selected(request, run)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert not any(node in physical_plan(result) for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_on_empty_tables(plans_and_rows, name):
+    plan, rows = plans_and_rows[name].result()
+    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_a_narrow_job_reads_only_its_columns(spark, sample_dir):

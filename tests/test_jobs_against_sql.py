@@ -3,19 +3,33 @@
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.sweeps import AS_IF_LARGE, run_selected
 from wellpanel.cli import available_jobs
 from wellpanel.statements import stated_jobs, statement
 
 JOBS = available_jobs()
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected(request, lambda name: JOBS[name](spark, sample_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return run_selected(request, lambda name: JOBS[name](session, awkward_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", stated_jobs())
-def test_on_supplied_data(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), run_sql(statement(name), sample_dir))
+def test_on_supplied_data(sample_results, sample_dir, name):
+    assert_same_rows(sample_results[name].result(), run_sql(statement(name), sample_dir))
 
 
 @pytest.mark.parametrize("name", stated_jobs())
-def test_on_awkward_data_with_groups_cut_and_joins_salted(spark, awkward_dir, as_if_large, name):
+def test_on_awkward_data_with_groups_cut_and_joins_salted(awkward_results, awkward_dir, name):
     expected = run_sql(statement(name), awkward_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+    assert_same_rows(awkward_results[name].result(), expected)

@@ -24,7 +24,7 @@ def refresh_all_reports(spark: SparkSession, data_dir: str, output_dir: str | No
     and values counted in each stored table; the first four must agree in their values.
     """
     readings = read_table(spark, data_dir, "well_readings", required=[*KEYS, *MEASURES])
-    source = fingerprint(spark, table_path(data_dir, "well_readings"))
+    source = fingerprint(spark, table_path(spark, data_dir, "well_readings"))
     version = _open_version(spark, f"{output_folder(spark, output_dir)}/reports", source)
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -9,24 +9,32 @@ from pyspark.sql.types import StructType
 
 from wellpanel.functions.names import folder_name
 from wellpanel.operators.columns import require_columns, without_non_finite
-from wellpanel.sources.folders import current_version, new_version
+from wellpanel.sources.folders import current_version, exists, new_version
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies: one Parquet file, or a folder of them."""
+def landing_path(data_dir: str, name: str) -> str:
+    """Where an input table is delivered: one Parquet file, or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The delivered table or, if there is none, the one that a job published under that name."""
+    delivered = landing_path(data_dir, name)
+    if exists(spark, delivered):
+        return delivered
+    return current_version(spark, delivered.removesuffix(".parquet")) or delivered
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
     """An input table, with NaN and infinities as null so that later steps know one kind of gap."""
-    table = spark.read.parquet(table_path(data_dir, name))
+    table = spark.read.parquet(table_path(spark, data_dir, name))
     require_columns(table, required, name)
     return without_non_finite(table)
 
 
 def read_columns(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
     """Just the named columns of an input table, all of which it must have."""
-    table = spark.read.parquet(table_path(data_dir, name))
+    table = spark.read.parquet(table_path(spark, data_dir, name))
     require_columns(table, columns, name)
     return without_non_finite(table, keep=columns)
 

@@ -52,7 +52,7 @@ def model_folder(spark: SparkSession, data_dir: str, model_dir: str | None) -> s
     """
     if model_dir:
         return str(model_dir).rstrip("/")
-    return f"{shared_folder(spark)}/models/{fingerprint(spark, table_path(data_dir, 'well_readings'))}"
+    return f"{shared_folder(spark)}/models/{fingerprint(spark, table_path(spark, data_dir, 'well_readings'))}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellpanel.operators.columns import without_non_finite
 from wellpanel.schema import STREAM_SCHEMAS
 from wellpanel.sources.folders import is_file
-from wellpanel.sources.tables import table_path
+from wellpanel.sources.tables import landing_path
 from wellpanel.sources.workspace import scratch_scope
 from wellpanel.streaming.sinks import KeyedTable
 
@@ -23,7 +23,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, columns: Sequence
     reader = spark.readStream.schema(", ".join(f"{column} {STREAM_SCHEMAS[name][column]}" for column in columns))
     if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, name)
+    path = landing_path(data_dir, name)
     # The file source takes a folder or a pattern, so a single file is named by a pattern only it matches.
     return without_non_finite(reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path))
 

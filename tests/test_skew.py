@@ -38,6 +38,8 @@ def largest_task(frame) -> int:
 @pytest.mark.parametrize("by", [[], ["key"], ["key", "moment"]])
 def test_every_window_equals_the_plain_one(skewed, configure, by):
     configure(PIECE_ROWS_SETTING, 200)
+    configure("spark.sql.windowExec.buffer.in.memory.threshold", 50)
+    configure("spark.sql.windowExec.buffer.spill.threshold", 120)
     groups = OrderedGroups(skewed, by, ["moment", "id"])
     window = f"PARTITION BY {', '.join(by) or 'id >= 0'} ORDER BY moment NULLS LAST, id"
     whole, known_at = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING", "nvl2(value, place, NULL)"

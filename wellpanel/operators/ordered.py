@@ -5,6 +5,9 @@ when the order runs through the whole table. Here a large group is cut into segm
 Windows run inside the segments, and a small carry table hands each segment what it needs to know
 about the others: how many rows came before, their sum, the last known value, and so on. The result is
 exactly that of the plain window. Small groups are not cut and need no carry.
+
+The working columns are ``_segment`` (a row's segment), ``_place`` (its place in there, from 1), ``_offset``
+(the rows of the group in earlier segments) and ``_carried`` (the segment's row of the carry table).
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +21,7 @@ from wellpanel.operators.columns import aggregate, derive
 from wellpanel.operators.partitioning import sample_for_planning
 
 _ROWS_BEFORE = "coalesce(_carried._offset, 0L)"
+_WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _CUT_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -37,14 +41,19 @@ class OrderedGroups:
     def __init__(self, frame: DataFrame, by: Sequence[str], order: Sequence[str]):
         self._frame, self._by, self._order = frame, list(by), list(order)
         self._keys = [*by, "_segment"]
+
+        # Windows over the rows of a segment. Their hash ``_piece`` leads because Spark sorts by a prefix of
+        # the first key, and well ids start alike. ``_is_cut`` is there so that a filter on it reaches the scan.
         sorting = ", ".join(f"{quoted(name)} NULLS LAST" for name in order)
-        # A hash of the keys leads because Spark sorts by a prefix of the first one, and well ids start alike.
         self._rows = f"PARTITION BY _piece, _is_cut, {listed(self._keys)} ORDER BY {sorting}"
         self._rows_so_far = f"{self._rows} ROWS UNBOUNDED PRECEDING"
-        self._all_rows = f"{self._rows} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        self._segments = f"PARTITION BY {listed(by) or '_size > 0'} ORDER BY _segment"
+        self._all_rows = f"{self._rows} {_WHOLE_FRAME}"
+
+        # Windows over the segments of a group.
+        self._segments = f"PARTITION BY {listed([*by, '_has_rows'])} ORDER BY _segment"
         self._earlier_segments = f"{self._segments} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        self._all_segments = f"{self._segments} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        self._all_segments = f"{self._segments} {_WHOLE_FRAME}"
+
         self._markers: dict[str, str] = {}
         self._windows: dict[str, str] = {}
         self._summaries: dict[str, str] = {}
@@ -57,13 +66,14 @@ class OrderedGroups:
     def size(self) -> str:
         """The number of rows in the group."""
         local = self._window(f"count(*) OVER ({self._all_rows})")
-        return f"coalesce({self._carry(f'sum(_size) OVER ({self._all_segments})')}, {local})"
+        carried = self._carry(f"sum(_size) OVER ({self._all_segments})")
+        return f"coalesce({carried}, {local})"
 
     def running_sum(self, column: str) -> str:
         """The sum up to and including this row, with null counted as 0."""
-        value = quoted(column)
-        local = self._window(f"sum({value}) OVER ({self._rows_so_far})")
-        carried = self._carry(f"sum({self._summary(f'sum({value})')}) OVER ({self._earlier_segments})")
+        local = self._window(f"sum({quoted(column)}) OVER ({self._rows_so_far})")
+        total = self._summary(f"sum({quoted(column)})")
+        carried = self._carry(f"sum({total}) OVER ({self._earlier_segments})")
         return f"(coalesce({carried}, 0) + coalesce({local}, 0))"
 
     def first_known(self, column: str) -> str:
@@ -117,7 +127,9 @@ class OrderedGroups:
         return joined.selectExpr(*[f"{text} AS {quoted(name)}" for name, text in columns.items()])
 
     def _carry_table(self, rows: DataFrame) -> DataFrame:
-        segments = aggregate(rows.where("_is_cut"), self._keys, {"_size": "count(*)", **_by_name(self._summaries)})
+        # ``_has_rows`` is always true. It spares a table without groups Spark's warning about a keyless window.
+        summaries = {"_size": "count(*)", "_has_rows": "count(*) > 0", **_by_name(self._summaries)}
+        segments = aggregate(rows.where("_is_cut"), self._keys, summaries)
         placed = segments.selectExpr("*", f"coalesce(sum(_size) OVER ({self._earlier_segments}), 0L) AS _offset")
         # Packed in a struct, the carried values reach each row as one copy rather than one per column.
         carried = ", ".join(["_offset", *(f"{text} AS {name}" for text, name in self._carries.items())])

@@ -1,6 +1,6 @@
 """Exact quantiles of groups of any size, interpolated linearly at position ``p * (n - 1)``.
 
-Spark's ``percentile`` gathers all values of a group in one task. That is kept for small groups only.
+Spark's ``percentile`` gathers all values of a group in one task. Here only small groups are gathered.
 For a large group, a coarse histogram tells which cells hold the wanted ranks, and the next scan looks
 at just those cells in finer detail. At most four scans reach single values, and only counts are shuffled.
 """

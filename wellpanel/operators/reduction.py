@@ -29,7 +29,7 @@ def reduce_partitions(
     """
 
     def summarized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = np.broadcast_to(summarize(batches), shape).astype(np.float64)
+        summary = summarize(batches).astype(np.float64)
         yield pa.record_batch({"summary": [summary.tobytes()]})
 
     def unpacked(rows: Iterator[Row]) -> list[np.ndarray]:

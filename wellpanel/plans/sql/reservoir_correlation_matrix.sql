@@ -1,7 +1,7 @@
 WITH complete AS (
-    FROM reservoir_values QUALIFY count(value) OVER (PARTITION BY row_id) = 10
+    SELECT row_id, measure, if(count(value) OVER (PARTITION BY row_id) = 10, value, NULL) AS value FROM reservoir_values
 ), pairs AS (
-    SELECT x.measure AS feature, y.measure, count(*) AS n, nullif(corr(x.value, y.value), 'NaN') AS pearson_r
+    SELECT x.measure AS feature, y.measure, count(x.value) AS n, nullif(corr(x.value, y.value), 'NaN') AS pearson_r
     FROM complete x JOIN complete y USING (row_id)
     GROUP BY ALL
 )

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from wellpanel.functions import student
 from wellpanel.functions.cells import cell_flag, cell_number, cell_time
 from wellpanel.functions.names import folder_name
 from wellpanel.functions.numeric import clip, leading_bits, round_half_even
+from wellpanel.functions.ordering import sort_key
 from wellpanel.functions.units import METRIC_DAILY, SI_BASE, header_conversion
 from wellpanel.sources.tables import small_table
 
@@ -86,6 +88,17 @@ def test_student_quantiles_enclose_their_probability(evaluate, degrees):
     assert quantile * weights @ density == pytest.approx(0.99, abs=1e-10)
 
 
+def test_sort_keys_sort_like_their_columns(spark):
+    texts = [None, "", "a", "a\0", "a ", "ab", "B", "～", "😀"]
+    around_skipped_hour = [datetime(2018, 3, 11, hour, 30 - hour) for hour in (1, 2, 3)]
+    times = [None, datetime.min, datetime.max, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1)]
+    rows = list(product(texts, times + around_skipped_hour, [None, -(2**63), -1, 0, 15, 16, 2**63 - 1]))
+    table = small_table(spark, rows, "text string, time timestamp_ntz, id bigint")
+    assert table.sort(F.expr(sort_key(table.dtypes))).toArrow() == table.sort(*map(F.asc_nulls_last, table)).toArrow()
+    with pytest.raises(ValueError, match="Cannot order by rate"):
+        sort_key([("rate", "double")])
+
+
 def test_the_first_listed_unit_of_a_header_applies(evaluate):
     headers = ["gradient (psi) per (ft)", "from (ft) to (ft)", "rate (bopd)", "pump (BPD)", None]
     found = evaluate(lambda header: header_conversion(header, METRIC_DAILY)["si_header"], headers, "string")

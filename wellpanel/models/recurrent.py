@@ -1,6 +1,6 @@
 """The recurrent sequence learner, trained across the cluster by model averaging.
 
-In an epoch, every task starts from the same weights and runs Adam over its own blocks in batches of 64.
+In an epoch, every task starts from the same weights and runs a fresh Adam over its blocks in batches of 64.
 The results are averaged, weighted by their examples (McDonald, Hall and Mann, 2010). Tasks share nothing
 in between, so a lost one is simply run again.
 """

@@ -14,25 +14,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from wellpanel.functions.ordering import sort_key
 from wellpanel.functions.sqltext import listed, quoted
 from wellpanel.operators.columns import aggregate, derive
 from wellpanel.operators.partitioning import sample_for_planning
 
 _ROWS_BEFORE = "coalesce(_carried._offset, 0L)"
 _WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_CUT_FORMAT = {
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-}
 
 
 class OrderedGroups:
     """The rows of a table, grouped by ``by`` and ordered by ``order`` with nulls last.
 
-    The order must be free of ties within a group. Each method returns a SQL expression, and
-    ``with_columns`` computes any formulas made of them in one pass::
+    The order is by whole numbers, dates, times or text, and must be free of ties within a group. Each method
+    returns a SQL expression, and ``with_columns`` computes any formulas made of them in one pass::
 
         wells = OrderedGroups(readings, by=["well_id"], order=["ts", "row_id"])
         wells.with_columns({"rows_left": f"{wells.size()} - {wells.position()}"})
@@ -175,19 +171,19 @@ def _with_segments(frame: DataFrame, by: Sequence[str], order: Sequence[str]) ->
 
     The cuts are fixed in the plan as constants, so every scan and every retried task agrees on them.
     """
-    fields = [_group_hash(by), *(part for name in map(quoted, order) for part in (f"{name} IS NULL", name))]
-    key = f"struct({', '.join(f'{field} AS part_{index}' for index, field in enumerate(fields))})"
-    keyed = frame.selectExpr("*", f"{key} AS _key")
-    cuts = _choose_cuts(keyed.select("_key"))
+    types = dict(frame.dtypes)
+    group_hash = f"xxhash64({listed(by)})" if by else "0L"
+    key = f"concat(hex({group_hash}), '!', {sort_key((name, types[name]) for name in order)})"
+    cuts = _choose_cuts(frame.select(*map(quoted, dict.fromkeys([*by, *order]))), group_hash, key)
     if not cuts:
         return frame.selectExpr("*", "false AS _is_cut", "0 AS _segment")
 
-    cut_list = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
-    cut_keys = F.from_json(cut_list, ArrayType(keyed.schema["_key"].dataType), _CUT_FORMAT)
     large_groups = ", ".join(f"{value}L" for value in sorted({cut.group_hash for cut in cuts}))
-    is_cut = F.expr(f"{_group_hash(by)} IN ({large_groups})")
-    segment = F.when(is_cut, _count_up_to(F.col("_key"), cut_keys, len(cuts))).otherwise(0)
-    return keyed.withColumns({"_is_cut": is_cut, "_segment": segment}).drop("_key")
+    is_cut = f"{group_hash} IN ({large_groups})"
+    keyed = frame.selectExpr("*", f"{is_cut} AS _is_cut", f"if({is_cut}, {key}, NULL) AS _key")
+    cut_keys = F.split(F.lit(",".join(sorted(cut.key for cut in cuts))), ",")
+    segment = F.when(F.isnull("_key"), 0).otherwise(_count_up_to(F.col("_key"), cut_keys, len(cuts)))
+    return keyed.withColumn("_segment", segment).drop("_key")
 
 
 def _count_up_to(key: Column, ascending: Column, length: int) -> Column:
@@ -199,15 +195,10 @@ def _count_up_to(key: Column, ascending: Column, length: int) -> Column:
     return F.aggregate(F.lit([2**power for power in reversed(range(length.bit_length()))]), F.lit(0), step)
 
 
-def _choose_cuts(keys: DataFrame) -> list[Row]:
-    """Evenly spaced keys of each large group's sample, in order, as JSON."""
-    sample, per_piece = sample_for_planning(keys)
-    hashed = sample.selectExpr("_key.part_0 AS group_hash", "_key")
-    sampled = aggregate(hashed, ["group_hash"], {"keys": "collect_list(_key)"})
-    spaced = f"filter(sort_array(keys), (key, index) -> index > 0 AND index % {per_piece} = 0)"
-    cuts = sampled.selectExpr("group_hash", f"posexplode({spaced}) AS (place, cut)")
-    return sorted(cuts.select("group_hash", "place", F.to_json("cut", _CUT_FORMAT).alias("text")).collect())
-
-
-def _group_hash(by: Sequence[str]) -> str:
-    return f"xxhash64({listed(by)})" if by else "0L"
+def _choose_cuts(rows: DataFrame, group_hash: str, key: str) -> list[Row]:
+    """Evenly spaced keys from the sample of each group that is larger than one piece."""
+    sample, per_piece = sample_for_planning(rows)
+    keyed = sample.selectExpr(f"{group_hash} AS group_hash", f"{key} AS key")
+    groups = aggregate(keyed, ["group_hash"], {"keys": "sort_array(collect_list(key))"})
+    spaced = f"filter(keys, (key, index) -> index > 0 AND index % {per_piece} = 0)"
+    return groups.selectExpr("group_hash", f"explode({spaced}) AS key").collect()

@@ -21,6 +21,7 @@ from wellpanel.operators.columns import aggregate, derive
 from wellpanel.operators.partitioning import sample_for_planning
 
 _ROWS_BEFORE = "coalesce(_carried._offset, 0L)"
+_PRECEDING_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
@@ -46,9 +47,10 @@ class OrderedGroups:
         self._all_rows = f"{self._rows} {_WHOLE_FRAME}"
 
         # Windows over the segments of a group.
-        self._segments = f"PARTITION BY {listed([*by, '_has_rows'])} ORDER BY _segment"
-        self._earlier_segments = f"{self._segments} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        self._all_segments = f"{self._segments} {_WHOLE_FRAME}"
+        segments = f"PARTITION BY {listed([*by, '_has_rows'])} ORDER BY _segment"
+        self._earlier_segments = f"{segments} {_PRECEDING_FRAME}"
+        self._later_segments = f"{segments} DESC {_PRECEDING_FRAME}"
+        self._all_segments = f"{segments} {_WHOLE_FRAME}"
 
         self._markers: dict[str, str] = {}
         self._windows: dict[str, str] = {}
@@ -76,7 +78,7 @@ class OrderedGroups:
         """The first value of the group that is not null."""
         local = self._window(f"first({quoted(column)}, true) OVER ({self._all_rows})")
         first = self._summary(f"min_by({quoted(column)}, {self._known_at(column)})")
-        carried = self._carry(f"first({first}, true) OVER ({self._all_segments})")
+        carried = self._carry(f"min_by({first}, nvl2({first}, _segment, NULL)) OVER ({self._all_segments})")
         return f"coalesce({carried}, {local})"
 
     def last_known(self, column: str) -> str:
@@ -98,14 +100,14 @@ class OrderedGroups:
         # Spark evaluates a frame that ends at UNBOUNDED FOLLOWING anew for each row; lead is linear.
         local = self._window(f"lead({quoted(column)}) IGNORE NULLS OVER ({self._rows})")
         first = self._summary(f"min_by({quoted(column)}, {self._known_at(column)})")
-        carried = self._carry(f"lead({first}) IGNORE NULLS OVER ({self._segments})")
+        carried = self._carry(f"last({first}, true) OVER ({self._later_segments})")
         return f"coalesce({local}, {carried})"
 
     def next_known_position(self, column: str) -> str:
         """The position of the row that ``next_known`` takes its value from."""
         local = self._window(f"lead({self._known_at(column)}) IGNORE NULLS OVER ({self._rows})")
         first = self._summary(f"min({self._known_at(column)})")
-        carried = self._carry(f"lead(_offset + {first}) IGNORE NULLS OVER ({self._segments})")
+        carried = self._carry(f"min(_offset + {first}) OVER ({self._later_segments})")
         return f"coalesce({_ROWS_BEFORE} + {local}, {carried})"
 
     def with_columns(self, expressions: Mapping[str, str]) -> DataFrame:

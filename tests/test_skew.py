@@ -9,6 +9,7 @@ from wellpanel.operators.lookback import with_lookback
 from wellpanel.operators.lookup import BROADCAST_BYTES_SETTING, join_lookup
 from wellpanel.operators.ordered import OrderedGroups, with_position
 from wellpanel.operators.partitioning import PIECE_ROWS_SETTING
+from wellpanel.operators.splits import hold_out_last, hold_out_last_groups
 
 ROWS = 12_000
 
@@ -87,6 +88,14 @@ def test_windows_reach_across_blocks(spark, lookback, horizon, block_rows):
     assert sorted((row.id, row.ids) for row in found) == expected
 
 
+@pytest.mark.parametrize("test_percent", [0, 20, 50, 90, 100])
+def test_a_split_found_from_group_sizes_equals_the_sorted_one(skewed, test_percent):
+    placed = with_position(skewed, ["key"], ["moment", "id"])
+    expected = hold_out_last(skewed, [], ["key", "moment", "id"], test_percent)
+    found = hold_out_last_groups(placed, "key", test_percent)
+    assert_same_rows(found.select("id", "subset"), expected.select("id", "subset"))
+
+
 def test_the_number_of_pieces_is_bounded_at_any_size(spark):
     for total in (10**3, 10**9, 10**13):
         assert total / partitioning.piece_rows(spark, total) <= partitioning.MAX_PIECES

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.operators.ordered import OrderedGroups
+from wellpanel.operators.ordered import OrderedGroups, with_running_sums
 
 TRAIN, TEST, VALIDATION = "train", "test", "validation"
 
@@ -22,6 +22,26 @@ def hold_out_last(frame: DataFrame, by: Sequence[str], order: Sequence[str], tes
     return groups.with_columns({"position": groups.position(), "subset": subset})
 
 
+def hold_out_last_groups(placed: DataFrame, group: str, test_percent: int = 20) -> DataFrame:
+    """Add the ``subset`` of a hold-out over the whole table, ordered by group and then within it.
+
+    The rows must already know their ``position`` and ``group_size``. Then only the groups have to be sorted
+    to find the first test row, and the table itself is not shuffled again.
+    """
+    sizes = placed.where("position = 1").select(group, "group_size")
+    train_rows = placed.count() * (100 - test_percent) // 100
+    ends = with_running_sums(sizes, [], [group], {"end": "group_size"})
+    in_train = (train_rows - F.col("end") + F.col("group_size")).alias("in_train")
+    divided = ends.where((F.col("end") > train_rows) & (in_train >= 0)).select(group, in_train).collect()
+    if not divided:
+        return placed.withColumn("subset", F.lit(TRAIN))
+
+    key, (boundary, kept) = F.col(group), divided[0]
+    earlier_group = key.isNotNull() if boundary is None else key < boundary
+    is_train = earlier_group | (key.eqNullSafe(boundary) & (F.col("position") <= kept))
+    return placed.withColumn("subset", F.when(is_train, TRAIN).otherwise(TEST))
+
+
 def in_random_share(key: str, share: float = 0.1, seed: int = 42) -> Column:
     """Whether a row is in a random share. A hash of its key decides, so order and storage do not matter."""
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)

@@ -1,20 +1,13 @@
-"""Byte-level BPE by dynamic programming over prefixes.
-
-A sequence of tokens is the BPE encoding of its text exactly if every adjacent pair is *compatible*, that is, encodes
-as itself. The encoding of a prefix therefore ends in the one token that is a suffix of it and is compatible with the
-last token of what comes before. An Aho-Corasick automaton lists the tokens that end at each position, the unique
-last token is stored for every prefix, and following these back from the end gives the ids. No merge is ever applied
-to a text, and the time is linear in the length of a word.
+"""Encoding and decoding documents with a byte-level BPE vocabulary, by the method of ``prefix_encoder``.
 
 Ids are stored as packed little-endian unsigned 32-bit integers: read them with ``numpy.frombuffer(ids, "<u4")``.
 """
 
 import json
 import re
-import struct
 from functools import partial
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,12 +17,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wellpanel.llm.expressions import unused_name
 from wellpanel.llm.kernels import per_worker, text_function
-from wellpanel.llm.vocabulary import Memo, read_vocabulary
+from wellpanel.llm.prefix_encoder import PrefixEncoder
+from wellpanel.llm.shingles import CharacterMap, code_points
+from wellpanel.llm.vocabulary import TOKENIZER_SLICE_BYTES, pre_tokenize, read_vocabulary
 
-_REMEMBERED = 300_000
-_NEVER = 2**31
-# A space before anything but white space always starts a pre-token, so texts can be cut there.
-_WORD_GAP = re.compile(r" (?=\S)")
+# The endings that form a pre-token together with an apostrophe.
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_SPACE, _LETTER, _NUMBER, _SIGN = range(4)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
@@ -41,17 +35,16 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     """
     codec = per_worker(docs.sparkSession, partial(BytePairCodec, _supported_definition(tokenizer_path)))
 
-    def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array(map(codec().encode, texts.to_pylist()), pa.binary())
-
     def round_trip(texts: pa.Array) -> pa.Array:
-        ids = encoded(texts)
+        ids = codec().encode(texts)
         return pa.StructArray.from_arrays([ids, codec().decode(ids)], ["token_ids", "decoded"])
 
     if not decode:
-        return docs.withColumn("token_ids", text_function(encoded, "binary")("text"))
+        encoded = text_function(lambda texts: codec().encode(texts), "binary", TOKENIZER_SLICE_BYTES)
+        return docs.withColumn("token_ids", encoded("text"))
     both = unused_name(docs, "round_trip")
-    coded = docs.withColumn(both, text_function(round_trip, "token_ids binary, decoded string")("text"))
+    there_and_back = text_function(round_trip, "token_ids binary, decoded string", TOKENIZER_SLICE_BYTES)
+    coded = docs.withColumn(both, there_and_back("text"))
     return coded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
 
 
@@ -77,101 +70,79 @@ def _supported_definition(path: str) -> bytes:
     return content
 
 
-def _bytes_of_characters() -> dict[str, int]:
-    """Byte-level vocabularies write a visible Latin-1 byte as itself, and the others as U+0100 onwards."""
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
-    return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
-
-
 class BytePairCodec:
-    """Encodes and decodes with one vocabulary, and remembers recent words."""
+    """Turns batches of texts into packed ids and back, given the content of a ``tokenizer.json``."""
 
     def __init__(self, content: bytes):
         definition = json.loads(content)
-        ids = definition["model"]["vocab"]
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"]]
-
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        # For each token that can be produced at all: the rank of the merge that makes it, and its two halves.
-        self._origins = {token: (-1, token, token) for text, token in ids.items() if len(text) == 1}
-        for rank, (left, right) in enumerate(merges):
-            halves = ids[left], ids[right]
-            if all(half in self._origins for half in halves) and self._meet_intact(*halves):
-                self._origins.setdefault(ids[left + right], (rank, *halves))
-
-        self._automaton = ahocorasick.Automaton()
-        for text, token in ids.items():
-            if token in self._origins:
-                self._automaton.add_word(text, (token, len(text)))
-        self._automaton.make_automaton()
-
+        vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
         byte_of = _bytes_of_characters()
-        spellings = {token: bytes(map(byte_of.get, text)) for text, token in ids.items() if text not in special}
-        spellings |= {token: text.encode() for text, token in special.items()}
-        self._spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)])
+        spelled = {text: bytes(map(byte_of.get, text)) for text in vocabulary if text not in special}
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+        ids = {spelling: vocabulary[text] for text, spelling in spelled.items()}
+        self._encoder = PrefixEncoder(ids, [(spelled[left], spelled[right]) for left, right in pairs])
 
-        self._special_ids = {text: struct.pack("<I", token) for text, token in special.items()}
-        longest_first = sorted(map(re.escape, special), key=len, reverse=True)
+        spellings = {token: raw for raw, token in ids.items()} | {at: text.encode() for text, at in special.items()}
+        self._spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)])
+        self._special_ids = {text: token.to_bytes(4, "little") for text, token in special.items()}
+        longest_first = map(re.escape, sorted(special, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._pre_tokenize = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._compatible = Memo(lambda pair: pair not in self._ranks and self._meet_intact(*pair), _REMEMBERED)
-        self._pre_tokens = Memo(self._encode_pre_token, _REMEMBERED)
-        self._words = Memo(lambda word: self._encode_stretch(" " + word), _REMEMBERED)
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text."""
-        packed = []
-        for part in self._special_pattern.split(text):
-            if part in self._special_ids:
-                packed.append(self._special_ids[part])
-            else:
-                words = iter(_WORD_GAP.split(part))
-                packed.append(self._encode_stretch(next(words)))
-                packed.extend(map(self._words.__getitem__, words))
-        return b"".join(packed)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        divided = [self._special_pattern.split(text) for text in texts.to_pylist()]
+        ordinary = pa.array([part for parts in divided for part in parts[::2]], pa.string())
+        pre_tokens, bounds = pre_tokenize(ordinary, _pre_token_starts)
+        encoded = self._encoder.encode(pre_tokens.dictionary).take(pre_tokens.indices)
+        ids = encoded.values.to_numpy()
+        stretches = (ids[start:stop].tobytes() for start, stop in pairwise(encoded.offsets.to_numpy()[bounds]))
+        packed = [b"".join([self._special_ids.get(part) or next(stretches) for part in parts]) for parts in divided]
+        return pa.array(packed, pa.binary())
 
     def decode(self, packed: pa.Array) -> pa.Array:
-        """The texts that rows of packed ids spell."""
+        """The text that each row of packed ids spells."""
         rows = [np.frombuffer(row, "<u4") for row in packed.to_pylist()]
         spelled = self._spellings.take(np.minimum(np.concatenate(rows), len(self._spellings) - 1))
         bounds = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         joined = pc.binary_join(pa.ListArray.from_arrays(bounds, spelled), b"")
         return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
 
-    def _encode_stretch(self, text: str) -> bytes:
-        return b"".join([self._pre_tokens[pre_token] for pre_token, _ in self._pre_tokenize(text)])
-
-    def _encode_pre_token(self, characters: str) -> bytes:
-        """Store the last token and its length for every prefix, then follow them back from the end."""
-        last: list[tuple[int, int] | None] = [None] * len(characters)
-        compatible = self._compatible
-        for end, match in self._automaton.iter(characters):
-            if last[end] is None:
-                token, length = match
-                if length > end or compatible[last[end - length][0], token]:
-                    last[end] = match
-        ids, end = [], len(characters) - 1
-        while end >= 0:
-            token, length = last[end]
-            ids.append(token)
-            end -= length
-        return struct.pack(f"<{len(ids)}I", *reversed(ids))
-
-    def _meet_intact(self, left: int, right: int) -> bool:
-        """Whether two tokens can both form side by side, without an earlier merge across their border.
-
-        The merges that made them are undone, latest first. The two pieces that then touch would have merged if their
-        rank comes before the merge just undone. Between equal ranks, the merge further left goes first.
-        """
-        while True:
-            left_rank, _, left_inner = self._origins[left]
-            right_rank, right_inner, _ = self._origins[right]
-            if left_rank > right_rank:
-                left, deadline = left_inner, left_rank
-            elif right_rank >= 0:
-                right, deadline = right_inner, right_rank + 1
-            else:
-                return True
-            if self._ranks.get((left, right), _NEVER) < deadline:
-                return False
+
+def _bytes_of_characters() -> dict[str, int]:
+    """Byte-level vocabularies write a visible Latin-1 byte as itself, and the others as U+0100 onwards."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+
+
+def _character_kind(character: str) -> int:
+    """Ask the tokenizers library, since it may follow another version of Unicode than Python does."""
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    examples = ((_LETTER, "a"), (_NUMBER, "1"), (_SIGN, "!"))
+    return next((kind for kind, example in examples if len(split(example + character)) == 1), _SPACE)
+
+
+_KINDS = CharacterMap(_character_kind)
+
+
+def _pre_token_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """A pre-token is a contraction, or a run of one kind of character with the one space before it.
+
+    White space gives up its last character if anything follows it.
+    """
+    offsets = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+    points = code_points(data.decode() + "\n")
+    kinds = _KINDS(points)
+    opens_text = np.zeros(len(points), bool)
+    opens_text[np.searchsorted(offsets, bounds)] = True
+
+    begins = opens_text.copy()
+    begins[1:] |= (kinds[1:] != kinds[:-1]) & (points[:-1] != ord(" "))
+    begins[:-1] |= (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~opens_text[1:]
+    apostrophes = np.flatnonzero(begins & (points == ord("'")))
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for distance, letter in enumerate(ending, 1):
+            found = found[(points[found + distance] == ord(letter)) & ~opens_text[found + distance]]
+        begins[found + 1], begins[found + 1 + len(ending)] = False, True
+    return offsets[begins[:-1]]

@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 
+from wellpanel.llm.kernels import expand
 from wellpanel.llm.shingles import GOLDEN_GAMMA, Hashes, mix
 
 _NO_DART = np.iinfo(np.uint64).max
@@ -59,7 +60,7 @@ def _throw(
     strip, period = _expand(duration)
     period += start[strip]
     regions = mix(strips[strip] + period * GOLDEN_GAMMA)
-    region, number = _expand(_DARTS_IN_REGION[(regions >> (64 - _COUNT_BITS)).view(np.int64)].astype(np.int64))
+    region, number = _expand(_DARTS_IN_REGION[(regions >> (64 - _COUNT_BITS)).view(np.int64)])
     darts = mix(regions[region] + number * GOLDEN_GAMMA)
     strip = strip[region]
     times = (period[region] << (64 - _COORDINATE_BITS)) | (darts >> _COORDINATE_BITS)
@@ -71,10 +72,9 @@ def _throw(
 
 
 def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For ``counts[i]`` children of each parent ``i``: every child's parent, and its number among its siblings."""
-    ends = np.cumsum(counts)
-    parents = np.cumsum(np.bincount(ends, minlength=1)[:-1])
-    return parents, (np.arange(len(parents)) - (ends - counts)[parents]).view(np.uint64)
+    """``expand``, with unsigned numbers that can go into a hash."""
+    parents, numbers = expand(counts)
+    return parents, numbers.view(np.uint64)
 
 
 def bands_needed(threshold: float, band_size: int, miss_rate: float) -> int:

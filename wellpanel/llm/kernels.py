@@ -18,20 +18,22 @@ _SLICE_BYTES = 2**17
 _ROW_BYTES = 512
 
 
-def slices(*columns: pa.Array) -> Iterator[slice]:
+def slices(*columns: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of rows with a similar amount of text. No text is ever cut."""
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in columns)
-    run = np.cumsum(sizes + _ROW_BYTES) // _SLICE_BYTES
+    run = np.cumsum(sizes + _ROW_BYTES) // slice_bytes
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(run)]))
 
 
-def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    kernel: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = _SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that gives ``kernel`` one slice of texts at a time, with null as the empty text."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts):
+            for rows in slices(texts, slice_bytes=slice_bytes):
                 yield kernel(texts[rows].fill_null(""))
 
     return F.arrow_udf(over_slices, returns)
@@ -64,6 +66,13 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     return built
 
 
+def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts[i]`` children of each parent ``i``: every child's parent, and its number among its siblings."""
+    ends = np.cumsum(counts, dtype=np.int64)
+    parents = np.cumsum(np.bincount(ends, minlength=1)[:-1])
+    return parents, np.arange(len(parents)) - (ends - counts)[parents]
+
+
 def lists_by_row(values: np.ndarray | pa.Array, rows: np.ndarray, row_count: int) -> pa.Array:
     """Gather values, which are ordered by their row, into one list per row."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), values)

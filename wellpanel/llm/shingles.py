@@ -1,5 +1,6 @@
 """Characters, words and word shingles of a slice of texts, as flat numpy arrays."""
 
+import sys
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,16 +17,25 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class CharacterMap:
-    """A function from characters to numbers, tabulated as far as the texts seen so far need it."""
+    """A function from characters to numbers, which is called only once for each character that turns up."""
+
+    _UNSEEN = 2**32 - 1
 
     def __init__(self, rule: Callable[[str], int]):
         self._rule = rule
-        self._table = np.zeros(0, np.uint32)
+        self._table = None
+
+    def __getstate__(self) -> dict:
+        return {"_rule": self._rule, "_table": None}
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        unseen = range(len(self._table), int(points.max(initial=0)) + 1)
-        if unseen:
-            self._table = np.append(self._table, np.fromiter(map(self._rule, map(chr, unseen)), np.uint32))
+        if self._table is None:
+            self._table = np.full(sys.maxunicode + 1, self._UNSEEN, np.uint32)
+        mapped = self._table.take(points)
+        if mapped.max(initial=0) < self._UNSEEN:
+            return mapped
+        unseen = np.unique(points[mapped == self._UNSEEN]).tolist()
+        self._table[unseen] = [self._rule(chr(point)) for point in unseen]
         return self._table.take(points)
 
 

@@ -2,25 +2,25 @@
 
 Being in the vocabulary does not make a string one token: the merges may never reach it. So before any text is read,
 every piece is encoded on its own, and those that come out as one token are recorded. Texts are then cut into
-pre-tokens at places that no piece can span. A recorded pre-token counts 1, and only the others are merged.
+pre-tokens at places that provably no piece spans. A recorded pre-token counts 1, and only the others are merged.
 """
 
-import heapq
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from wellpanel.llm.kernels import per_worker, text_function
-from wellpanel.llm.vocabulary import Memo, read_vocabulary
+from wellpanel.llm.vocabulary import TOKENIZER_SLICE_BYTES, pre_tokenize, read_vocabulary
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_PRE_TOKEN = re.compile(r" *+[^ \n]+| +|\n")
-_REMEMBERED = 600_000
-# Its count changes under normalisation, space trimming, a missing byte fallback or a missing leading space.
+_WITHIN_ONE_PRE_TOKEN = re.compile(r" *[^ \n]*|\n")
+# Its count changes under normalisation, trimming of spaces or a missing leading space.
 _TELLTALE_TEXT = "Uncharacteristically  \N{LATIN SMALL LIGATURE FI}ne,\te\N{COMBINING ACUTE ACCENT}\n\U00013000 1234   "
 
 
@@ -29,72 +29,60 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     No begin or end token is added, and their strings in a text are ordinary text. Null and empty texts have 0.
     Each row is counted on its own. A column already called ``n_tokens`` is replaced, and all others pass through.
+    A model that normalises text, or whose pieces span words, is refused.
     """
-    scores = piece_scores(model_path)
-    counter = per_worker(docs.sparkSession, partial(TokenCounter, scores, whole_tokens(scores)))
-
-    def counts(texts: pa.Array) -> pa.Array:
-        return pa.array(map(counter().count, texts.to_pylist()), pa.int64())
-
-    return docs.withColumn("n_tokens", text_function(counts, "long")("text"))
-
-
-def piece_scores(model_path: str) -> dict[str, float]:
-    """The merge priority of each ordinary piece. Models that would be counted wrongly are refused."""
-    model = SentencePieceProcessor(model_proto=read_vocabulary(model_path))
-    reserved = model.is_control, model.is_unknown, model.is_byte, model.is_unused
-    scores = {
-        model.id_to_piece(token).replace(_SPACE_MARK, " "): model.get_score(token)
-        for token in range(model.get_piece_size())
+    model = read_vocabulary(model_path)
+    counter = per_worker(docs.sparkSession, partial(TokenCounter, model, whole_tokens(model)))
+    counts = text_function(lambda texts: counter().count(texts), "long", TOKENIZER_SLICE_BYTES)
+    return docs.withColumn("n_tokens", counts("text"))
+
+
+def whole_tokens(model: bytes) -> list[str]:
+    """The vocabulary strings that encode alone as one token, after checking that pre-tokens may be counted apart."""
+    processor, plain = SentencePieceProcessor(model_proto=model), TokenCounter(model, [])
+    reserved = processor.is_control, processor.is_unknown, processor.is_byte
+    pieces = [
+        processor.id_to_piece(token).replace(_SPACE_MARK, " ")
+        for token in range(processor.get_piece_size())
         if not any(test(token) for test in reserved)
-    }
-    if not all(map(_PRE_TOKEN.fullmatch, scores)):
-        raise ValueError(f"{model_path} has pieces that span words or lines")
-    if TokenCounter(scores, ()).count(_TELLTALE_TEXT) != len(model.encode(_TELLTALE_TEXT)):
-        raise ValueError(f"{model_path} is not a BPE model with byte fallback that leaves text as it is")
-    return scores
-
-
-def whole_tokens(scores: Mapping[str, float]) -> list[str]:
-    """The pieces that provably encode alone as one token."""
-    return [piece for piece in scores if merged_length(piece, scores) == 1]
-
-
-def merged_length(pre_token: str, scores: Mapping[str, float]) -> int:
-    """How many tokens remain after all merges: best score first, and leftmost among equals.
-
-    A character outside the vocabulary counts one token per UTF-8 byte.
-    """
-    size = len(pre_token)
-    # A symbol is known by its start. Once it is merged into the one before it, its end is 0.
-    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-    queue: list[tuple[float, int, int, int]] = []
-
-    def offer(start: int, middle: int, end: int) -> None:
-        if (score := scores.get(pre_token[start:end])) is not None:
-            heapq.heappush(queue, (-score, start, middle, end))
-
-    for start in range(size - 1):
-        offer(start, start + 1, start + 2)
-    while queue:
-        _, start, middle, end = heapq.heappop(queue)
-        if end_of[start] == middle and end_of[middle] == end:
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            if start > 0:
-                offer(start_before[start], start, end)
-            if end < size:
-                offer(start, end, end_of[end])
-    symbols = [pre_token[start:end] for start, end in enumerate(end_of) if end]
-    return sum([1 if symbol in scores else len(symbol.encode()) for symbol in symbols])
+    ]
+    if not all(map(_WITHIN_ONE_PRE_TOKEN.fullmatch, pieces)):
+        raise ValueError("The model has pieces that span words or lines")
+    if plain.count(pa.array([_TELLTALE_TEXT])).to_pylist() != [len(processor.encode(_TELLTALE_TEXT))]:
+        raise ValueError("The model changes a text in other ways than by putting a space before it")
+    return [piece for piece, length in zip(pieces, plain.merged_lengths(pieces)) if length == 1]
 
 
 class TokenCounter:
-    """Counts whole tokens directly, merges other pre-tokens, and remembers the recent ones."""
-
-    def __init__(self, scores: Mapping[str, float], whole: Collection[str]):
-        self._lengths = Memo(partial(merged_length, scores=scores), _REMEMBERED, known=dict.fromkeys(whole, 1))
-
-    def count(self, text: str) -> int:
-        """The number of tokens of a text. The model puts a space before every text that is not empty."""
-        pre_tokens = _PRE_TOKEN.findall(" " + text.replace(_SPACE_MARK, " ")) if text else ()
-        return sum(map(self._lengths.__getitem__, pre_tokens))
+    """Counts the ``whole`` tokens directly, and merges all other pre-tokens."""
+
+    def __init__(self, model: bytes, whole: Sequence[str]):
+        self._processor = SentencePieceProcessor(model_proto=model)
+        self._whole = pa.array(whole, pa.binary())
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens of each text. The model puts a space before every text that is not empty."""
+        spaced = pa.array([text and " " + text.replace(_SPACE_MARK, " ") for text in texts.to_pylist()])
+        pre_tokens, bounds = pre_tokenize(spaced, _pre_token_starts)
+        distinct = pre_tokens.dictionary
+        rest = np.flatnonzero(~pc.is_in(distinct, self._whole).to_numpy(zero_copy_only=False))
+        lengths = np.ones(len(distinct), np.int64)
+        lengths[rest] = self.merged_lengths(distinct.take(rest).cast(pa.string()).to_numpy(zero_copy_only=False))
+        totals = np.append(0, np.cumsum(lengths[pre_tokens.indices.to_numpy()]))
+        return pa.array(np.diff(totals[bounds]))
+
+    def merged_lengths(self, pre_tokens: Sequence[str]) -> np.ndarray:
+        """How many tokens the merges leave of each pre-token. A line break keeps the model's leading space apart."""
+        encoded = self._processor.encode(["\n", *("\n" + pre_token for pre_token in pre_tokens)], num_threads=1)
+        lengths = np.fromiter(map(len, encoded), np.int64)
+        return lengths[1:] - lengths[0]
+
+
+def _pre_token_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """A pre-token is a line break, or some spaces with the word after them."""
+    raw = np.frombuffer(data, np.uint8)
+    is_space, is_break = raw == ord(" "), raw == ord("\n")
+    begins = is_break.copy()
+    begins[1:] |= is_break[:-1] | (is_space[1:] & ~is_space[:-1])
+    begins[bounds[bounds < len(raw)]] = True
+    return np.flatnonzero(begins)

@@ -1,14 +1,21 @@
-"""What the tokenizers share: finding and reading vocabulary files, and remembering recent words."""
+"""What the tokenizers share: reading vocabulary files, and cutting texts into their distinct pre-tokens."""
 
 import os
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+
+from wellpanel.llm.kernels import slices
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# A pre-token is encoded once for each slice of this size, however often it occurs there.
+TOKENIZER_SLICE_BYTES = 4 * 2**20
+
 # Vocabularies are broadcast, so their size is bounded. Published ones take a few megabytes.
 _LARGEST_FILE = 64 * 2**20
-_LONGEST_REMEMBERED = 48
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -26,22 +33,19 @@ def read_vocabulary(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
-class Memo(dict):
-    """A dictionary that computes missing values, and forgets them all whenever it holds ``capacity`` of them.
+def pre_tokenize(
+    texts: pa.Array, find_starts: Callable[[bytes, np.ndarray], np.ndarray]
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pre-tokens of all texts as dictionary-encoded bytes, and the bounds of each text's pre-tokens.
 
-    Entries given as ``known`` are never forgotten. Long keys are rare, and are computed each time.
+    ``find_starts`` gets some texts end to end in UTF-8, with their bounds, and says where each pre-token starts.
     """
-
-    def __init__(self, compute: Callable, capacity: int, known: Mapping | None = None):
-        self._compute, self._known = compute, known or {}
-        self._limit = capacity + len(self._known)
-        super().__init__(self._known)
-
-    def __missing__(self, key: Hashable) -> object:
-        value = self._compute(key)
-        if len(key) <= _LONGEST_REMEMBERED:
-            if len(self) >= self._limit:
-                self.clear()
-                self.update(self._known)
-            self[key] = value
-        return value
+    pre_tokens, counts = [], [[0]]
+    for rows in slices(texts):
+        encoded = texts[rows].cast(pa.binary()).to_pylist()
+        data, bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        offsets = np.append(find_starts(data, bounds), len(data))
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+        pre_tokens.append(pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers))
+        counts.append(np.diff(np.searchsorted(offsets, bounds)))
+    return pa.concat_arrays(pre_tokens).dictionary_encode(), np.cumsum(np.concatenate(counts))

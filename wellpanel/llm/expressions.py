@@ -1,5 +1,6 @@
 """Column expressions that several operators share. None of them starts Python on an executor."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -31,17 +32,17 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The running totals of an integer array.
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The running totals of an array of non-negative integers or, given ``F.greatest``, its running maxima.
 
-    Each step doubles the stretch that an element sums. Appending total after total would take quadratic time.
+    Each step doubles the stretch that an element covers. Appending result after result would take quadratic time.
     """
 
-    def add_earlier(totals: Column, distance: Column) -> Column:
-        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - distance), F.lit(0)))
+    def reach_back(results: Column, distance: Column) -> Column:
+        return F.transform(results, lambda own, at: combine(own, F.coalesce(F.get(results, at - distance), F.lit(0))))
 
     def scan(start: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))
-        return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), start, add_earlier)
+        return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), start, reach_back)
 
     return bind(numbers, scan)

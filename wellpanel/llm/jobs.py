@@ -11,13 +11,16 @@ from wellpanel.llm.bpe import encode_documents
 from wellpanel.llm.decontamination import find_contamination
 from wellpanel.llm.expressions import or_empty
 from wellpanel.llm.language import fit_profiles, identify_languages
+from wellpanel.llm.main_text import extract_main_text
 from wellpanel.llm.near_duplicates import near_duplicate_groups
+from wellpanel.llm.personal_data import find_personal_data
+from wellpanel.llm.personal_kinds import BASE_KINDS
 from wellpanel.llm.quality import score_quality
 from wellpanel.llm.repeated_lines import drop_repeated_lines
 from wellpanel.llm.token_counts import count_tokens
 from wellpanel.llm.vocabulary import vocabulary_path
 from wellpanel.sources.folders import locate
-from wellpanel.sources.tables import table_path
+from wellpanel.sources.tables import read_columns, table_path
 
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -35,10 +38,33 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return table.repartition(cores) if status.isFile() and status.getLen() < cores * _SMALLEST_SPLIT else table
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items that training data must not contain."""
+    return read_columns(spark, data_dir, "benchmark", ["item_id", "text"])
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item of whose five-word shingles the document holds at least 80 %."""
-    benchmark = spark.read.parquet(table_path(spark, data_dir, "benchmark"))
-    return find_contamination(read_corpus(spark, data_dir), benchmark)
+    return find_contamination(read_corpus(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its base spans, counted by kind and as a digest, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_corpus(spark, data_dir))
+    return found.withColumn("base", F.filter("spans", lambda span: span["base"])).select(
+        "doc_id",
+        *[count_of(kind.name) for kind in BASE_KINDS],
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -70,10 +96,16 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, how many go because ten documents have them, and a digest of the text that stays."""
-    cleaned = drop_repeated_lines(read_corpus(spark, data_dir))
+    cleaned = drop_repeated_lines(read_corpus(spark, data_dir), with_counts=True)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its address, its main text, and that text's length."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def is_held_out() -> Column:
     """True for a fixed third of the documents, from which no language is learned."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -40,11 +40,11 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, min_chars: int = 1, k
     return words.groupBy(F.struct(*_DOCUMENT).alias("document")).agg(bitmap.alias("keep_bitmap"))
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with only the kept lines in ``text``, plus ``n_lines`` (before) and ``n_dropped``.
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = False) -> DataFrame:
+    """Every row of ``docs``, with only the kept lines in ``text``.
 
-    A null text is one empty line and stays null; a text that loses every line becomes empty. Columns that are
-    already called ``n_lines`` or ``n_dropped`` are replaced, and all others pass through.
+    A null text is one empty line and stays null; a text that loses every line becomes empty. ``with_counts`` adds or
+    replaces ``n_lines`` (before dropping) and ``n_dropped``. All other columns pass through.
     """
     key, bitmap = unused_name(docs, "document"), unused_name(docs, "keep_bitmap")
     renamed = bitmaps.select(F.col("document").alias(key), F.col("keep_bitmap").alias(bitmap))
@@ -52,19 +52,17 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     lines = F.split(or_empty("text"), "\n")
     dropped = F.aggregate(bitmap, F.lit(0), lambda total, entry: total + F.bit_count(F.bitwise_not(entry["bits"])))
     kept = F.array_join(_kept_lines(lines, F.col(bitmap)), "\n")
-    results = {
-        "text": F.when(F.col(bitmap).isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.coalesce(dropped, F.lit(0)).cast("long"),
-    }
+    results = {"text": F.when(F.col(bitmap).isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)}
+    if with_counts:
+        results |= {"n_lines": F.size(lines).cast("long"), "n_dropped": F.coalesce(dropped, F.lit(0)).cast("long")}
     return marked.withColumns(results).drop(key, bitmap)
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False
+    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False, with_counts: bool = False
 ) -> DataFrame:
     """Compute the ``keep_bitmaps`` of the documents, store them in the shared folder, and ``apply_bitmaps``."""
-    return apply_bitmaps(docs, materialize(keep_bitmaps(docs, min_documents, min_chars, keep_first)))
+    return apply_bitmaps(docs, materialize(keep_bitmaps(docs, min_documents, min_chars, keep_first)), with_counts)
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:

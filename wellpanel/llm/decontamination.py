@@ -129,7 +129,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, width:
         return lists_by_row(found.values[passing], found.rows[passing], len(batch))
 
     suspects = join_lookup(texts, candidates.select("document").distinct(), ["document"])
-    present = _distinct_keys(suspects, text_function(sought_shingles, "array<long>")("text"))
+    present = _distinct_keys(suspects, text_function(sought_shingles, "array<long>")("text")).distinct()
     expected = candidates.join(items, "item").select(
         "document", "item", "needed", F.size("shingles").alias("size"), F.explode("shingles").alias("key")
     )

@@ -57,8 +57,8 @@ class _Element:
 def page_blocks(html: str) -> list[tuple]:
     """The blocks of a page, in order and with the fields of ``BLOCK_TYPE``. Broken markup is read leniently."""
     parser = _BlockParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    parser.close()
+    # The space ends a last character reference. Closing the parser instead would turn a cut-off tag into text.
+    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html) + " ")
     parser.end_block()
     _settle_regions(parser.elements, parser.blocks)
     claims = [home.claim for _, link_density, home in parser.blocks if link_density < 1 and not home.furniture]

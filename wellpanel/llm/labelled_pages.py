@@ -37,7 +37,8 @@ _LAYOUTS = (
     "<div><h3>{1-3}</h3>LINKS<p>{3-14}</p></div><div>{3-14}</div>",
     "<table><tr><td>([{1-2}] )*</td></tr><tr><td>LINKS</td><td><h2>{+2-9}</h2><p>{+40-90}</p>BODY</td></tr>"
     "<tr><td>{2-8} [{1-3}]</td></tr></table>",
-    "<div>([{1-2}] | )*</div><div><h1>{+2-10}</h1><div>{+25-90}</div>(<div>{+20-90}</div>)*</div>LINKS<div>{2-12}</div>",
+    "<div>([{1-2}] | )*</div><div><h1>{+2-10}</h1><div>{+25-90}</div>(<div>{+20-90}</div>)*</div>"
+    "LINKS<div>{2-12}</div>",
     "<p>([{1-2}] )*</p><h1>{+1-10}</h1>BODY LINKS",
     "BODY",
     "<header>{1-6}<nav>LINKS</nav></header>LINKS<footer><p>{5-40}</p></footer>",

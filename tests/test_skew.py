@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, physical_plan
-from wellpanel.operators import partitioning
+from wellpanel.operators import ordered, partitioning
+from wellpanel.operators.gaps import fill_gaps
 from wellpanel.operators.lookback import with_lookback
 from wellpanel.operators.lookup import BROADCAST_BYTES_SETTING, join_lookup
 from wellpanel.operators.ordered import OrderedGroups, with_position
@@ -64,6 +65,23 @@ def test_no_task_sorts_a_whole_hot_group(skewed, many_tasks, by):
     assert largest_task(with_position(skewed, by, ["moment", "id"])) < ROWS / 8
 
 
+@pytest.mark.parametrize(("limit", "join"), [(0, "SortMerge"), (10**5, "SortMerge"), (10**8, "BroadcastHash")])
+def test_a_carry_table_of_long_texts_is_broadcast_only_if_it_measures_small(skewed, many_tasks, configure, limit, join):
+    configure(BROADCAST_BYTES_SETTING, limit)
+    noted = skewed.selectExpr("id", "if(id % 1000 = 0, repeat(string(id), 5000), NULL) AS note")
+    filled = fill_gaps(noted, [], ["id"], carry=["note"])
+    assert join in physical_plan(filled) and physical_plan(filled).count("Join") == 1
+    assert filled.where("note = repeat(string(id - id % 1000), 5000)").count() == ROWS
+
+
+def test_cuts_stay_short_when_the_order_is_by_long_text(skewed, many_tasks, monkeypatch):
+    cuts, choose = [], ordered._choose_cuts
+    monkeypatch.setattr(ordered, "_choose_cuts", lambda *given: cuts.extend(choose(*given)) or cuts)
+    placed = with_position(skewed.selectExpr("id", "rpad(lpad(id, 5, '0'), 3000, 'x') AS note"), [], ["note"])
+    assert placed.where("position = id + 1").count() == ROWS and largest_task(placed.drop("note")) < ROWS / 8
+    assert 0 < max(len(cut.key) for cut in cuts) <= 256
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_shuffled_with_hot_keys_spread(spark, skewed, many_tasks, configure, how):
     lookup = skewed.select("key").dropna().distinct().where("key != '4'").withColumn("length", F.length("key"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellpanel.operators.partitioning import sample_for_planning
@@ -17,6 +17,11 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
 
 
+def fits_broadcast(spark: SparkSession, table_bytes: int) -> bool:
+    """Whether a table of this uncompressed size may be sent to every executor."""
+    return table_bytes < int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -33,7 +38,7 @@ def join_lookup(
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
     if lookup_bytes is None:
         lookup_bytes = measured_bytes(lookup)
-    if lookup_bytes < int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES))):
+    if fits_broadcast(facts.sparkSession, lookup_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(facts, lookup, keys, how)
 

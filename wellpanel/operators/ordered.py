@@ -10,6 +10,7 @@ The working columns are ``_segment`` (a row's segment), ``_place`` (its place in
 (the rows of the group in earlier segments) and ``_carried`` (the segment's row of the carry table).
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -18,7 +19,12 @@ from pyspark.sql import functions as F
 from wellpanel.functions.ordering import sort_key
 from wellpanel.functions.sqltext import listed, quoted
 from wellpanel.operators.columns import aggregate, derive
+from wellpanel.operators.lookup import fits_broadcast, measured_bytes
 from wellpanel.operators.partitioning import sample_for_planning
+from wellpanel.sources.workspace import materialize
+
+# A cut is the start of a sort key, which bounds the size of all cuts. Rows that agree that far share a segment.
+_CUT_CHARS = 256
 
 _ROWS_BEFORE = "coalesce(_carried._offset, 0L)"
 _PRECEDING_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -112,18 +118,28 @@ class OrderedGroups:
 
     def with_columns(self, expressions: Mapping[str, str]) -> DataFrame:
         """The table with these columns replaced or added."""
-        rows = _with_segments(self._frame, self._by, self._order)
+        rows, any_cut = _with_segments(self._frame, self._by, self._order)
         rows = rows.selectExpr("*", f"xxhash64({listed(self._keys)}) AS _piece")
         rows = rows.selectExpr("*", f"row_number() OVER ({self._rows}) AS _place")
-        rows = derive(rows, _by_name(self._markers))
-        # One row per segment, and the number of cuts is bounded whatever the size of the table.
-        carry = F.broadcast(self._carry_table(rows))
-        # As a struct, a key also equals itself when a part of it is null.
-        same_segment = F.expr(f"struct({listed(self._keys)}) = _carried_key")
-        joined = derive(rows, _by_name(self._windows)).join(carry, same_segment, "left")
+        rows = derive(derive(rows, _by_name(self._markers)), _by_name(self._windows))
+        if not any_cut:
+            joined = rows.withColumn("_carried", F.lit(None).cast(self._carry_table(rows).schema["_carried"].dataType))
+        elif self._markers:
+            # These summaries need the order. The cut rows are stored, so that they are sorted only once.
+            joined = self._with_carry(materialize(rows.where("_is_cut")))
+            joined = joined.unionByName(rows.where("NOT _is_cut"), allowMissingColumns=True)
+        else:
+            joined = self._with_carry(rows)
         columns = {name: quoted(name) for name in self._frame.columns} | dict(expressions)
         return joined.selectExpr(*[f"{text} AS {quoted(name)}" for name, text in columns.items()])
 
+    def _with_carry(self, rows: DataFrame) -> DataFrame:
+        """The carry table may hold long texts, so it is measured. A segment is small enough to need no salt."""
+        carry = materialize(self._carry_table(rows))
+        strategy = "broadcast" if fits_broadcast(carry.sparkSession, measured_bytes(carry)) else "merge"
+        # As a struct, a key also equals itself when a part of it is null.
+        return rows.join(carry.hint(strategy), F.expr(f"struct({listed(self._keys)}) = _carried_key"), "left")
+
     def _carry_table(self, rows: DataFrame) -> DataFrame:
         # ``_has_rows`` is always true. It spares a table without groups Spark's warning about a keyless window.
         summaries = {"_size": "count(*)", "_has_rows": "count(*) > 0", **_by_name(self._summaries)}
@@ -168,24 +184,25 @@ def _by_name(named: Mapping[str, str]) -> dict[str, str]:
     return {name: text for text, name in named.items()}
 
 
-def _with_segments(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _with_segments(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
     """Add ``_is_cut`` for rows of large groups, and a ``_segment`` number that never falls along their order.
 
-    The cuts are fixed in the plan as constants, so every scan and every retried task agrees on them.
+    Also says whether any group was cut. The cuts are fixed in the plan as constants, so every scan and every
+    retried task agrees on them.
     """
     types = dict(frame.dtypes)
     group_hash = f"xxhash64({listed(by)})" if by else "0L"
     key = f"concat(hex({group_hash}), '!', {sort_key((name, types[name]) for name in order)})"
     cuts = _choose_cuts(frame.select(*map(quoted, dict.fromkeys([*by, *order]))), group_hash, key)
     if not cuts:
-        return frame.selectExpr("*", "false AS _is_cut", "0 AS _segment")
+        return frame.selectExpr("*", "false AS _is_cut", "0 AS _segment"), False
 
     large_groups = ", ".join(f"{value}L" for value in sorted({cut.group_hash for cut in cuts}))
     is_cut = f"{group_hash} IN ({large_groups})"
     keyed = frame.selectExpr("*", f"{is_cut} AS _is_cut", f"if({is_cut}, {key}, NULL) AS _key")
     cut_keys = F.split(F.lit(",".join(sorted(cut.key for cut in cuts))), ",")
     segment = F.when(F.isnull("_key"), 0).otherwise(_count_up_to(F.col("_key"), cut_keys, len(cuts)))
-    return keyed.withColumn("_segment", segment).drop("_key")
+    return keyed.withColumn("_segment", segment).drop("_key"), True
 
 
 def _count_up_to(key: Column, ascending: Column, length: int) -> Column:
@@ -198,9 +215,11 @@ def _count_up_to(key: Column, ascending: Column, length: int) -> Column:
 
 
 def _choose_cuts(rows: DataFrame, group_hash: str, key: str) -> list[Row]:
-    """Evenly spaced keys from the sample of each group that is larger than one piece."""
+    """Evenly spaced keys from a distributed sort of the sample, for the groups that span a whole piece."""
     sample, per_piece = sample_for_planning(rows)
-    keyed = sample.selectExpr(f"{group_hash} AS group_hash", f"{key} AS key")
-    groups = aggregate(keyed, ["group_hash"], {"keys": "sort_array(collect_list(key))"})
-    spaced = f"filter(keys, (key, index) -> index > 0 AND index % {per_piece} = 0)"
-    return groups.selectExpr("group_hash", f"explode({spaced}) AS key").collect()
+    keyed = sample.selectExpr(f"{group_hash} AS group_hash", f"left({key}, {_CUT_CHARS}) AS key")
+    # A sort reads its input twice. After this shuffle, that is the sample rather than the table.
+    in_order = keyed.repartition("key").withColumn("task", F.spark_partition_id()).orderBy("key", "task")
+    spaced = in_order.where(F.monotonically_increasing_id() % per_piece == 0).collect()
+    per_group = Counter(cut.group_hash for cut in spaced)
+    return [cut for cut in spaced if per_group[cut.group_hash] > 1]

@@ -45,7 +45,8 @@ def near_duplicate_groups(
     A null text counts as empty, and a text without words is grouped with identical texts only. A text shorter than
     a shingle is one shingle. Repeated rows get the same answer. A null id names a group only if it has no other.
     """
-    groups = _grouped(docs, threshold, shingle_words, miss_rate)
+    rows = _with_roots(docs, threshold, shingle_words, miss_rate)
+    groups = _join_totals(rows, rows.groupBy("root").agg(F.min("doc_id").alias("group_id")), "root")
     return groups.select("doc_id", "group_id", (~F.col("doc_id").eqNullSafe(F.col("group_id"))).alias("is_duplicate"))
 
 
@@ -58,10 +59,10 @@ def drop_near_duplicates(
     id and text any one stays.
     """
     key, fate = unused_name(docs, "document"), unused_name(docs, "stays")
-    rows = _grouped(docs, threshold, shingle_words, miss_rate).select("root", F.struct("doc_id", "node").alias(key))
-    rows = materialize(rows.groupBy("root", key).count())
+    rooted = _with_roots(docs, threshold, shingle_words, miss_rate)
+    rows = rooted.groupBy("root", F.struct("doc_id", "node").alias(key)).count()
     first = F.min_by(key, F.struct(F.col(key)["doc_id"].isNull(), key))
-    judged = rows.join(rows.groupBy("root").agg(first.alias("first")), "root")
+    judged = _join_totals(rows, rows.groupBy("root").agg(first.alias("first")), "root")
     exceptions = judged.withColumn(fate, F.col(key) == F.col("first")).where(~F.col(fate) | (F.col("count") > 1))
     exceptions = materialize(exceptions.select(key, fate))
 
@@ -77,8 +78,13 @@ def _node() -> Column:
     return F.unhex(F.substring(F.sha2(or_empty("text"), 256), 1, 32)).alias("node")
 
 
-def _grouped(docs: DataFrame, threshold: float, width: int, miss_rate: float) -> DataFrame:
-    """Each row's ``doc_id``, ``node``, the ``root`` node of its group, and ``group_id``."""
+def _join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join an aggregate back to its rows. It is stored first, since only then can Spark split the join's hot keys."""
+    return rows.join(materialize(totals), key)
+
+
+def _with_roots(docs: DataFrame, threshold: float, width: int, miss_rate: float) -> DataFrame:
+    """Each row's ``doc_id``, its ``node``, and the ``root`` node of its group."""
     check_similarity_options(threshold, width)
     buckets = _bucket_function(width, bands_needed(threshold, _BAND_SIZE, miss_rate))
     sketches = materialize(docs.select("doc_id", _node(), buckets("text").alias("buckets")))
@@ -93,9 +99,8 @@ def _grouped(docs: DataFrame, threshold: float, width: int, miss_rate: float) ->
     other_links = materialize(_verified(_possible_pairs(undecided, threshold, width), texts, threshold, width))
 
     roots = connected_components(anchor_links.drop("centrality").unionByName(other_links))
-    rows = sketches.join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
-    rows = materialize(rows)
-    return rows.join(materialize(rows.groupBy("root").agg(F.min("doc_id").alias("group_id"))), "root")
+    rows = sketches.join(roots, "node", "left")
+    return materialize(rows.select("doc_id", "node", F.coalesce("root", "node").alias("root")))
 
 
 def _weighted_shingles(texts: pa.Array, width: int) -> tuple[Hashes, np.ndarray]:
@@ -116,9 +121,7 @@ def _bucket_function(width: int, bands: int) -> Callable[..., Column]:
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """``(bucket, node, size)`` for the buckets that hold several nodes."""
     members = sketches.select("node", "buckets").distinct().select("node", F.explode("buckets").alias("bucket"))
-    # A stored side lets Spark split the join's hot buckets, which it cannot do right above an aggregate.
-    sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return members.join(sizes, "bucket")
+    return _join_totals(members, members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
 
 
 def _with_anchors(members: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def _with_anchors(members: DataFrame) -> DataFrame:
     centrality = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("centrality"))
     best = F.max(F.struct("centrality", F.col("node").alias("anchor"))).alias("best")
     anchors = members.join(centrality, "node").groupBy("bucket").agg(best).select("bucket", "best.*")
-    return members.drop("size").join(materialize(anchors), "bucket")
+    return _join_totals(members.drop("size"), anchors, "bucket")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -158,7 +161,7 @@ def _undecided(followers: DataFrame, anchor_links: DataFrame) -> DataFrame:
     )
     known = followers.join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
     mixed = known.groupBy("bucket").agg((F.min("family") != F.max("family")).alias("mixed")).where("mixed")
-    return known.join(materialize(mixed), "bucket").select("node", "family").distinct()
+    return _join_totals(known, mixed, "bucket").select("node", "family").distinct()
 
 
 def _possible_pairs(nodes: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -175,8 +178,7 @@ def _possible_pairs(nodes: DataFrame, threshold: float, width: int) -> DataFrame
         F.min("total").alias("lightest"),
         F.ceil(F.sum("size") / _NODES_PER_BLOCK).alias("blocks"),
     )
-    entries = prefixes.join(materialize(contested.where("families > 1")), "shingle")
-    entries = entries.where("heaviest_partner >= lightest")
+    entries = _join_totals(prefixes, contested.where("families > 1"), "shingle").where("heaviest_partner >= lightest")
     outsiders = entries.where("family != largest").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     everyone = entries.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     return (
@@ -204,12 +206,12 @@ def _prefixes(nodes: DataFrame, threshold: float, width: int) -> DataFrame:
 
     shingled = text_function(weighted, "array<struct<shingle: long, weight: double, total: double>>")
     entries = materialize(nodes.select("node", "family", F.inline(shingled("text"))))
-    shared = materialize(entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     rest = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     lenient = threshold - 2 * _TOLERANCE
     return (
-        entries.join(shared, "shingle")
+        _join_totals(entries, shared, "shingle")
         .withColumn("heaviest_partner", rest * (1 + 1 / lenient) - F.col("total"))
         .where(F.col("heaviest_partner") >= lenient * F.col("total"))
         .select("shingle", "node", "family", "total", "heaviest_partner")

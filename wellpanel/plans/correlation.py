@@ -24,7 +24,7 @@ from wellpanel.schema import (
     RESERVOIR_MEASURES,
     ROCK_PROPERTIES,
 )
-from wellpanel.sources.tables import read_columns, read_table, write_table
+from wellpanel.sources.tables import read_columns, read_complete_rows, read_table, write_table
 from wellpanel.sources.workspace import output_folder
 
 _log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def reservoir_correlation_si_report(spark: SparkSession, data_dir: str, output_d
 
     The whole matrix is stored as ``reservoir_si_correlation``, labelled with SI names.
     """
-    matrix = reservoir_si_matrix(read_columns(spark, data_dir, "well_readings", RESERVOIR_MEASURES))
+    matrix = reservoir_si_matrix(read_complete_rows(spark, data_dir, "well_readings", RESERVOIR_MEASURES))
     labels = conversion.converted_labels(RESERVOIR_MEASURES, RESERVOIR_SI)
     square = correlation.square_matrix(matrix.replace(labels), list(labels.values()))
     write_table(square, f"{output_folder(spark, output_dir)}/reservoir_si_correlation")
@@ -78,9 +78,8 @@ def reservoir_correlation_matrix(spark: SparkSession, data_dir: str, output_dir:
 
     It rests on complete rows. Columns that the readings lack are skipped.
     """
-    readings = read_table(spark, data_dir, "well_readings")
-    columns = existing_columns(readings, [*RESERVOIR_FEATURES, *RATES])
-    matrix = correlation.correlation_matrix(readings.select(*columns).dropna(), columns)
+    columns = existing_columns(read_table(spark, data_dir, "well_readings"), [*RESERVOIR_FEATURES, *RATES])
+    matrix = correlation.correlation_matrix(read_complete_rows(spark, data_dir, "well_readings", columns), columns)
     square = correlation.square_matrix(matrix, columns, keep=["n"])
     return write_table(square, f"{output_folder(spark, output_dir)}/reservoir_correlation")
 
@@ -88,7 +87,7 @@ def reservoir_correlation_matrix(spark: SparkSession, data_dir: str, output_dir:
 def oil_heatmap_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the lower-triangle heat-map cells of oil rate and reservoir features, and store ``oil_correlation``."""
     columns = [PRESSURE, BOTTOMHOLE, *ROCK_PROPERTIES, OIL, CHOKE]
-    complete = read_columns(spark, data_dir, "well_readings", columns).dropna()
+    complete = read_complete_rows(spark, data_dir, "well_readings", columns)
     matrix = correlation.correlation_matrix(complete, columns)
     write_table(correlation.square_matrix(matrix, columns), f"{output_folder(spark, output_dir)}/oil_correlation")
     return correlation.lower_triangle(matrix, columns)

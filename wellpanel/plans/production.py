@@ -8,7 +8,7 @@ from wellpanel.operators.decline import PLAN_START
 from wellpanel.operators.lookup import join_lookup
 from wellpanel.operators.quantiles import QUARTILES
 from wellpanel.schema import BOTTOMHOLE, KEYS, OIL, PRESSURE, RATES
-from wellpanel.sources.tables import read_columns, read_table
+from wellpanel.sources.tables import read_columns, read_complete_rows, read_table
 from wellpanel.sources.workspace import materialize
 
 
@@ -46,8 +46,8 @@ def field_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:
 def productivity_by_lift_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the productivity index of flowing readings across registered lift and completion types."""
     by = ["lift_type", "completion_type"]
-    readings = read_columns(spark, data_dir, "well_readings", ["well_id", OIL, PRESSURE, BOTTOMHOLE]).dropna()
-    register = read_columns(spark, data_dir, "well_properties", ["well_id", *by]).dropna()
+    readings = read_complete_rows(spark, data_dir, "well_readings", ["well_id", OIL, PRESSURE, BOTTOMHOLE])
+    register = read_complete_rows(spark, data_dir, "well_properties", ["well_id", *by])
     drawdown = F.col(PRESSURE) - F.col(BOTTOMHOLE)
     flowing = readings.where(drawdown > 0).select("well_id", F.try_divide(OIL, drawdown).alias("productivity"))
     equipped = materialize(join_lookup(flowing, register, ["well_id"]))

@@ -25,7 +25,7 @@ def refresh_all_reports(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     readings = read_table(spark, data_dir, "well_readings", required=[*KEYS, *MEASURES])
     source = fingerprint(spark, table_path(spark, data_dir, "well_readings"))
-    version = _open_version(spark, f"{output_folder(spark, output_dir)}/reports", source)
+    version = folders.unfinished_or_next_version(spark, f"{output_folder(spark, output_dir)}/reports", source)
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         path = f"{version}/{name}"
@@ -48,17 +48,6 @@ def refresh_all_reports(spark: SparkSession, data_dir: str, output_dir: str | No
     return reduce(DataFrame.union, totals)
 
 
-def _open_version(spark: SparkSession, path: str, source: str) -> str:
-    """The unfinished version that was begun from the same readings, or else a new one."""
-    tag = f"_source-{source}"
-    for newest in folders.versions(spark, path)[:1]:
-        if not folders.is_complete(spark, newest) and folders.exists(spark, f"{newest}/{tag}"):
-            return newest
-    version = folders.next_version(spark, path)
-    folders.touch(spark, f"{version}/{tag}")
-    return version
-
-
 def _count_panel(name: str, panel: DataFrame) -> DataFrame:
     return _count(name, panel, " + ".join(f"count({quoted(measure)})" for measure in measures_of(panel)))
 

@@ -35,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isFile()
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    files, location = locate(spark, pattern)
+    return bool(files.globStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     files, location = locate(spark, folder)
@@ -82,3 +88,14 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     folder = next_version(spark, path)
     yield folder
     mark_complete(spark, folder)
+
+
+def unfinished_or_next_version(spark: SparkSession, path: str, source: str) -> str:
+    """The unfinished version that was begun from the same ``source``, or else a new one that notes it."""
+    tag = f"_source-{source}"
+    for newest in versions(spark, path)[:1]:
+        if not is_complete(spark, newest) and exists(spark, f"{newest}/{tag}"):
+            return newest
+    version = next_version(spark, path)
+    touch(spark, f"{version}/{tag}")
+    return version

@@ -1,5 +1,6 @@
 """Reading and writing Parquet tables."""
 
+import sys
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -12,17 +13,13 @@ from wellpanel.operators.columns import require_columns, without_non_finite
 from wellpanel.sources.folders import current_version, exists, new_version
 
 
-def landing_path(data_dir: str, name: str) -> str:
-    """Where an input table is delivered: one Parquet file, or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The delivered table or, if there is none, the one that a job published under that name."""
-    delivered = landing_path(data_dir, name)
-    if exists(spark, delivered):
-        return delivered
-    return current_version(spark, delivered.removesuffix(".parquet")) or delivered
+    """The table delivered as ``<name>.parquet`` or the one that a job published as ``<name>``; of both, the newer."""
+    stem = f"{str(data_dir).rstrip('/')}/{name}"
+    delivered, published = f"{stem}.parquet", current_version(spark, stem)
+    if published and exists(spark, delivered):
+        return max(published, delivered, key=lambda path: _last_written(spark, path))
+    return published or delivered
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
@@ -39,6 +36,17 @@ def read_columns(spark: SparkSession, data_dir: str, name: str, columns: Sequenc
     return without_non_finite(table, keep=columns)
 
 
+def read_complete_rows(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
+    """The named columns of the rows that have a finite value in all of them. These filters reach the Parquet scan."""
+    table = spark.read.parquet(table_path(spark, data_dir, name))
+    require_columns(table, columns, name)
+    table = table.select(*columns)
+    for column, kind in table.dtypes:
+        is_finite = F.col(column).between(-sys.float_info.max, sys.float_info.max)
+        table = table.where(is_finite if kind in ("double", "float") else F.col(column).isNotNull())
+    return table
+
+
 def read_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The uploaded files with their headers, and the rows of their sheets."""
     files = read_columns(spark, data_dir, "upload_files", ["upload_id", "file_name", "received_at", "header_cells"])
@@ -47,10 +55,18 @@ def read_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes whenever a file of the table is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = _files(spark, path)
     return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
 
+def _last_written(spark: SparkSession, path: str) -> int:
+    return _files(spark, path).selectExpr("coalesce(max(unix_millis(modificationTime)), 0)").first()[0]
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A table of a few computed values, such as one row per column. It starts no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -45,14 +45,17 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else _unused_folder(spark, "output")
 
 
+def readings_folder(spark: SparkSession, data_dir: str) -> str:
+    """A folder for what is derived from the present readings. Changed readings get another."""
+    return f"{shared_folder(spark)}/readings/{fingerprint(spark, table_path(spark, data_dir, 'well_readings'))}"
+
+
 def model_folder(spark: SparkSession, data_dir: str, model_dir: str | None) -> str:
     """Where models are kept: the caller's folder, or else one tied to the present readings.
 
     Jobs on the same readings thus share their models, and changed readings never meet stale ones.
     """
-    if model_dir:
-        return str(model_dir).rstrip("/")
-    return f"{shared_folder(spark)}/models/{fingerprint(spark, table_path(spark, data_dir, 'well_readings'))}"
+    return str(model_dir).rstrip("/") if model_dir else readings_folder(spark, data_dir)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wellpanel.operators.columns import existing_columns, fill_with, flags_as_numbers
 from wellpanel.operators.gaps import carried_value, fill_gaps, only_in_groups
@@ -12,8 +12,12 @@ from wellpanel.operators.outliers import replace_outliers
 from wellpanel.operators.profiling import unique_columns
 from wellpanel.operators.quantiles import column_medians
 from wellpanel.operators.scaling import Scaler, summarize_columns
-from wellpanel.schema import FLAGS, MEASURES, METADATA, TIME_ORDER
-from wellpanel.sources.workspace import materialize
+from wellpanel.schema import FLAGS, MEASURES, METADATA, PANEL_COLUMNS, TIME_ORDER
+from wellpanel.sources import folders
+from wellpanel.sources.tables import read_table, small_table, write_table
+from wellpanel.sources.workspace import materialize, readings_folder
+
+_MEDIANS_SCHEMA = "measure string, median double"
 
 
 class PreparedPanel(NamedTuple):
@@ -23,14 +27,35 @@ class PreparedPanel(NamedTuple):
     medians: Mapping[str, float | None]
 
 
-def prepare_for_models(readings: DataFrame) -> PreparedPanel:
+def prepare_for_models(readings: DataFrame, measures: Sequence[str] = MEASURES) -> PreparedPanel:
     """Make flags 0 or 1, and fill measures within each well and then with the exact median of the result."""
-    measures = existing_columns(readings, MEASURES)
+    present = existing_columns(readings, measures)
+    filled = materialize(_fill_within_wells(readings, present))
+    medians = column_medians(filled, present)
+    return PreparedPanel(fill_with(filled, medians), medians)
+
+
+def prepared_readings(spark: SparkSession, data_dir: str, required: Sequence[str] = PANEL_COLUMNS) -> PreparedPanel:
+    """``prepare_for_models`` of the readings' panel columns, stored once for as long as the readings stay the same."""
+    readings = read_table(spark, data_dir, "well_readings", required)
+    path = f"{readings_folder(spark, data_dir)}/prepared"
+    if folder := folders.current_version(spark, path):
+        filled = spark.read.parquet(f"{folder}/rows")
+        medians = dict(spark.read.schema(_MEDIANS_SCHEMA).parquet(f"{folder}/medians").collect())
+    else:
+        panel = readings.select(*existing_columns(readings, PANEL_COLUMNS))
+        measures = existing_columns(panel, MEASURES)
+        with folders.new_version(spark, path) as folder:
+            filled = write_table(_fill_within_wells(panel, measures), f"{folder}/rows")
+            medians = column_medians(filled, measures)
+            write_table(small_table(spark, list(medians.items()), _MEDIANS_SCHEMA), f"{folder}/medians")
+    return PreparedPanel(fill_with(filled, medians), medians)
+
+
+def _fill_within_wells(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     wells = OrderedGroups(flags_as_numbers(readings, FLAGS), ["well_id"], TIME_ORDER)
     carried = {name: only_in_groups(["well_id"], name, carried_value(wells, name)) for name in measures}
-    filled = materialize(wells.with_columns(carried | {"position": wells.position(), "group_size": wells.size()}))
-    medians = column_medians(filled, measures)
-    return PreparedPanel(fill_with(filled, medians), medians)
+    return wells.with_columns(carried | {"position": wells.position(), "group_size": wells.size()})
 
 
 def fill_in_sheet_order(readings: DataFrame) -> DataFrame:

@@ -12,10 +12,9 @@ def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the gap-free panel that the models start from.
 
     Flags become 0 or 1. A missing measure takes its well's previous known value, else the next one, else
-    the median of the column.
+    the median of the column. It is stored in the workspace, where the model jobs find it.
     """
-    readings = read_columns(spark, data_dir, "well_readings", PANEL_COLUMNS)
-    return preparation.prepare_for_models(readings).rows.select(*PANEL_COLUMNS)
+    return preparation.prepared_readings(spark, data_dir).rows.select(*PANEL_COLUMNS)
 
 
 def fill_gaps_by_well(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,9 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
         np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-9 * scale, err_msg=name)
     else:
         assert actual.equals(expected), f"{name} differs: {actual.diff(expected)[:500]}"
+
+
+def with_plain_alert(predictions: DataFrame) -> DataFrame:
+    """Add the alert that the operating rules give, written out with their limits."""
+    rules = "if(pred_water_rate_bwpd > 5000, 'high_water', if(pred_gas_rate_mscf_day < 200, 'low_gas', 'normal'))"
+    return predictions.selectExpr("*", f"{rules} AS alert")

@@ -1,93 +1,131 @@
 """The recurrent sequence learner, trained across the cluster by model averaging.
 
-In an epoch, every task starts from the same weights and runs a fresh Adam over its blocks in batches of 64.
-The results are averaged, weighted by their examples (McDonald, Hall and Mann, 2010). Tasks share nothing
-in between, so a lost one is simply run again.
+An epoch has several rounds. In each, every replica starts from the same weights and optimizer state and runs Adam
+over its own blocks in batches of 64. The results are averaged, weighted by their examples (McDonald, Hall and Mann,
+2010). The number of replicas follows from the rows alone, so every cluster learns the same model. Tasks share
+nothing within a round, so a lost one is simply run again, and each epoch is stored, so a stopped job goes on.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wellpanel.models import lstm
 from wellpanel.models.training import Adam, Epoch, mean_errors
-from wellpanel.models.windows import LOOKBACK, Windows, read_examples
+from wellpanel.models.windows import NUMERIC_INPUTS, WindowInputs, Windows, WindowShape, dealt_out, read_examples
 from wellpanel.operators.reduction import reduce_partitions
 from wellpanel.schema import RATES
+from wellpanel.sources import folders
+from wellpanel.sources.tables import small_table, write_table
+from wellpanel.sources.workspace import materialize
 
 DROPOUT = 0.2
 BATCH_SIZE = 64
 SEED = 42
-# Weights that drift apart for too long no longer average well, which limits the rows of a task.
+ROUNDS_PER_EPOCH = 3
 TASK_ROWS = 250_000
 
-
-def epochs(blocks: DataFrame, width: int) -> Iterator[Epoch]:
-    """Endless epochs over the training blocks, each validated with the averaged weights."""
-    context = blocks.sparkSession.sparkContext
+# The replicas are the square root of the rows over this, so their number and the steps of each grow alike.
+_ROWS_PER_SQUARED_REPLICA = 800
+# Every replica holds the whole network with its optimizer state, which takes 6 KB per label.
+_LARGEST_STATE_BYTES = 256 * 2**20
+_EPOCH_SCHEMA = "state binary, train_errors array<double>, validation_errors array<double>"
+
+
+def epochs(prepared: DataFrame, inputs: WindowInputs, rows: int) -> Iterator[Epoch]:
+    """Endless epochs over a prepared panel of ``rows`` rows. Those already stored beside the inputs are read back."""
+    spark = prepared.sparkSession
+    if Adam.state_bytes(lstm.weight_count(len(NUMERIC_INPUTS), inputs.indicators)) > _LARGEST_STATE_BYTES:
+        raise ValueError(f"A network for {inputs.indicators} labels is too large to share; use the pooled learner")
+    replicas = math.isqrt(rows // _ROWS_PER_SQUARED_REPLICA) + 1
+    blocks = materialize(inputs.training_blocks(prepared))
+    turn = F.pmod(F.xxhash64("block", "well_id"), ROUNDS_PER_EPOCH)
     # Unlike a Parquet table, a checkpoint keeps the partitions and their order, which the windows rely on.
-    blocks = blocks.checkpoint()
-    weights = lstm.initial_weights(width, SEED)
-    shared = context.broadcast(weights)
+    rounds = [dealt_out(blocks.where(turn == index), replicas).checkpoint() for index in range(ROUNDS_PER_EPOCH)]
+    everything = dealt_out(blocks, replicas).checkpoint()
+
+    optimizer = Adam.starting_from(lstm.initial_weights(len(NUMERIC_INPUTS), inputs.indicators, SEED))
     for epoch in count():
-        totals = _train_everywhere(blocks, width, shared, epoch)
-        (fitted,), train_errors, weighted = np.split(totals, [1, 1 + len(RATES)])
-        if fitted:
-            weights = (weighted / fitted).astype(np.float32)
-        shared.unpersist()
-        shared = context.broadcast(weights)
-        validated = _validate_everywhere(blocks, width, shared)
-        yield Epoch(weights, mean_errors(train_errors, fitted), mean_errors(validated[1:], validated[0]))
+        folder = f"{inputs.folder}/epochs/{epoch + 1}"
+        if folders.is_complete(spark, folder):
+            state, *errors = spark.read.schema(_EPOCH_SCHEMA).parquet(folder).first()
+            optimizer = Adam(np.frombuffer(state, np.float32))
+        else:
+            optimizer, train_errors = _train_epoch(rounds, inputs.shape, optimizer, epoch)
+            errors = train_errors, _validation_errors(everything, inputs.shape, optimizer.weights)
+            write_table(small_table(spark, [(optimizer.state.tobytes(), *errors)], _EPOCH_SCHEMA), folder)
+            folders.mark_complete(spark, folder)
+        yield Epoch(optimizer.weights, *map(np.array, errors))
 
 
 def predict(weights: np.ndarray, windows: Windows) -> np.ndarray:
-    """The scaled rates that follow each window."""
-    weights, scaled = weights.astype(np.float32), np.zeros((len(windows.starts), len(RATES)))
+    """The scaled rates that each window forecasts."""
+    weights, scaled = weights.astype(np.float32, copy=False), np.zeros((len(windows.starts), len(RATES)))
     for batch in _in_batches(np.arange(len(scaled))):
-        scaled[batch] = lstm.outputs(weights, _sequences(windows.take(batch)))
+        scaled[batch] = lstm.outputs(weights, *_sequences(windows.take(batch)))
     return scaled
 
 
-def _train_everywhere(blocks: DataFrame, width: int, shared: Broadcast, epoch: int) -> np.ndarray:
-    """Summed over tasks: the examples fitted, their squared errors, and the final weights times that count."""
+def _train_epoch(
+    rounds: Sequence[DataFrame], shape: WindowShape, optimizer: Adam, epoch: int
+) -> tuple[Adam, np.ndarray]:
+    """The optimizer after all rounds, and the mean squared errors met on the way."""
+    examples, squared_errors = 0, np.zeros(len(RATES))
+    for index, blocks in enumerate(rounds):
+        totals = _train_round(blocks, shape, optimizer, seed=(SEED, epoch, index))
+        (fitted,), errors, weighted = np.split(totals, [1, 1 + len(RATES)])
+        examples, squared_errors = examples + fitted, squared_errors + errors
+        if fitted:
+            optimizer = Adam((weighted / fitted).astype(np.float32))
+    return optimizer, mean_errors(squared_errors, examples)
+
+
+def _train_round(blocks: DataFrame, shape: WindowShape, start: Adam, seed: tuple[int, ...]) -> np.ndarray:
+    """Summed over replicas: the examples fitted, their squared errors, and the final state times that count."""
+    shared = blocks.sparkSession.sparkContext.broadcast(start.state)
 
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        random = np.random.default_rng([SEED, epoch, TaskContext.get().partitionId()])
-        weights, optimizer = shared.value, Adam()
-        fitted, squared_errors = 0, np.zeros(len(RATES))
-        for windows, targets, validates in read_examples(batches, width):
+        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+        optimizer, fitted, squared_errors = Adam(shared.value.copy()), 0, np.zeros(len(RATES))
+        for windows, targets, validates in read_examples(batches, shape):
             for batch in _in_batches(random.permutation(np.flatnonzero(~validates))):
                 kept = (random.random((len(batch), lstm.UNITS)) >= DROPOUT) / np.float32(1 - DROPOUT)
                 sequences = _sequences(windows.take(batch))
-                errors, gradient = lstm.errors_and_gradient(weights, sequences, targets[batch], kept)
-                weights = weights - optimizer.step(gradient)
+                errors, gradient = lstm.errors_and_gradient(optimizer.weights, *sequences, targets[batch], kept)
+                optimizer.step(gradient)
                 fitted += len(batch)
                 squared_errors += (errors**2).sum(axis=0)
-        return np.concatenate([[fitted], squared_errors, fitted * weights.astype(np.float64)])
+        return np.concatenate([[fitted], squared_errors, fitted * optimizer.state.astype(np.float64)])
 
-    return reduce_partitions(blocks, train, (1 + len(RATES) + len(shared.value),))
+    totals = reduce_partitions(blocks, train, (1 + len(RATES) + len(start.state),))
+    shared.destroy()
+    return totals
 
 
-def _validate_everywhere(blocks: DataFrame, width: int, shared: Broadcast) -> np.ndarray:
-    """Summed over tasks: the validation examples, and their squared errors."""
+def _validation_errors(blocks: DataFrame, shape: WindowShape, weights: np.ndarray) -> np.ndarray:
+    shared = blocks.sparkSession.sparkContext.broadcast(weights)
 
     def validate(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(1 + len(RATES))
-        for windows, targets, validates in read_examples(batches, width):
+        for windows, targets, validates in read_examples(batches, shape):
             errors = predict(shared.value, windows.take(validates)) - targets[validates]
             totals += [len(errors), *(errors**2).sum(axis=0)]
         return totals
 
-    return reduce_partitions(blocks, validate, (1 + len(RATES),))
+    totals = reduce_partitions(blocks, validate, (1 + len(RATES),))
+    shared.destroy()
+    return mean_errors(totals[1:], totals[0])
 
 
 def _in_batches(examples: np.ndarray) -> Iterator[np.ndarray]:
     return (examples[start : start + BATCH_SIZE] for start in range(0, len(examples), BATCH_SIZE))
 
 
-def _sequences(windows: Windows) -> np.ndarray:
-    return windows.steps[np.arange(LOOKBACK)[:, None] + windows.starts].astype(np.float32)
+def _sequences(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    return windows.numbers[windows.rows()].astype(np.float32), windows.hot_positions[windows.rows()]

@@ -19,6 +19,7 @@ from wellpanel.sources.tables import write_table
 from wellpanel.sources.workspace import materialize
 
 MISSING_LABEL = "nan"
+NO_INDICATOR = -1
 
 _CODES_SCHEMA = "column_name string, label string, code int"
 _ENTRY_BYTES = 32
@@ -42,16 +43,10 @@ class LabelCodes:
     byte_sizes: Mapping[str, int]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str], path: str, most_common: int | None = None) -> "LabelCodes":
-        """Learn the lists, save them at ``path`` and return them as reloaded.
-
-        With ``most_common``, the rarer labels of a column are left to share the code of unseen ones.
-        """
-        stacked = frame.selectExpr(f"posexplode(array({', '.join(map(_label, columns))})) AS ({SLOT}, label)")
-        labels = materialize(aggregate(stacked, [SLOT, "label"], {"rarity": "-count(*)"}))
-        if most_common is not None:
-            ranked = with_position(labels, [SLOT], ["rarity", "label"])
-            labels = ranked.where(F.col("position") <= most_common).select(SLOT, "label")
+    def fit(cls, frame: DataFrame, columns: Sequence[str], path: str) -> "LabelCodes":
+        """Learn the lists, save them at ``path`` and return them as reloaded."""
+        listed = f"CAST(array({', '.join(map(_label, columns))}) AS array<string>)"
+        labels = materialize(frame.selectExpr(f"posexplode({listed}) AS ({SLOT}, label)").distinct())
         codes = with_position(labels, [SLOT], ["label"]).selectExpr(SLOT, "label", "int(position - 1) AS code")
         write_table(name_slots(codes, columns, "column_name"), path)
         return cls.load(frame.sparkSession, path)
@@ -87,14 +82,19 @@ class LabelCodes:
 
         A label without a code, or a column that the table lacks, sets none of its column's indicators.
         """
-        present, starts = existing_columns(frame, columns), self._first_indicators(columns)
-        codes = {name: f"nullif({quoted(code_column(name))}, {self.size(name)})" for name in present}
-        positions = ", ".join(f"{starts[name]} + {code}" for name, code in codes.items())
         sparse = {
             "n_indicators": f"int({sum(map(self.size, columns))})",
-            "hot_positions": f"array_compact(CAST(array({positions}) AS array<int>))",
+            "hot_positions": f"array_remove(hot_positions, {NO_INDICATOR})",
         }
-        return derive(self.encode(frame, present), sparse).drop(*map(code_column, present))
+        return derive(self.with_positions(frame, columns), sparse)
+
+    def with_positions(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``hot_positions``: for each of the columns, the position of its label's indicator or ``NO_INDICATOR``."""
+        present, starts = existing_columns(frame, columns), self._first_indicators(columns)
+        codes = {name: f"nullif({quoted(code_column(name))}, {self.size(name)})" for name in present}
+        positions = [f"coalesce({starts[name]} + {codes.get(name, 'NULL')}, {NO_INDICATOR})" for name in columns]
+        placed = derive(self.encode(frame, present), {"hot_positions": f"array({', '.join(positions)})"})
+        return placed.drop(*map(code_column, present))
 
     def indicator_names(self, columns: Sequence[str]) -> DataFrame:
         """The ``position`` and ``name`` of every indicator of ``one_hot``."""

@@ -75,7 +75,7 @@ def standing_alerts(forecasts: DataFrame) -> DataFrame:
 
 
 def daily_alerts(forecasts: DataFrame) -> DataFrame:
-    """One row per model, well, day and rule met, with the worst prediction. It also works on a stream."""
+    """One row per model, well, day and rule met, with the worst prediction."""
     labelled = forecasts.dropna(subset=["well_id", "ts"]).withColumns(
         {"alert_date": F.col("ts").cast("date"), "alert": operating_alert()}
     )
@@ -85,3 +85,10 @@ def daily_alerts(forecasts: DataFrame) -> DataFrame:
         DAILY_ALERT_KEY,
         {"n_rows": "count(*)", "first_ts": "min(ts)", "worst_value": worst},
     )
+
+
+def merge_daily_alerts(parts: DataFrame) -> DataFrame:
+    """The ``daily_alerts`` of all predictions, from those of separate sets of them."""
+    worst = f"if(alert = '{HIGH_WATER}', max(worst_value), min(worst_value))"
+    merged = {"n_rows": "sum(n_rows)", "first_ts": "min(first_ts)", "worst_value": worst}
+    return aggregate(parts, DAILY_ALERT_KEY, merged)

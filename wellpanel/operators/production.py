@@ -1,5 +1,6 @@
 """Production figures derived from readings and the register of wells."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from wellpanel.schema import BOTTOMHOLE, CHOKE, GAS, OIL, PRESSURE, RATE_ALIASES
 
 # A day's mean rate is that day's volume, so a well that reports more often produces no more.
 DAILY_VOLUMES = {"oil_bbl": OIL, "gas_mscf": GAS, "water_bbl": WATER}
+DAY_KEY = ("well_id", "reading_date")
 
 REGISTER_LABELS = ("region_name", "field_name", "completion_type", "lift_type")
 # The decimals to which registered properties are reported, and the working range of a choke in percent.
@@ -37,12 +39,15 @@ def with_production_metrics(panel: DataFrame) -> DataFrame:
     )
 
 
-def with_well_properties(panel: DataFrame, register: DataFrame) -> DataFrame:
+def with_well_properties(panel: DataFrame, register: DataFrame, unrounded: Collection[str] = ()) -> DataFrame:
     """Replace each row's place, equipment, rock and choke by those registered; null for an unknown well."""
     properties = register.select(
         "well_id",
         *REGISTER_LABELS,
-        *[round_half_even(F.col(name), decimals).alias(name) for name, decimals in REGISTER_DECIMALS.items()],
+        *[
+            name if name in unrounded else round_half_even(F.col(name), decimals).alias(name)
+            for name, decimals in REGISTER_DECIMALS.items()
+        ],
         round_half_even(clip(F.col("choke_base_percent"), *CHOKE_RANGE), 1).alias(CHOKE),
     )
     return join_lookup(panel.drop(*properties.columns[1:]), properties, ["well_id"], "left")
@@ -56,10 +61,18 @@ def with_cumulative_rates(readings: DataFrame) -> DataFrame:
 
 
 def daily_volumes(readings: DataFrame) -> DataFrame:
-    """Readings and volumes per well and ``reading_date``. It also works on a stream."""
+    """Readings and volumes per well and ``reading_date``, with the number of values behind each volume."""
     dated = readings.dropna(subset=["well_id", "ts"]).withColumn("reading_date", F.col("ts").cast("date"))
     means = {volume: f"avg({rate})" for volume, rate in DAILY_VOLUMES.items()}
-    return aggregate(dated, ["well_id", "reading_date"], {"n_readings": "count(*)", **means})
+    counts = {f"n_{volume}": f"count({rate})" for volume, rate in DAILY_VOLUMES.items()}
+    return aggregate(dated, DAY_KEY, {"n_readings": "count(*)", **means, **counts})
+
+
+def merge_daily_volumes(parts: DataFrame) -> DataFrame:
+    """The ``daily_volumes`` of all readings, from those of separate sets of them."""
+    means = {volume: f"try_divide(sum({volume} * n_{volume}), sum(n_{volume}))" for volume in DAILY_VOLUMES}
+    counts = {f"n_{volume}": f"sum(n_{volume})" for volume in DAILY_VOLUMES}
+    return aggregate(parts, DAY_KEY, {"n_readings": "sum(n_readings)", **means, **counts})
 
 
 def monthly_field_volumes(readings: DataFrame, register: DataFrame) -> DataFrame:

@@ -4,27 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellpanel.operators.columns import derive
 from wellpanel.operators.errors import rate_errors
-from wellpanel.operators.forecasts import DAILY_ALERT_KEY, daily_alerts
+from wellpanel.operators.forecasts import DAILY_ALERT_KEY, daily_alerts, merge_daily_alerts
 from wellpanel.schema import PREDICTIONS, RATES
 from wellpanel.sources.tables import read_columns
-from wellpanel.sources.workspace import output_folder
-from wellpanel.streaming.runner import keep_current, read_stream
+from wellpanel.sources.workspace import materialize, output_folder
+from wellpanel.streaming.runner import keep_current, read_stream, run_stream
+from wellpanel.streaming.sinks import KeyedTable
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's errors by month and rate current in ``monthly_errors``, so that drift is noticed."""
-    forecasts = read_stream(spark, data_dir, "saved_forecasts", ["model_name", "ts", *RATES, *PREDICTIONS])
+    path = f"{output_folder(spark, output_dir)}/monthly_errors"
+    forecasts = read_stream(spark, data_dir, "saved_forecasts", ["model_name", "ts", *RATES, *PREDICTIONS], path)
     dated = derive(forecasts.where("ts IS NOT NULL"), {"month_start": "trunc(date(ts), 'month')"})
     by = ["model_name", "month_start"]
     errors = rate_errors(dated, by).where("n > 0")
-    return keep_current(errors, [*by, "target"], f"{output_folder(spark, output_dir)}/monthly_errors")
+    return keep_current(errors, [*by, "target"], path)
 
 
 def stream_decision_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise one alert per model, well, day and rule into ``daily_alerts``, labelled with the well's field."""
-    forecasts = read_stream(spark, data_dir, "saved_forecasts", ["model_name", "well_id", "ts", *PREDICTIONS])
-    register = read_columns(spark, data_dir, "well_properties", ["well_id", "field_name"])
-    # The register is joined after the aggregate, where even the busiest well has a few rows per day.
-    alerts = daily_alerts(forecasts)
-    located = alerts.join(register, "well_id", "left").select(*alerts.columns, "field_name")
-    return keep_current(located, DAILY_ALERT_KEY, f"{output_folder(spark, output_dir)}/daily_alerts")
+    """Raise one alert per model, well, day and rule into ``daily_alerts``, labelled with the well's field.
+
+    Each batch is merged into the stored alerts of its own wells, so no stream state grows with the history.
+    """
+    path = f"{output_folder(spark, output_dir)}/daily_alerts"
+    forecasts = read_stream(spark, data_dir, "saved_forecasts", ["model_name", "well_id", "ts", *PREDICTIONS], path)
+    schema = derive(daily_alerts(forecasts), {"field_name": "string(NULL)"}).schema
+    table = KeyedTable(spark, path, schema, DAILY_ALERT_KEY, bucket_by="well_id")
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        raised = materialize(daily_alerts(batch))
+        earlier = table.look_up(raised, batch_id).join(raised, list(DAILY_ALERT_KEY), "left_semi")
+        alerts = merge_daily_alerts(raised.unionByName(earlier.drop("field_name")))
+        # The register is joined after the aggregate, where even the busiest well has a few rows per day.
+        register = read_columns(spark, data_dir, "well_properties", ["well_id", "field_name"])
+        table.upsert(alerts.join(register, "well_id", "left").select(*schema.names), batch_id)
+
+    run_stream(forecasts, revise, path)
+    return table.read()

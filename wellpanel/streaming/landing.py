@@ -6,37 +6,34 @@ from pyspark.sql import functions as F
 from wellpanel.operators.lookup import join_lookup
 from wellpanel.operators.sheets import ROW_KEY, delivered_once, stored_name
 from wellpanel.sources.tables import read_columns
-from wellpanel.sources.workspace import output_folder
+from wellpanel.sources.workspace import materialize, output_folder
 from wellpanel.streaming.runner import read_stream, run_stream
-from wellpanel.streaming.sinks import AppendTable
+from wellpanel.streaming.sinks import AppendTable, KeyedTable
 
-_SCHEMA = "upload_id bigint, row_no bigint, outcome string, stored_name string, cells array<string>"
+_KEY_SCHEMA = "upload_id bigint, row_no bigint"
+_SCHEMA = f"{_KEY_SCHEMA}, outcome string, stored_name string, cells array<string>"
 
 
 def landing_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each landed sheet row once, however often or late it is delivered, and return all with their outcome.
 
     Rows of workbooks go to ``landed_rows``, and the others to ``refused_rows`` with the reason. A repeat is
-    recognised by the keys already stored, so no stream state grows with the number of rows.
+    recognised by ``landed_keys``, an index of which a batch reads only its own uploads. No stream state is kept.
     """
     folder = output_folder(spark, output_dir)
     landed = AppendTable(spark, f"{folder}/landed_rows", _SCHEMA)
     refused = AppendTable(spark, f"{folder}/refused_rows", _SCHEMA)
+    index = KeyedTable(spark, f"{folder}/landed_keys", _KEY_SCHEMA, ROW_KEY, bucket_by="upload_id")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        # The range of ids lets Parquet skip the stored files of other uploads.
-        lowest, highest = batch.selectExpr("min(upload_id)", "max(upload_id)").first()
-        seen = landed.read(batch_id).union(refused.read(batch_id)).where(F.col("upload_id").between(lowest, highest))
-        fresh = delivered_once(batch).join(seen.select(*ROW_KEY).hint("merge"), list(ROW_KEY), "left_anti")
+        fresh = delivered_once(batch).join(index.look_up(batch, batch_id).hint("merge"), list(ROW_KEY), "left_anti")
         files = read_columns(spark, data_dir, "upload_files", ["upload_id", "file_name", "received_at"])
-        judged = _with_outcome(fresh, files).persist()
-        try:
-            landed.write(judged.where("outcome = 'stored'"), batch_id)
-            refused.write(judged.where("outcome != 'stored'"), batch_id)
-        finally:
-            judged.unpersist()
-
-    rows = read_stream(spark, data_dir, "upload_rows", [*ROW_KEY, "cells"])
+        judged = materialize(_with_outcome(fresh, files))
+        landed.write(judged.where("outcome = 'stored'"), batch_id)
+        refused.write(judged.where("outcome != 'stored'"), batch_id)
+        index.upsert(judged.select(*ROW_KEY), batch_id)
+
+    rows = read_stream(spark, data_dir, "upload_rows", [*ROW_KEY, "cells"], f"{folder}/landed_rows")
     run_stream(rows, ingest, f"{folder}/landed_rows")
     return landed.read().union(refused.read())
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellpanel.operators.columns import without_non_finite
 from wellpanel.schema import STREAM_SCHEMAS
-from wellpanel.sources.folders import is_file
-from wellpanel.sources.tables import landing_path
+from wellpanel.sources.folders import is_file, list_names, touch
+from wellpanel.sources.tables import table_path
 from wellpanel.sources.workspace import scratch_scope
 from wellpanel.streaming.sinks import KeyedTable
 
@@ -15,15 +15,21 @@ FILES_PER_BATCH_SETTING = "spark.wellpanel.filesPerBatch"
 POLL_INTERVAL_SETTING = "spark.wellpanel.pollInterval"
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], feeds: str) -> DataFrame:
     """Some columns of the files landing in a table's folder, with NaN and infinities as null.
 
     Only these columns are declared, because pruning does not reach the scan from inside ``foreachBatch``.
+    A published table can be streamed too. But a new version repeats the old rows, which the stream's table at
+    ``feeds`` has already counted, so a stream refuses to go on after its input was replaced.
     """
+    path = table_path(spark, data_dir, name)
+    source, note = path.rsplit("/", 1)[1], f"{feeds}_checkpoint/input"
+    if (earlier := list_names(spark, note)) and source not in earlier:
+        raise ValueError(f"{name} was replaced since the stream into {feeds} began; give it a new output folder")
+    touch(spark, f"{note}/{source}")
     reader = spark.readStream.schema(", ".join(f"{column} {STREAM_SCHEMAS[name][column]}" for column in columns))
     if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = landing_path(data_dir, name)
     # The file source takes a folder or a pattern, so a single file is named by a pattern only it matches.
     return without_non_finite(reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path))
 

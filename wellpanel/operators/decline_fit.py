@@ -20,6 +20,7 @@ MIN_DAYS = 3
 # The first search is spaced evenly and also by ratio, so it resolves short histories and very long ones.
 _FIRST_GRID = np.union1d(np.linspace(0, MAX_DECLINE_RATE, 41), np.geomspace(1e-8, MAX_DECLINE_RATE, 48))
 _REFINEMENTS = 10
+_WELLS_AT_ONCE = 32
 
 
 def fit_decline(readings: DataFrame) -> DataFrame:
@@ -54,23 +55,35 @@ def fit_decline(readings: DataFrame) -> DataFrame:
 
 
 def _fit_wells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for wells in batches:
-        fits = [_fit(*(part.to_numpy() for part in days.values.flatten())) for days in wells["days"]]
-        yield wells.drop_columns("days").append_column("fit", pa.array(fits, pa.list_(pa.float64())))
+    for batch in batches:
+        for wells in (batch.slice(first, _WELLS_AT_ONCE) for first in range(0, len(batch), _WELLS_AT_ONCE)):
+            days, counts, means = (part.to_numpy() for part in wells["days"].flatten().flatten())
+            fits = _fit(wells["days"].value_lengths().to_numpy(), days, counts, means)
+            yield wells.drop_columns("days").append_column("fit", pa.array(fits.tolist(), pa.list_(pa.float64())))
 
 
-def _fit(days: np.ndarray, counts: np.ndarray, means: np.ndarray) -> list[float]:
-    """``[p0, decline_rate, squared error, squared error of a flat curve]`` of daily means.
+def _fit(lengths: np.ndarray, days: np.ndarray, counts: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Per well, ``[p0, decline_rate, squared error, squared error of a flat curve]`` of its daily means.
 
-    The best ``p0`` for a given rate has a closed form. That leaves a search in one dimension, done on
-    ever finer grids because spikes can give the error more than one dip.
+    The days of all wells lie end to end. The best ``p0`` for a given rate has a closed form. That leaves a search in
+    one dimension, done on ever finer grids because spikes can give the error more than one dip.
     """
-    elapsed, rates = days - days[0], _FIRST_GRID
+    wells, firsts = np.arange(len(lengths)), np.cumsum(lengths) - lengths
+
+    def per_well(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values * counts, firsts, axis=-1)
+
+    def per_day(values: np.ndarray) -> np.ndarray:
+        return np.repeat(values, lengths, axis=-1)
+
+    elapsed, rates = days - per_day(days[firsts]), np.tile(_FIRST_GRID[:, None], len(wells))
     for _ in range(_REFINEMENTS + 1):
-        decay = np.exp(-np.outer(rates, elapsed))
-        starts = (decay @ (counts * means)) / (decay**2 @ counts)
-        errors = (means - starts[:, None] * decay) ** 2 @ counts
-        best = errors.argmin()
-        fit = [starts[best], rates[best], errors[best]]
-        rates = np.linspace(rates[max(best - 1, 0)], rates[min(best + 1, len(rates) - 1)], 17)
-    return [*fit, (means - np.average(means, weights=counts)) ** 2 @ counts]
+        decay = np.exp(per_day(rates) * -elapsed)
+        starts = per_well(decay * means) / per_well(decay**2)
+        errors = per_well((means - per_day(starts) * decay) ** 2)
+        best = errors.argmin(axis=0)
+        fit = [figure[best, wells] for figure in (starts, rates, errors)]
+        neighbours = (rates[np.clip(best + step, 0, len(rates) - 1), wells] for step in (-1, 1))
+        rates = np.linspace(*neighbours, 17)
+    flat = per_well(means) / per_well(np.ones(len(means)))
+    return np.column_stack([*fit, per_well((means - per_day(flat)) ** 2)])

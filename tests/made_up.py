@@ -62,6 +62,18 @@ def write_rows(folder: Path, name: str, rows: Iterable[Mapping], part: int | Non
     return str(folder)
 
 
+def write_workbooks(folder: Path, workbooks: Iterable[list[Mapping]]) -> str:
+    """Write uploads, received in the given order. Each is a list of rows that map headers to values."""
+    files, rows = [], []
+    for upload, sheet in enumerate(workbooks):
+        received = START + timedelta(hours=upload)
+        files.append({"upload_id": upload, "file_name": "a.xlsx", "received_at": received, "header_cells": [*sheet[0]]})
+        cells = [["" if value is None else str(value) for value in row.values()] for row in sheet]
+        rows += [{"upload_id": upload, "row_no": row_no, "cells": own} for row_no, own in enumerate(cells, 1)]
+    write_rows(folder, "upload_files", files)
+    return write_rows(folder, "upload_rows", rows)
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     """The rows of all seven tables, the same in every run."""
     chance = random.Random(7)

@@ -22,6 +22,7 @@ from wellpanel.plans import (
     statistics,
     trees,
     units,
+    uploaded_panels,
     uploads,
 )
 from wellpanel.session import build_session
@@ -30,7 +31,7 @@ from wellpanel.streaming import forecasts as forecast_streams
 from wellpanel.streaming import landing, readings
 
 _BATCH_MODULES = (uploads, units, cleaning, features, statistics, correlation, production, decline, refresh)
-_MODEL_MODULES = (trees, sequences, forecasts)
+_MODEL_MODULES = (trees, sequences, uploaded_panels, forecasts)
 _STREAM_MODULES = (landing, readings, forecast_streams)
 _OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
 

@@ -41,4 +41,4 @@ def rate_column(alias: Column) -> Column:
 
 def name_at(names: Sequence[str], index: Column | str) -> Column:
     """The entry of a fixed list at a zero-based index."""
-    return F.get(F.lit(list(names)), index)
+    return F.get(F.lit(list(names)).cast("array<string>"), index)

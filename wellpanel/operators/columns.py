@@ -85,8 +85,8 @@ def stack_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     Columns go by their index, which is much cheaper to hash and shuffle than their name.
     """
     values = ", ".join(f"double({quoted(name)})" for name in columns)
-    stacked = frame.selectExpr(*map(quoted, keep), f"posexplode(array({values})) AS ({SLOT}, value)")
-    return stacked.where("value IS NOT NULL")
+    stacked = f"posexplode(CAST(array({values}) AS array<double>)) AS ({SLOT}, value)"
+    return frame.selectExpr(*map(quoted, keep), stacked).where("value IS NOT NULL")
 
 
 def name_slots(frame: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

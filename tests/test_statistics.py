@@ -4,14 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparison import read_readings
+from tests.comparison import read_readings, run_sql
 from wellpanel.operators.columns import without_non_finite
 from wellpanel.operators.correlation import correlation_matrix, rank_by_strength
 from wellpanel.operators.profiling import estimate_distinct_counts
 from wellpanel.operators.quantiles import exact_quantiles
 from wellpanel.operators.statistics import describe_roughly
-from wellpanel.plans import statistics
+from wellpanel.plans import statistics, uploaded_panels
 from wellpanel.schema import MEASURES
+from wellpanel.statements import over_cleaned_inputs
 
 PROBABILITIES = {"lowest": 0.0, "third": 1 / 3, "median": 0.5, "upper": 0.75, "highest": 1.0}
 REPORT_COLUMNS = ["n", "mean", "std", "min_value", "q25", "q50", "q75", "max_value"]
@@ -69,12 +70,52 @@ def test_overall_report_and_its_sheet(spark, awkward_dir, tmp_path):
     assert vibration.ci95_high - vibration.mean == pytest.approx(1.963926 * readings.vibration_mm_s.sem(), rel=1e-6)
 
 
-def test_metric_report(spark, sample_dir):
+def test_metric_report(spark, sample_dir, tmp_path):
     readings = read_readings(sample_dir)
-    report = {row.measure: row for row in statistics.statistics_report_si(spark, sample_dir).collect()}
+    report = {row.measure: row for row in statistics.statistics_report_si(spark, sample_dir, tmp_path).collect()}
     assert set(report) == set(MEASURES)
     for measure, factor in {"permeability_md": 9.86923e-16, "gas_rate_mscf_day": 28.3168, "vibration_mm_s": 1}.items():
         assert_describes(report[measure], readings[measure] * factor)
+    sheet = spark.read.parquet(f"{tmp_path}/metric_statistics/Overall").toPandas().set_index("statistic")
+    for percent in (90, 95, 99):
+        low, high = f"ci{percent}_low", f"ci{percent}_high"
+        texts = {measure: f"[{row[low]:.2f}, {row[high]:.2f}]" for measure, row in report.items()}
+        assert sheet.loc[f"{percent}% CI"].to_dict() == texts
+
+
+def test_reports_by_a_text_a_flag_and_a_number(spark, awkward_dir, tmp_path):
+    readings, columns = read_readings(awkward_dir), ["completion_type", "shutdown_flag", "oil_rate_bopd"]
+    report = statistics.statistics_by_chosen_column(spark, awkward_dir, tmp_path, ",".join(columns)).collect()
+    readings["shutdown_flag"] = readings.shutdown_flag.map({True: "true", False: "false"})
+    for column in columns:
+        groups, rows = readings.groupby(column), [row for row in report if row.group_column == column]
+        assert len(rows) == (groups[list(MEASURES)].count() > 0).to_numpy().sum()
+        for row in rows[::7]:
+            label, other = (row.group_number, row.group_label)[:: 1 if column in MEASURES else -1]
+            assert other is None
+            assert_describes(row, groups.get_group(label)[row.measure])
+        stored = spark.read.parquet(f"{tmp_path}/statistics_by/{column}").first()
+        assert stored.ci90_text == f"[{stored.ci90_low:.2f}, {stored.ci90_high:.2f}]"
+    with pytest.raises(ValueError, match="no_such_column"):
+        statistics.statistics_by_chosen_column(spark, awkward_dir, by="no_such_column")
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_the_report_on_the_uploaded_panel(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    numeric_columns = """
+        SELECT header_text, list(as_number) AS numbers, count(trimmed) - count(as_number) AS n_unreadable
+        FROM sheet_cells
+        WHERE upload_id = (SELECT max_by(upload_id, (received_at, upload_id)) FROM checked_files WHERE accepted)
+          AND NOT is_repeat AND header_text NOT IN ('well_id', 'timestamp', 'maintenance_event', 'shutdown_flag')
+        GROUP BY header_text HAVING 2 * count(as_number) > count(trimmed)"""
+    expected = run_sql(over_cleaned_inputs(numeric_columns), data_dir).to_pandas().set_index("header_text")
+    report = uploaded_panels.uploaded_panel_statistics(spark, data_dir, tmp_path).collect()
+    assert report and sorted(row.header_text for row in report) == sorted(expected.index)
+    for row in report:
+        assert row.n_unreadable == expected.n_unreadable[row.header_text]
+        assert_describes(row, pd.Series(expected.numbers[row.header_text]))
+    assert spark.read.parquet(f"{tmp_path}/panel_statistics/Overall").toPandas().shape == (10, 1 + len(report))
 
 
 def test_report_by_well(spark, awkward_dir, as_if_large, tmp_path):

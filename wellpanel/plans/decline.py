@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wellpanel.operators import decline, production
 from wellpanel.operators.decline import CURVE_COLUMNS, PLAN_PARAMETERS, PLAN_START
 from wellpanel.operators.decline_fit import fit_decline
-from wellpanel.schema import KEYS, PRESSURE
+from wellpanel.schema import CHOKE, KEYS, PRESSURE
 from wellpanel.sources.tables import read_columns, read_table, write_table
 from wellpanel.sources.workspace import output_folder
 
@@ -22,11 +22,28 @@ def backdate_panel(
     """
     readings = read_table(spark, data_dir, "well_readings", required=[*KEYS, *CURVE_COLUMNS])
     merged = decline.backdate(readings, _read_plans(spark, data_dir), start)
-    ordered = merged.orderBy(*map(F.asc_nulls_last, ["well_id", "ts", "row_id"]))
-    stored = write_table(ordered, f"{output_folder(spark, output_dir)}/backdated_panel")
+    stored = write_table(_by_well_and_time(merged), f"{output_folder(spark, output_dir)}/backdated_panel")
     return stored.select(*KEYS, "backfilled", *CURVE_COLUMNS)
 
 
+def backdated_production_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = PLAN_START
+) -> DataFrame:
+    """Backdate the readings, and give the added rows their well's registered properties and derived metrics.
+
+    Real rows keep their own values and get no metrics. ``production_history`` has all columns, by well and time.
+    """
+    properties = [*production.REGISTER_LABELS, *production.REGISTER_DECIMALS, CHOKE]
+    readings = read_table(spark, data_dir, "well_readings", required=[*KEYS, *properties, *CURVE_COLUMNS])
+    merged = decline.backdate(readings, _read_plans(spark, data_dir), start)
+    register = read_table(spark, data_dir, "well_properties")
+    added = production.with_well_properties(merged.where("backfilled"), register, unrounded=["bubble_point_pressure"])
+    real = merged.where("NOT backfilled")
+    history = real.unionByName(production.with_production_metrics(added), allowMissingColumns=True)
+    stored = write_table(_by_well_and_time(history), f"{output_folder(spark, output_dir)}/production_history")
+    return stored.select(*KEYS, "backfilled", *properties, *CURVE_COLUMNS, *production.PRODUCTION_METRICS)
+
+
 def monthly_decline_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = PLAN_START
 ) -> DataFrame:
@@ -69,5 +86,9 @@ def fit_pressure_decline(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(fit_decline(readings), f"{output_folder(spark, output_dir)}/fitted_decline")
 
 
+def _by_well_and_time(history: DataFrame) -> DataFrame:
+    return history.orderBy(*map(F.asc_nulls_last, ["well_id", "ts", "row_id"]))
+
+
 def _read_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_columns(spark, data_dir, "decline_params", ["well_id", *PLAN_PARAMETERS])

@@ -7,6 +7,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,10 +38,15 @@ _OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions of the job modules that start with ``(spark, data_dir)``."""
+    """All jobs on wells and their uploads, by name."""
+    return jobs_of(*_BATCH_MODULES, *_MODEL_MODULES, *_STREAM_MODULES)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of these modules that start with ``(spark, data_dir)``, by name."""
     return {
         name: job
-        for module in (*_BATCH_MODULES, *_MODEL_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__

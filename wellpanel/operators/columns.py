@@ -34,6 +34,14 @@ def existing_columns(frame: DataFrame, wanted: Sequence[str]) -> list[str]:
     return [name for name in wanted if name in present]
 
 
+def unused_name(frame: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {name.lower() for name in frame.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def derive(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: replace columns where they stand, and append new ones."""
     columns = {name: quoted(name) for name in frame.columns} | dict(expressions)

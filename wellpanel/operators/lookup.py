@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellpanel.operators.columns import unused_name
 from wellpanel.operators.partitioning import sample_for_planning
 from wellpanel.sources.workspace import materialize
 
@@ -46,20 +47,20 @@ def join_lookup(
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Deal the facts of each hot key to several tasks, and give each task a copy of its lookup rows."""
     key_hash = F.xxhash64(*keys)
+    hashed, share, salt = (unused_name(facts, stem) for stem in ("_key", "_pieces", "_salt"))
     sample, per_piece = sample_for_planning(facts.select(*keys))
     # At most one row per piece of the facts. It is stored so that both sides see the same sample.
     hot_keys = materialize(
-        sample.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / per_piece).cast("int").alias("_pieces"))
-        .where("_pieces > 1")
+        sample.groupBy(key_hash.alias(hashed))
+        .agg(F.ceil(F.count("*") / per_piece).cast("int").alias(share))
+        .where(F.col(share) > 1)
     )
-    pieces = F.coalesce("_pieces", F.lit(1))
+    pieces = F.coalesce(share, F.lit(1))
 
     def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left").drop("_key")
+        return side.withColumn(hashed, key_hash).join(F.broadcast(hot_keys), hashed, "left").drop(hashed)
 
     # Salting by input partition also spreads identical rows, and a retried task repeats its choice.
-    dealt = with_pieces(facts).withColumn("_salt", F.spark_partition_id() % pieces)
-    copied = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    joined = dealt.drop("_pieces").join(copied.drop("_pieces").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    dealt = with_pieces(facts).withColumn(salt, F.spark_partition_id() % pieces)
+    copied = with_pieces(lookup).withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.drop(share).join(copied.drop(share).hint("merge"), [*keys, salt], how).drop(salt)

@@ -33,6 +33,8 @@ TASK_ROWS = 250_000
 
 # The replicas are the square root of the rows over this, so their number and the steps of each grow alike.
 _ROWS_PER_SQUARED_REPLICA = 800
+# Short blocks give the replicas even shares, and mix more wells into each batch.
+_BLOCK_ROWS = 128
 # Every replica holds the whole network with its optimizer state, which takes 6 KB per label.
 _LARGEST_STATE_BYTES = 256 * 2**20
 _EPOCH_SCHEMA = "state binary, train_errors array<double>, validation_errors array<double>"
@@ -44,7 +46,7 @@ def epochs(prepared: DataFrame, inputs: WindowInputs, rows: int) -> Iterator[Epo
     if Adam.state_bytes(lstm.weight_count(len(NUMERIC_INPUTS), inputs.indicators)) > _LARGEST_STATE_BYTES:
         raise ValueError(f"A network for {inputs.indicators} labels is too large to share; use the pooled learner")
     replicas = math.isqrt(rows // _ROWS_PER_SQUARED_REPLICA) + 1
-    blocks = materialize(inputs.training_blocks(prepared))
+    blocks = materialize(inputs.training_blocks(prepared, _BLOCK_ROWS))
     turn = F.pmod(F.xxhash64("block", "well_id"), ROUNDS_PER_EPOCH)
     # Unlike a Parquet table, a checkpoint keeps the partitions and their order, which the windows rely on.
     rounds = [dealt_out(blocks.where(turn == index), replicas).checkpoint() for index in range(ROUNDS_PER_EPOCH)]

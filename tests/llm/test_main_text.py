@@ -21,6 +21,10 @@ LAYOUTS = [
     f"<form><div class='nav'>{MENU}</div><div class='post'>{STORY}</div><div class='footer'>{OTHER}</div></form>",
     f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>&copy; 2020 Nobody</div>",
     f"<div class='x1'><p>{OTHER}</p></div><article>{STORY}{MENU}</article><div class='x2'><p>{OTHER}</p></div>",
+    f"<div><p>{OTHER}</div><div>{STORY}</div><div>{f'<div><i>Reader</i><p>{OTHER} {OTHER} {OTHER}</div>' * 4}</div>",
+    f"<div id='topnav'>{OTHER}</div><div><h1>{TITLE}</h1><div><p>{FIRST}<p>{SHORT}</div><div><p>{LAST}</div></div>",
+    f"<article class='comments-open'>{STORY}</article><ol class='commentlist'>{f'<li>{OTHER}' * 5}</ol>",
+    f"<div id='content'><div>{MENU}</div><div>{STORY}</div><div><h4>{SHORT}!</h4><p>{OTHER}</p></div></div>",
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href='/'>Imprint</a></table>",
     f"<article>{STORY}<p hidden>{OTHER}</p><script>a='</p>'</script><form><label>{OTHER}</label></form></article>",
 ]
@@ -41,6 +45,11 @@ def test_the_article_is_found_in_unseen_layouts(spark, tree):
     assert extracted(spark, tree, LAYOUTS) == ["\n\n".join([TITLE, FIRST, SHORT, LAST])] * len(LAYOUTS)
 
 
+def test_held_out_labelled_pages_come_out_exactly(spark, tree):
+    held_out = labelled_pages(spark, seed=1).withColumnRenamed("text", "wanted")
+    assert extract_main_text(held_out, tree).where("text = wanted").count() >= 0.97 * held_out.count()
+
+
 def test_odd_pages(spark, tree):
     long_article = [prose(number, 40) for number in range(3_000)]
     expected = {

@@ -3,31 +3,31 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
-BLOCK_TYPE = (
-    "struct<text: string, words: int, link_density: double, heading_level: int, is_paragraph: boolean, "
-    "in_furniture: boolean, in_header: boolean, in_article: boolean, beside_article: boolean, in_cluster: boolean>"
-)
+BLOCK_TYPE = "struct<text: string, words: int, link_density: double, heading_level: int, zone: int>"
 
 # HTML elements, by how they affect the flow of text.
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
-_PARAGRAPHS = {"blockquote", "p", "pre"}
+_PARAGRAPHS = {"address", "blockquote", "p", "pre"}
 _ITEMS = {"dd", "dt", "li", "td", "th"}
 _FURNITURE = {"aside", "dialog", "footer", "menu", "nav"}
-_CONTAINERS = {"", "article", "body", "center", "div", "form", "header", "html", "main", "section", "td"}
-_OTHER_BLOCKS = set("address caption details dl fieldset figcaption figure hr ol summary table tr ul".split())
+_WHOLE_PAGE = {"", "body", "html"}
+_CONTAINERS = {*_WHOLE_PAGE, "article", "center", "div", "form", "header", "main", "section", "td"}
+_OTHER_BLOCKS = set("caption details dl fieldset figcaption figure hr ol summary table tr ul".split())
 _BLOCKS = {*_HEADINGS, *_PARAGRAPHS, *_ITEMS, *_FURNITURE, *_CONTAINERS, *_OTHER_BLOCKS}
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = set("audio button canvas iframe noscript script select style svg template textarea title video".split())
 
 # Words in a class, id or role that tell what an element is for.
-_FURNITURE_NAMES = set(
-    "ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply respond search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
+_FURNITURE_NAMES = (
+    "ad adsbygoogle advert advertisement advertising aside banner breadcrumb comment complementary consent contentinfo "
+    "cookie copyright dialog discussion disqus foot footer gdpr login masthead menu modal nav navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply respond search share sharing side signup "
+    "social sponsor sponsored subscribe toolbar topbar widget"
+).split()
+_FURNITURE_NAME = re.compile(f"(?:main|side|site|sub|top)?(?:{'|'.join(_FURNITURE_NAMES)})s?(?:bar|box|list|slot)?")
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 # Classes such as "has-sidebar" or "tag-social" describe an element's surroundings or topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|with)[_-]\S*")
@@ -36,6 +36,22 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# How clearly an element is called the content. A mere class name counts 1.
+_CLAIMS = {"main": 2, "article": 3}
+# How much more text counts under the page's title, so that long comments do not outweigh a short article.
+_TITLE_BONUS = 10
+
+
+class Zone(IntEnum):
+    """Where on its page a block stands, from the least to the most promising place."""
+
+    FURNITURE = 0
+    BESIDE_CONTENT = 1
+    BESIDE_CLUSTER = 2
+    UNSTRUCTURED = 3
+    CLUSTER = 4
+    ARTICLE = 5
+
 
 @dataclass(slots=True)
 class _Element:
@@ -46,9 +62,9 @@ class _Element:
     linked: bool = False
     furniture: bool = False
     header: bool = False
-    # How clearly the markup calls this the content: 3 for an article, 2 for the main part, 1 for a mere name.
     claim: int = 0
     holds_title: bool = False
+    all_blocks: int = 0
     all_chars: int = 0
     own_chars: int = 0
     in_cluster: bool = False
@@ -60,44 +76,62 @@ def page_blocks(html: str) -> list[tuple]:
     # The space ends a last character reference. Closing the parser instead would turn a cut-off tag into text.
     parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html) + " ")
     parser.end_block()
-    _settle_regions(parser.elements, parser.blocks)
+    _mark_furniture(parser.elements)
+    has_cluster = _mark_cluster(parser.elements, parser.blocks)
     claims = [home.claim for _, link_density, home in parser.blocks if link_density < 1 and not home.furniture]
     best_claim = max(claims, default=0)
+
+    def zone(home: _Element) -> Zone:
+        if home.furniture or (home.header and not (home.tag in _HEADINGS and (home.claim or home.in_cluster))):
+            return Zone.FURNITURE
+        if home.claim < best_claim:
+            return Zone.BESIDE_CONTENT
+        if home.claim == _CLAIMS["article"]:
+            return Zone.ARTICLE
+        if not has_cluster:
+            return Zone.UNSTRUCTURED
+        return Zone.CLUSTER if home.in_cluster else Zone.BESIDE_CLUSTER
+
     return [
-        (
-            text,
-            text.count(" ") + 1,
-            link_density,
-            _HEADINGS.get(home.tag, 0),
-            home.tag in _PARAGRAPHS,
-            home.furniture,
-            home.header,
-            home.claim >= best_claim > 0,
-            home.claim < best_claim,
-            home.in_cluster,
-        )
+        (text, text.count(" ") + 1, link_density, _HEADINGS.get(home.tag, 0), zone(home))
         for text, link_density, home in parser.blocks
     ]
 
 
-def _settle_regions(elements: list[_Element], blocks: list[tuple[str, float, _Element]]) -> None:
-    """Pass ``furniture`` down the page, and mark the cluster: the container with the most unlinked text of its own."""
+def _mark_furniture(elements: list[_Element]) -> None:
+    """Pass ``furniture`` down the page. A form or a "sidebar-layout" around the title and the article is none."""
     for element in reversed(elements[1:]):
+        element.parent.all_blocks += element.all_blocks
         element.parent.all_chars += element.all_chars
         element.parent.holds_title |= element.holds_title
     for element in elements[1:]:
-        # A form or a "sidebar-layout" around the title and most of the text is only a wrapper.
-        wraps = element.holds_title and 2 * element.all_chars > elements[0].all_chars and element.tag not in _FURNITURE
-        element.furniture = element.parent.furniture or (element.furniture and not wraps)
+        holds_article = element.tag in _CLAIMS or 2 * element.all_chars > elements[0].all_chars
+        only_wraps = element.holds_title and holds_article and element.tag not in _FURNITURE
+        element.furniture = element.parent.furniture or (element.furniture and not only_wraps)
+
+
+def _mark_cluster(elements: list[_Element], blocks: list[tuple[str, float, _Element]]) -> bool:
+    """Mark the container with the most unlinked text of its own, and say whether it is a distinct part of the page.
+
+    The container is widened to a close one around it that holds the title or is called the content.
+    """
     for text, link_density, home in blocks:
         if not home.furniture:
             home.own_chars += round(len(text) * (1 - link_density))
     for element in reversed(elements[1:]):
-        if element.tag not in _CONTAINERS:
+        if element.tag not in _CONTAINERS or (element.all_blocks == 1 and element.parent.tag not in _WHOLE_PAGE):
             element.parent.own_chars += element.own_chars
-    max(elements, key=lambda element: element.own_chars).in_cluster = True
+    core = max(elements, key=lambda element: element.own_chars * (_TITLE_BONUS if _is_titled(element) else 1))
+    around = filter(None, (core, core.parent, core.parent and core.parent.parent))
+    cluster = next((one for one in around if _is_titled(one) or (one.parent and one.claim > one.parent.claim)), core)
+    cluster.in_cluster = True
     for element in elements[1:]:
         element.in_cluster |= element.parent.in_cluster
+    return cluster.all_blocks < len(blocks) or cluster.claim > 0
+
+
+def _is_titled(element: _Element) -> bool:
+    return element.holds_title and element.all_blocks > 1 and not element.header and element.tag not in _WHOLE_PAGE
 
 
 class _BlockParser(HTMLParser):
@@ -157,6 +191,7 @@ class _BlockParser(HTMLParser):
             words = "".join(self._pieces).split()
             text, home = " ".join(words), self._open_blocks[-1]
             self.blocks.append((text, self._linked_chars / (len(text) - len(words) + 1), home))
+            home.all_blocks += 1
             home.all_chars += len(text)
             self._pieces, self._linked_chars = [], 0
 
@@ -167,12 +202,12 @@ class _BlockParser(HTMLParser):
         parent, names, hidden = self._open[-1], set(), tag in _INVISIBLE
         if attributes:
             # A heading's id usually repeats its words, and highlighted code has classes such as "comment".
-            if tag not in _HEADINGS and tag not in ("html", "body") and not self._open_tags["pre"]:
+            if tag not in _HEADINGS and tag not in _WHOLE_PAGE and not self._open_tags["pre"]:
                 naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
                 names = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", naming))))
             hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        furniture = tag in _FURNITURE or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
-        claim = {"article": 3, "main": 2}.get(tag, int(not names.isdisjoint(_CONTENT_NAMES)))
+        furniture = tag in _FURNITURE or tag == "form" or any(map(_FURNITURE_NAME.fullmatch, names))
+        claim = _CLAIMS.get(tag, int(not names.isdisjoint(_CONTENT_NAMES)))
         return _Element(
             tag,
             parent,

@@ -1,7 +1,7 @@
 """A small labelled table for the block classifier: common page layouts, filled with made-up words.
 
 In a layout, ``{+3-9}`` stands for 3 to 9 words of main text, and ``{3-9}`` for as many words of anything else.
-Words in square brackets are a link, a ``~`` makes the last words one, and ``(...)*`` occurs one to five times.
+Words in square brackets are a link, a ``~`` makes the last words one, and ``(a|b)*`` is one to five choices.
 """
 
 import random
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wellpanel.sources.tables import small_table
 
 _LINKS = "<ul>(<li>[{1-5}]</li>)*<li>[{1-3}]</li></ul>"
+_ANY_MAIN = "(<p>{+1-3}</p>|<p>{+4-40}</p>|<h2>{+1-8}</h2>|<li>{+1-12}</li>|LINKS)*"
+_ANY_OTHER = _ANY_MAIN.replace("+", "")
 _BODIES = (
     "(<p>{+1-6}</p>)*",
     "(<p>{+30-120}</p><p>{+1-25}</p>)*",
@@ -37,20 +39,35 @@ _LAYOUTS = (
     "<div><h3>{1-3}</h3>LINKS<p>{3-14}</p></div><div>{3-14}</div>",
     "<table><tr><td>([{1-2}] )*</td></tr><tr><td>LINKS</td><td><h2>{+2-9}</h2><p>{+40-90}</p>BODY</td></tr>"
     "<tr><td>{2-8} [{1-3}]</td></tr></table>",
-    "<div>([{1-2}] | )*</div><div><h1>{+2-10}</h1><div>{+25-90}</div>(<div>{+20-90}</div>)*</div>"
+    "<div>([{1-2}] / )*</div><div><h1>{+2-10}</h1><div>{+25-90}</div>(<div>{+20-90}</div>)*</div>"
     "LINKS<div>{2-12}</div>",
+    "<div><p>{15-50}</p></div><div>LINKS</div><div><div><h1>{+2-10}</h1><p>{+20-60}</p>BODY LINKS</div>"
+    "<div><h3>{1-3}</h3>(<div><b>{1-3}</b><p>{5-90}</p></div>)*</div></div><div><p>{10-40}</p></div>",
+    "<div>LINKS</div><div><h1>{+2-10}</h1><section>BODY</section>(<section><h2>{+1-6}</h2><p>{+20-90}</p></section>)*"
+    "</div><div>(<p>{5-30}</p>)*</div>",
+    "<main><div><h1>{+2-10}</h1><p>{+20-60}</p>BODY</div><div><h3>{1-3}</h3>(<div><p>{5-70}</p></div>)*</div></main>",
+    "<div>{1-5}</div><article><h2>{+1-9}</h2><div><div><div>BODY</div>(<div><h3>{+1-4}</h3><p>{+1-60}</p></div>)*</div>"
+    "</div><aside><h3>{1-6}</h3><p>{2-50}</p></aside></article><article><h2>{+1-9}</h2>BODY</article>",
+    "<div>{1-4}</div>LINKS<h1>{+2-10}</h1><p>{+20-60}</p>BODY<p>{+20-60}</p>LINKS<h3>{1-3}</h3>LINKS<p>{3-14}</p>",
+    "<p>{1-6}</p><p>([{1-2}] )*</p><p>{+20-60}</p>BODY<p>{+20-60}</p><p>([{1-2}] )*</p><div>{3-14}</div>",
+    f"<article>{_ANY_MAIN}</article>",
+    f"<nav>{_ANY_OTHER}</nav><article>{_ANY_MAIN * 2}</article><footer>{_ANY_OTHER}</footer>",
+    f"{_ANY_OTHER}<main>{_ANY_MAIN}<p>{{+1-9}}</p></main>{_ANY_OTHER}",
+    f"<div>{_ANY_OTHER}</div><div><h1>{{+1-9}}</h1><p>{{+30-60}}</p>{_ANY_MAIN}</div><div>{_ANY_OTHER}</div>",
     "<p>([{1-2}] )*</p><h1>{+1-10}</h1>BODY LINKS",
     "BODY",
     "<header>{1-6}<nav>LINKS</nav></header>LINKS<footer><p>{5-40}</p></footer>",
 )
-_SEED = 7
+_PAGES_PER_PATTERN = 3
+_GROUP = re.compile(r"\(([^()]*)\)\*")
 
 
-def labelled_pages(spark: SparkSession) -> DataFrame:
-    """Rows ``(html, text)``: each layout with each kind of article body, and the main text it should give."""
-    chance = random.Random(_SEED)
-    patterns = [layout.replace("BODY", body).replace("LINKS", _LINKS) for layout in _LAYOUTS for body in _BODIES]
-    return small_table(spark, [_filled(pattern, chance) for pattern in patterns], "html string, text string")
+def labelled_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
+    """Rows ``(html, text)``: pages of each layout and kind of article body, with the text they should give."""
+    chance = random.Random(seed)
+    patterns = [layout.replace("BODY", body) for layout in _LAYOUTS for body in _BODIES]
+    pages = [_filled(pattern, chance) for pattern in patterns * _PAGES_PER_PATTERN]
+    return small_table(spark, pages, "html string, text string")
 
 
 def _filled(pattern: str, chance: random.Random) -> tuple[str, str]:
@@ -66,6 +83,9 @@ def _filled(pattern: str, chance: random.Random) -> tuple[str, str]:
             words[start:] = [f"[{' '.join(words[start:])}]"]
         return " ".join(words)
 
-    repeated = re.sub(r"\(([^()]*)\)\*", lambda group: group[1] * chance.randint(1, 5), pattern)
+    def chosen(group: re.Match) -> str:
+        return "".join(chance.choices(group[1].split("|"), k=chance.randint(1, 5)))
+
+    repeated = _GROUP.sub(chosen, _GROUP.sub(chosen, pattern).replace("LINKS", _LINKS))
     html = re.sub(r"\{(\+?)(\d+)-(\d+)(~?)\}", words_for, repeated)
     return html.replace("[", "<a href='/'>").replace("]", "</a>"), "\n\n".join(main_blocks)

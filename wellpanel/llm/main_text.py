@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by classifying flat text blocks (after Kohlschütter et al., 2010).
 
-A decision tree judges each block by the word count and link density of the block and its two neighbours, and by a few
-facts about the markup around it. The tree is trained with MLlib on a small labelled table, and is then applied as a
-Spark expression. Python only flattens the markup, and no page is shuffled.
+A decision tree judges each block by the word count and link density of the block and its two neighbours, and by its
+heading level and zone on the page. The tree is trained with MLlib on a small labelled table, and is then applied as
+a Spark expression. Python only flattens the markup, and no page is shuffled.
 """
 
 from collections.abc import Mapping
@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from wellpanel.llm.expressions import unused_name
 from wellpanel.llm.html_blocks import BLOCK_TYPE, page_blocks
 from wellpanel.llm.kernels import text_function
 from wellpanel.llm.labelled_pages import labelled_pages
+from wellpanel.operators.columns import unused_name
 from wellpanel.sources.workspace import materialize
 
 BLOCK_SEPARATOR = "\n\n"
 
-_MARKUP_FACTS = "in_furniture in_header in_article beside_article in_cluster heading_level is_paragraph".split()
+_MARKUP_FACTS = ("zone", "heading_level")
 _NEIGHBOURS = {"own": 0, "previous": -1, "next": 1}
 
 
@@ -67,7 +67,7 @@ def train_block_tree(labelled: DataFrame, max_depth: int = 8) -> Split | bool:
     examples = materialize(flattened.select(F.inline(F.transform("blocks", example))))
     if examples.isEmpty():
         raise ValueError("The labelled pages hold no text to learn from")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, impurity="entropy", seed=0)
+    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=8, impurity="entropy", seed=0)
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
     return _plain_tree(model._java_obj.rootNode(), names)
 

@@ -25,6 +25,8 @@ LABELERS = ("valid_form", "placeholder", "fragment", "known_start", "known_end",
 
 _SHAPES = 4
 _CONTEXT_CHARS = 24
+# One character eight times, one word twice, or the digits in order.
+_PLACEHOLDER = r"(\w)(?:\W?\1){7}|^(\p{L}+) \2$|" + r"\W?".join("1234567890")
 # Labelers are not quite independent, so none is trusted enough to overrule several others.
 _RELIABILITY_BOUNDS = (0.7, 0.92)
 # How strongly the classifier is held to the labelers' verdicts, which is all it knows about kinds it never saw.
@@ -119,7 +121,7 @@ def _votes(kind: Kind, span: Column, before: Column, after: Column) -> dict[str,
     whole_word = r"(?iu)(?<!\p{L})WORD(?!\p{L})"
     by_regex = {
         "valid_form": vote(valid, ~valid),
-        "placeholder": vote(False, span.rlike(r"(\w)(?:\W?\1){7}|1\W?2\W?3\W?4\W?5\W?6\W?7\W?8\W?9\W?0")),
+        "placeholder": vote(False, span.rlike(_PLACEHOLDER)),
         "fragment": vote(False, before.rlike(r"[\p{L}\p{N}]\z") | after.rlike(r"[\p{L}\p{N}]")),
     }
     by_gazetteer = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wellpanel.sources.tables import small_table
 
 # Names that the operators use for working columns.
-CLASHING = ("blocks", "count", "Document", "found", "keep_bitmap", "key", "node", "round_trip", "stays", "verdict")
+CLASHING = "_key _salt a.b blocks count Document found keep_bitmap key node round_trip stays verdict".split()
 
 ODD_TEXTS = [
     None,

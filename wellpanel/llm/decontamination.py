@@ -18,9 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.llm.expressions import document_key, unused_name
+from wellpanel.llm.expressions import document_key
 from wellpanel.llm.kernels import lists_by_row, text_function
 from wellpanel.llm.shingles import BARE_WORDS, Hashes, check_similarity_options, shingles
+from wellpanel.operators.columns import unused_name
 from wellpanel.operators.lookup import join_lookup
 from wellpanel.sources.workspace import materialize
 

@@ -9,7 +9,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellpanel.llm.expressions import WHITE_SPACE, bind, document_key, or_empty, unused_name
+from wellpanel.llm.expressions import WHITE_SPACE, bind, document_key, or_empty
+from wellpanel.operators.columns import unused_name
 from wellpanel.operators.lookup import join_lookup
 from wellpanel.sources.workspace import materialize
 

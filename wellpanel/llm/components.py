@@ -21,7 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    """Grouping by a struct gives a join with this table a shuffle of its own, in which Spark can split a hub."""
+    lowest = edges.groupBy(F.struct("node").alias("key")).agg(F.min("root").alias("lowest"))
+    return lowest.select("key.node", "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The recurrent sequence learner, trained across the cluster by model averaging.
 
-An epoch has several rounds. In each, every replica starts from the same weights and optimizer state and runs Adam
+An epoch has several phases. In each, every replica starts from the same weights and optimizer state and runs Adam
 over its own blocks in batches of 64. The results are averaged, weighted by their examples (McDonald, Hall and Mann,
 2010). The number of replicas follows from the rows alone, so every cluster learns the same model. Tasks share
-nothing within a round, so a lost one is simply run again, and each epoch is stored, so a stopped job goes on.
+nothing within a phase, so a lost one is simply run again, and each epoch is stored, so a stopped job goes on.
 """
 
 import math
@@ -28,7 +28,7 @@ from wellpanel.sources.workspace import materialize
 DROPOUT = 0.2
 BATCH_SIZE = 64
 SEED = 42
-ROUNDS_PER_EPOCH = 3
+PHASES_PER_EPOCH = 3
 TASK_ROWS = 250_000
 
 # The replicas are the square root of the rows over this, so their number and the steps of each grow alike.
@@ -40,26 +40,32 @@ _LARGEST_STATE_BYTES = 256 * 2**20
 _EPOCH_SCHEMA = "state binary, train_errors array<double>, validation_errors array<double>"
 
 
-def epochs(prepared: DataFrame, inputs: WindowInputs, rows: int) -> Iterator[Epoch]:
-    """Endless epochs over a prepared panel of ``rows`` rows. Those already stored beside the inputs are read back."""
+def epochs(prepared: DataFrame, inputs: WindowInputs) -> Iterator[Epoch]:
+    """Endless epochs over a prepared panel, each stored beside the inputs.
+
+    Epochs that an unfinished version of the model has stored for the same rows and shape are read back instead.
+    """
     spark = prepared.sparkSession
     if Adam.state_bytes(lstm.weight_count(len(NUMERIC_INPUTS), inputs.indicators)) > _LARGEST_STATE_BYTES:
         raise ValueError(f"A network for {inputs.indicators} labels is too large to share; use the pooled learner")
+    rows, content = prepared.selectExpr("count(*)", "hex(coalesce(bit_xor(xxhash64(*)), 0))").first()
+    progress = f"epochs-{inputs.shape.lookback}-{inputs.shape.horizon}-{content}"
+    stopped = folders.unfinished_versions(spark, inputs.folder.rsplit("/", 1)[0])
     replicas = math.isqrt(rows // _ROWS_PER_SQUARED_REPLICA) + 1
     blocks = materialize(inputs.training_blocks(prepared, _BLOCK_ROWS))
-    turn = F.pmod(F.xxhash64("block", "well_id"), ROUNDS_PER_EPOCH)
+    turn = F.pmod(F.xxhash64("block", "well_id"), PHASES_PER_EPOCH)
     # Unlike a Parquet table, a checkpoint keeps the partitions and their order, which the windows rely on.
-    rounds = [dealt_out(blocks.where(turn == index), replicas).checkpoint() for index in range(ROUNDS_PER_EPOCH)]
+    phases = [dealt_out(blocks.where(turn == index), replicas).checkpoint() for index in range(PHASES_PER_EPOCH)]
     everything = dealt_out(blocks, replicas).checkpoint()
 
     optimizer = Adam.starting_from(lstm.initial_weights(len(NUMERIC_INPUTS), inputs.indicators, SEED))
     for epoch in count():
-        folder = f"{inputs.folder}/epochs/{epoch + 1}"
-        if folders.is_complete(spark, folder):
-            state, *errors = spark.read.schema(_EPOCH_SCHEMA).parquet(folder).first()
+        folder, *earlier = (f"{version}/{progress}/{epoch + 1}" for version in (inputs.folder, *stopped))
+        if stored := next((one for one in earlier if folders.is_complete(spark, one)), None):
+            state, *errors = spark.read.schema(_EPOCH_SCHEMA).parquet(stored).first()
             optimizer = Adam(np.frombuffer(state, np.float32))
         else:
-            optimizer, train_errors = _train_epoch(rounds, inputs.shape, optimizer, epoch)
+            optimizer, train_errors = _train_epoch(phases, inputs.shape, optimizer, epoch)
             errors = train_errors, _validation_errors(everything, inputs.shape, optimizer.weights)
             write_table(small_table(spark, [(optimizer.state.tobytes(), *errors)], _EPOCH_SCHEMA), folder)
             folders.mark_complete(spark, folder)
@@ -75,12 +81,12 @@ def predict(weights: np.ndarray, windows: Windows) -> np.ndarray:
 
 
 def _train_epoch(
-    rounds: Sequence[DataFrame], shape: WindowShape, optimizer: Adam, epoch: int
+    phases: Sequence[DataFrame], shape: WindowShape, optimizer: Adam, epoch: int
 ) -> tuple[Adam, np.ndarray]:
-    """The optimizer after all rounds, and the mean squared errors met on the way."""
+    """The optimizer after all phases, and the mean squared errors met on the way."""
     examples, squared_errors = 0, np.zeros(len(RATES))
-    for index, blocks in enumerate(rounds):
-        totals = _train_round(blocks, shape, optimizer, seed=(SEED, epoch, index))
+    for index, blocks in enumerate(phases):
+        totals = _train_phase(blocks, shape, optimizer, seed=(SEED, epoch, index))
         (fitted,), errors, weighted = np.split(totals, [1, 1 + len(RATES)])
         examples, squared_errors = examples + fitted, squared_errors + errors
         if fitted:
@@ -88,7 +94,7 @@ def _train_epoch(
     return optimizer, mean_errors(squared_errors, examples)
 
 
-def _train_round(blocks: DataFrame, shape: WindowShape, start: Adam, seed: tuple[int, ...]) -> np.ndarray:
+def _train_phase(blocks: DataFrame, shape: WindowShape, start: Adam, seed: tuple[int, ...]) -> np.ndarray:
     """Summed over replicas: the examples fitted, their squared errors, and the final state times that count."""
     shared = blocks.sparkSession.sparkContext.broadcast(start.state)
 

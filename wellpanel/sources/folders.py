@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -75,6 +76,11 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return next((folder for folder in versions(spark, path) if is_complete(spark, folder)), None)
 
 
+def unfinished_versions(spark: SparkSession, path: str) -> list[str]:
+    """The version folders that were begun after the current one, newest first."""
+    return list(takewhile(lambda folder: not is_complete(spark, folder), versions(spark, path)))
+
+
 def next_version(spark: SparkSession, path: str) -> str:
     """A version folder after all present ones. Its random ending keeps simultaneous writers apart."""
     existing = versions(spark, path)
@@ -93,8 +99,8 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
 def unfinished_or_next_version(spark: SparkSession, path: str, source: str) -> str:
     """The unfinished version that was begun from the same ``source``, or else a new one that notes it."""
     tag = f"_source-{source}"
-    for newest in versions(spark, path)[:1]:
-        if not is_complete(spark, newest) and exists(spark, f"{newest}/{tag}"):
+    for newest in unfinished_versions(spark, path)[:1]:
+        if exists(spark, f"{newest}/{tag}"):
             return newest
     version = next_version(spark, path)
     touch(spark, f"{version}/{tag}")

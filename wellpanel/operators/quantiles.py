@@ -72,7 +72,7 @@ def _by_sorting(
     rows: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], by: Sequence[str]
 ) -> DataFrame:
     lists = ", ".join(f"sort_array(collect_list(double({quoted(name)})))" for name in columns)
-    gathered = aggregate(rows.repartition(*by), by, {"lists": f"array({lists})"})
+    gathered = aggregate(rows.repartition(*by), by, {"lists": f"CAST(array({lists}) AS array<array<double>>)"})
     stacked = gathered.selectExpr(*map(quoted, by), f"posexplode(lists) AS ({SLOT}, sorted)")
     counted = stacked.withColumn("n", F.size("sorted")).where("n > 0")
     ranks = {name: _rank(probability) for name, probability in probabilities.items()}

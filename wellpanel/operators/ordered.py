@@ -218,7 +218,8 @@ def _choose_cuts(rows: DataFrame, group_hash: str, key: str) -> list[Row]:
     """Evenly spaced keys from a distributed sort of the sample, for the groups that span a whole piece."""
     sample, per_piece = sample_for_planning(rows)
     keyed = sample.selectExpr(f"{group_hash} AS group_hash", f"left({key}, {_CUT_CHARS}) AS key")
-    # A sort reads its input twice. After this shuffle, that is the sample rather than the table.
+    # A sort reads its input twice. After this shuffle, that is the sample rather than the table. Sorting by the task
+    # as well keeps Spark from dropping the shuffle as redundant.
     in_order = keyed.repartition("key").withColumn("task", F.spark_partition_id()).orderBy("key", "task")
     spaced = in_order.where(F.monotonically_increasing_id() % per_piece == 0).collect()
     per_group = Counter(cut.group_hash for cut in spaced)

@@ -152,6 +152,8 @@ class _BlockParser(HTMLParser):
             if tag in _ITEMS and self._open_blocks[-1].tag in _ITEMS:
                 self.handle_endtag(self._open_blocks[-1].tag)
             self.end_block()
+        if tag == "a":
+            self.handle_endtag("a")
         if tag == "br":
             self.handle_data(" ")
         if tag not in _EMPTY:

@@ -19,7 +19,8 @@ from wellpanel.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from wellpanel.llm.vocabulary import read_vocabulary, vocabulary_path
 
 FRAGMENTS = [*"astdmlrve  '''\n\t\r01-=.é日😀▁\xa0\x1c\x85 ́\U00011db0", "<|endoftext|>", "<s>", " the", "ing"]
-HARD_TEXTS = [*ODD_TEXTS, "a" * 3001, " " * 700 + "x", "-" * 999, "<|endoftext|>", "it's  I'LL 're", prose(1, 50_000)]
+LONG_WORDS = ["a" * 3001, "x " + "a" * 200_001, " " * 700 + "x", "-" * 9999, prose(2, 1500, "acgt").replace(" ", "")]
+HARD_TEXTS = [*ODD_TEXTS, *LONG_WORDS, "<|endoftext|>", "it's  I'LL 're", prose(1, 50_000)]
 
 
 @pytest.fixture(scope="module")

@@ -8,6 +8,7 @@ the time is linear in its length. All words of a batch advance together, one byt
 """
 
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,8 @@ _NO_MERGE = 2**40
 # The symbol that stands before every word. No token contains it.
 _WORD_START = 256
 _REMEMBERED_PAIRS = 1_048_573
+# A word of more bytes would make the whole batch take that many steps, and goes faster alone.
+_LONG_WORD = 4096
 
 
 class _PairTable:
@@ -106,6 +109,10 @@ class PrefixEncoder:
     def _last_tokens(self, longest: np.ndarray, place: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The last token of every prefix of the words that run from after ``place`` to ``ends``."""
         last = np.full(len(longest), self._nothing)
+        is_long = ends - place > _LONG_WORD
+        for start, end in zip(place[is_long], ends[is_long]):
+            last[start : end + 1] = self._last_tokens_of_one(longest[start + 1 : end + 1])
+        place, ends = place[~is_long], ends[~is_long]
         while (unfinished := place < ends).any():
             place, ends = place[unfinished] + 1, ends[unfinished]
             match = longest[place]
@@ -114,6 +121,23 @@ class PrefixEncoder:
             last[place] = candidate[self._compatible(last[place[word] - self._length[candidate]], candidate)]
         return last
 
+    def _last_tokens_of_one(self, longest: np.ndarray) -> list[int]:
+        """The same recurrence for a single word, beginning with its empty prefix."""
+
+        @lru_cache(len(self._length))
+        def candidates(match: int) -> list[tuple[int, int]]:
+            tokens = self._endings[self._first_ending[match] :][: self._ending_count[match]]
+            return list(zip(tokens.tolist(), self._length[tokens].tolist()))
+
+        @lru_cache(len(self._length))
+        def compatible(left: int, right: int) -> bool:
+            return self._compatible(np.array([left]), np.array([right])).item()
+
+        last = [self._nothing]
+        for match in longest.tolist():
+            last.append(next(token for token, length in candidates(match) if compatible(last[-length], token)))
+        return last
+
     def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair encodes as itself. A table of fixed size holds recent pairs, each with its answer."""
         pair = left * len(self._length) + right

@@ -14,7 +14,8 @@ from wellpanel.llm.language import fit_profiles, keep_languages
 from wellpanel.llm.near_duplicates import drop_near_duplicates
 from wellpanel.llm.repeated_lines import drop_repeated_lines
 from wellpanel.llm.vocabulary import vocabulary_path
-from wellpanel.sources.workspace import materialize
+from wellpanel.sources.tables import write_table
+from wellpanel.sources.workspace import output_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +54,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is stored as Parquet in the shared folder and reread."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table.
+
+    Each result is stored as Parquet under its stage's name, in ``output_dir`` or the shared folder, and is reread by
+    the next stage. A stage's intermediate tables are removed once its result is stored.
+    """
+    docs, folder = read_corpus(spark, sf_dir), output_folder(spark, output_dir)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

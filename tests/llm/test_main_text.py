@@ -25,6 +25,9 @@ LAYOUTS = [
     f"<div id='topnav'>{OTHER}</div><div><h1>{TITLE}</h1><div><p>{FIRST}<p>{SHORT}</div><div><p>{LAST}</div></div>",
     f"<article class='comments-open'>{STORY}</article><ol class='commentlist'>{f'<li>{OTHER}' * 5}</ol>",
     f"<div id='content'><div>{MENU}</div><div>{STORY}</div><div><h4>{SHORT}!</h4><p>{OTHER}</p></div></div>",
+    f"<div><h1>Site</h1></div><div>{STORY}</div><div>{f'<article><h3>{SHORT}!</h3><p>{OTHER}</article>' * 3}</div>",
+    f"<article><div><h1>{TITLE}</h1><p>{FIRST}</div><div><p>{SHORT}<p>{LAST}</div></article><article>{OTHER}</article>",
+    f"<div><header><h1>Site</h1></header><div>{OTHER}</div><article>{STORY}</article><div>{OTHER}</div></div>{MENU}",
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href='/'>Imprint</a></table>",
     f"<article>{STORY}<p hidden>{OTHER}</p><script>a='</p>'</script><form><label>{OTHER}</label></form></article>",
 ]

@@ -78,12 +78,17 @@ def page_blocks(html: str) -> list[tuple]:
     parser.end_block()
     _mark_furniture(parser.elements)
     has_cluster = _mark_cluster(parser.elements, parser.blocks)
-    claims = [home.claim for _, link_density, home in parser.blocks if link_density < 1 and not home.furniture]
-    best_claim = max(claims, default=0)
+    content = [home for _, link_density, home in parser.blocks if link_density < 1 and not home.furniture]
+    clustered = [home for home in content if has_cluster and home.in_cluster]
+    titles = [home for home in clustered if home.tag == "h1" and (home.claim or not home.header)]
+    # Teasers and reader comments are often articles too, so a title in the cluster outweighs any claim elsewhere.
+    best_claim = max((home.claim for home in titles or content), default=0)
 
     def zone(home: _Element) -> Zone:
         if home.furniture or (home.header and not (home.tag in _HEADINGS and (home.claim or home.in_cluster))):
             return Zone.FURNITURE
+        if titles and not home.in_cluster:
+            return Zone.FURNITURE if home.tag == "h1" else Zone.BESIDE_CLUSTER
         if home.claim < best_claim:
             return Zone.BESIDE_CONTENT
         if home.claim == _CLAIMS["article"]:
@@ -113,10 +118,11 @@ def _mark_furniture(elements: list[_Element]) -> None:
 def _mark_cluster(elements: list[_Element], blocks: list[tuple[str, float, _Element]]) -> bool:
     """Mark the container with the most unlinked text of its own, and say whether it is a distinct part of the page.
 
-    The container is widened to a close one around it that holds the title or is called the content.
+    The container is widened to a close one around it that holds the title or is called the content, and to
+    the whole of any article that it lies in.
     """
     for text, link_density, home in blocks:
-        if not home.furniture:
+        if not (home.furniture or home.header):
             home.own_chars += round(len(text) * (1 - link_density))
     for element in reversed(elements[1:]):
         if element.tag not in _CONTAINERS or (element.all_blocks == 1 and element.parent.tag not in _WHOLE_PAGE):
@@ -124,6 +130,8 @@ def _mark_cluster(elements: list[_Element], blocks: list[tuple[str, float, _Elem
     core = max(elements, key=lambda element: element.own_chars * (_TITLE_BONUS if _is_titled(element) else 1))
     around = filter(None, (core, core.parent, core.parent and core.parent.parent))
     cluster = next((one for one in around if _is_titled(one) or (one.parent and one.claim > one.parent.claim)), core)
+    while cluster.parent and cluster.parent.claim == _CLAIMS["article"]:
+        cluster = cluster.parent
     cluster.in_cluster = True
     for element in elements[1:]:
         element.in_cluster |= element.parent.in_cluster

@@ -90,6 +90,20 @@ def test_groups_equal_brute_force_in_crowded_buckets(spark, as_if_large, monkeyp
     assert [row.is_duplicate for row in rows] == [group != doc_id for doc_id, group in enumerate(expected)]
 
 
+def test_copies_without_their_original_are_grouped_exactly_from_few_pairs(spark, monkeypatch):
+    texts = [edited(prose("lost original", 150), seed, 2 + (seed % 4 > 0)) for seed in range(250)]
+    compared, verify = [], near_duplicates._verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    groups = [row.group_id for row in in_id_order(near_duplicate_groups(numbered(spark, texts)))]
+    assert groups == brute_force(texts) and 1 < len(set(groups)) < len(texts)
+    assert compared[-1] < 0.05 * math.comb(len(texts), 2)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third, fourth = (prose(seed, 100) for seed in range(4))
     rows = [(None, first), (5, first), (5, first), (5, second), (9, edited(first, 0, 1)), (None, third), (None, third)]

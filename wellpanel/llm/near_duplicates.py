@@ -8,7 +8,7 @@ threshold, and a group is everything that links connect.
 2. Nodes whose signatures agree in a whole band share a bucket.
 3. Each member of a bucket is compared with the bucket's most central member only, so a bucket costs time in
    proportion to its size.
-4. Where that leaves a bucket undecided, an exact prefix filter finds the pairs that could still be linked.
+4. Where that leaves a bucket undecided, exact prefix and bitmap filters find the pairs that could still be linked.
 
 Every link is verified on the whole texts, and no bucket is capped.
 """
@@ -31,6 +31,7 @@ from wellpanel.sources.workspace import materialize
 
 _BAND_SIZE = 5
 _NODES_PER_BLOCK = 1_000
+_PARITY_WORDS = 16
 # Lets a pair exactly at the threshold pass, however its sums were rounded.
 _TOLERANCE = 1e-9
 
@@ -170,8 +171,10 @@ def _possible_pairs(nodes: DataFrame, threshold: float, width: int) -> DataFrame
 
     The first shingle that a linked pair shares lies in both prefixes, and neither text outweighs the other's
     ``heaviest_partner`` there. A shingle's largest family is never paired with itself, and is spread over blocks.
+    Copies that were edited in different places have similar prefixes, but are told apart by their ``_parities``.
     """
-    prefixes = materialize(_prefixes(nodes, threshold, width))
+    weighted, lenient = materialize(_shingle_rows(nodes, width)), threshold - 2 * _TOLERANCE
+    prefixes = materialize(_prefixes(weighted, lenient))
     by_family = prefixes.groupBy("shingle", "family").agg(F.count("*").alias("size"), F.min("total").alias("total"))
     contested = by_family.groupBy("shingle").agg(
         F.count("*").alias("families"),
@@ -180,6 +183,8 @@ def _possible_pairs(nodes: DataFrame, threshold: float, width: int) -> DataFrame
         F.ceil(F.sum("size") / _NODES_PER_BLOCK).alias("blocks"),
     )
     entries = _join_totals(prefixes, contested.where("families > 1"), "shingle").where("heaviest_partner >= lightest")
+    entries = materialize(entries.join(_parities(weighted), "node"))
+    differences = " + ".join(f"bit_count(a.parity_{word} ^ b.parity_{word})" for word in range(_PARITY_WORDS))
     outsiders = entries.where("family != largest").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     everyone = entries.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     return (
@@ -187,16 +192,14 @@ def _possible_pairs(nodes: DataFrame, threshold: float, width: int) -> DataFrame
         .join(everyone.alias("b"), ["shingle", "block"])
         .where("b.family = b.largest OR a.family < b.family")
         .where("a.total <= b.heaviest_partner AND b.total <= a.heaviest_partner")
+        .where(F.expr(differences) <= F.expr("a.total + b.total") * (1 - lenient) / (1 + lenient))
         .selectExpr("least(a.node, b.node) AS left", "greatest(a.node, b.node) AS right")
         .distinct()
     )
 
 
-def _prefixes(nodes: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Each node's rarest shared shingles, as long as they and the commoner ones weigh enough for a link.
-
-    Text of a node's own comes first and common passages last, so sharing a mere passage makes no candidates.
-    """
+def _shingle_rows(nodes: DataFrame, width: int) -> DataFrame:
+    """One row per node and distinct ``shingle``, with its ``weight`` and the node's ``total``."""
 
     def weighted(texts: pa.Array) -> pa.Array:
         elements, weights = _weighted_shingles(texts, width)
@@ -206,14 +209,30 @@ def _prefixes(nodes: DataFrame, threshold: float, width: int) -> DataFrame:
         return lists_by_row(entries, elements.rows, len(texts))
 
     shingled = text_function(weighted, "array<struct<shingle: long, weight: double, total: double>>")
-    entries = materialize(nodes.select("node", "family", F.inline(shingled("text"))))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    return nodes.select("node", "family", F.inline(shingled("text")))
+
+
+def _prefixes(weighted: DataFrame, threshold: float) -> DataFrame:
+    """Each node's rarest shared shingles, as long as they and the commoner ones weigh enough for a link.
+
+    Text of a node's own comes first and common passages last, so sharing a mere passage makes no candidates.
+    """
+    shared = weighted.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     rest = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    lenient = threshold - 2 * _TOLERANCE
     return (
-        _join_totals(entries, shared, "shingle")
-        .withColumn("heaviest_partner", rest * (1 + 1 / lenient) - F.col("total"))
-        .where(F.col("heaviest_partner") >= lenient * F.col("total"))
+        _join_totals(weighted, shared, "shingle")
+        .withColumn("heaviest_partner", rest * (1 + 1 / threshold) - F.col("total"))
+        .where(F.col("heaviest_partner") >= threshold * F.col("total"))
         .select("shingle", "node", "family", "total", "heaviest_partner")
     )
+
+
+def _parities(weighted: DataFrame) -> DataFrame:
+    """A bitmap per node, in which each of its shingles flips one bit (Sandes et al., 2020).
+
+    Every bit in which two bitmaps differ proves a shingle that only one text has, and a shingle weighs at least 1.
+    """
+    word, bit = F.pmod(F.shiftright("shingle", 6), _PARITY_WORDS), F.expr("shiftleft(1L, int(shingle & 63))")
+    flips = {f"parity_{index}": F.when(word == index, bit).otherwise(0) for index in range(_PARITY_WORDS)}
+    return weighted.groupBy("node").agg(*[F.bit_xor(flip).alias(name) for name, flip in flips.items()])

@@ -35,6 +35,8 @@ def text_function(
         for texts in batches:
             for rows in slices(texts, slice_bytes=slice_bytes):
                 yield kernel(texts[rows].fill_null(""))
+            # Workers outlive their tasks, and would otherwise hold on to their largest need.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, returns)
 

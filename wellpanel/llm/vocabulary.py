@@ -12,7 +12,7 @@ from wellpanel.llm.kernels import slices
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A pre-token is encoded once for each slice of this size, however often it occurs there.
-TOKENIZER_SLICE_BYTES = 4 * 2**20
+TOKENIZER_SLICE_BYTES = 2 * 2**20
 
 # Vocabularies are broadcast, so their size is bounded. Published ones take a few megabytes.
 _LARGEST_FILE = 64 * 2**20

@@ -17,6 +17,17 @@ T = TypeVar("T")
 _SLICE_BYTES = 2**17
 _ROW_BYTES = 512
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless it was set on purpose.
+
+    Long texts fill Spark's default of 64 MB, and each task holds several copies of its batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def slices(*columns: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of rows with a similar amount of text. No text is ever cut."""
@@ -29,7 +40,10 @@ def slices(*columns: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slic
 def text_function(
     kernel: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = _SLICE_BYTES
 ) -> Callable[..., Column]:
-    """A column function that gives ``kernel`` one slice of texts at a time, with null as the empty text."""
+    """A column function that gives ``kernel`` one slice of texts at a time, with null as the empty text.
+
+    It makes the active session ``use_small_batches``.
+    """
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -38,6 +52,7 @@ def text_function(
             # Workers outlive their tasks, and would otherwise hold on to their largest need.
             pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(over_slices, returns)
 
 
@@ -49,6 +64,7 @@ def text_pair_function(kernel: Callable[[pa.Array, pa.Array], pa.Array], returns
             for rows in slices(left, right):
                 yield kernel(left[rows].fill_null(""), right[rows].fill_null(""))
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(over_slices, returns)
 
 

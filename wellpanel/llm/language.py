@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellpanel.llm.kernels import per_worker, slices, text_function
+from wellpanel.llm.kernels import per_worker, slices, text_function, use_small_batches
 from wellpanel.llm.shingles import CharacterMap, code_points, is_mark, lower_case
 from wellpanel.operators.columns import unused_name
 
@@ -72,6 +72,7 @@ def fit_profiles(labelled: DataFrame, size: int = 1_000) -> LanguageProfiles:
     Rows with a null ``lang`` or ``text`` are ignored, and repeated rows count again. Equally frequent n-grams go by
     length and then by code point.
     """
+    use_small_batches(labelled.sparkSession)
     known = labelled.select(F.col("lang").cast("string"), "text").dropna()
     partial_counts = known.mapInArrow(_count_by_language, "lang string, gram long, count long")
     counts = partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wellpanel.llm.chat import format_conversations, masked_text, parse_turns
-from wellpanel.sources.workspace import materialize
 
 
 def format_and_audit(turns: DataFrame) -> DataFrame:
-    """Format conversations, store the result in the shared folder, and ``audit_conversations`` as stored."""
-    return audit_conversations(materialize(format_conversations(turns)))
+    """Format conversations, and ``audit_conversations`` from the formatted texts and masks alone."""
+    return audit_conversations(format_conversations(turns))
 
 
 def audit_conversations(segments: DataFrame) -> DataFrame:

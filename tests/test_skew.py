@@ -74,6 +74,23 @@ def test_a_carry_table_of_long_texts_is_broadcast_only_if_it_measures_small(skew
     assert filled.where("note = repeat(string(id - id % 1000), 5000)").count() == ROWS
 
 
+@pytest.mark.parametrize(("key_repeats", "join"), [(1, "BroadcastHash"), (2000, "SortMerge")])
+def test_a_carry_table_of_numbers_is_sized_by_its_keys_and_not_stored(
+    skewed, many_tasks, configure, monkeypatch, key_repeats, join
+):
+    configure(BROADCAST_BYTES_SETTING, 10**5)
+    monkeypatch.setattr(ordered, "materialize", lambda _: pytest.fail("a table was stored"))
+    placed = with_position(skewed.withColumn("key", F.repeat("key", key_repeats)), ["key"], ["id"])
+    assert join in physical_plan(placed) and physical_plan(placed).count("Join") == 1
+    assert placed.where("id % 3 = 0 AND position = id / 3 + 1").count() == ROWS / 3
+
+
+def test_a_large_sample_of_cuts_is_sorted_by_several_tasks(skewed, many_tasks, monkeypatch):
+    monkeypatch.setattr(ordered, "_SAMPLED_KEYS_PER_TASK", 100)
+    placed = with_position(skewed, [], ["id"])
+    assert placed.where("position = id + 1").count() == ROWS and largest_task(placed) < ROWS / 8
+
+
 def test_cuts_stay_short_when_the_order_is_by_long_text(skewed, many_tasks, monkeypatch):
     cuts, choose = [], ordered._choose_cuts
     monkeypatch.setattr(ordered, "_choose_cuts", lambda *given: cuts.extend(choose(*given)) or cuts)

@@ -48,7 +48,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """Deal the facts of each hot key to several tasks, and give each task a copy of its lookup rows."""
     key_hash = F.xxhash64(*keys)
     hashed, share, salt = (unused_name(facts, stem) for stem in ("_key", "_pieces", "_salt"))
-    sample, per_piece = sample_for_planning(facts.select(*keys))
+    sample, per_piece, _ = sample_for_planning(facts.select(*keys))
     # At most one row per piece of the facts. It is stored so that both sides see the same sample.
     hot_keys = materialize(
         sample.groupBy(key_hash.alias(hashed))

@@ -10,11 +10,13 @@ The working columns are ``_segment`` (a row's segment), ``_place`` (its place in
 (the rows of the group in earlier segments) and ``_carried`` (the segment's row of the carry table).
 """
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from wellpanel.functions.ordering import sort_key
 from wellpanel.functions.sqltext import listed, quoted
@@ -25,6 +27,9 @@ from wellpanel.sources.workspace import materialize
 
 # A cut is the start of a sort key, which bounds the size of all cuts. Rows that agree that far share a segment.
 _CUT_CHARS = 256
+_SAMPLED_KEYS_PER_TASK = 50_000
+# No number takes more room in a row.
+_NUMBER_BYTES = 24
 
 _ROWS_BEFORE = "coalesce(_carried._offset, 0L)"
 _PRECEDING_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -118,25 +123,32 @@ class OrderedGroups:
 
     def with_columns(self, expressions: Mapping[str, str]) -> DataFrame:
         """The table with these columns replaced or added."""
-        rows, any_cut = _with_segments(self._frame, self._by, self._order)
+        rows, cuts = _with_segments(self._frame, self._by, self._order)
         rows = rows.selectExpr("*", f"xxhash64({listed(self._keys)}) AS _piece")
         rows = rows.selectExpr("*", f"row_number() OVER ({self._rows}) AS _place")
         rows = derive(derive(rows, _by_name(self._markers)), _by_name(self._windows))
-        if not any_cut:
+        if not cuts:
             joined = rows.withColumn("_carried", F.lit(None).cast(self._carry_table(rows).schema["_carried"].dataType))
         elif self._markers:
             # These summaries need the order. The cut rows are stored, so that they are sorted only once.
-            joined = self._with_carry(materialize(rows.where("_is_cut")))
+            joined = self._with_carry(materialize(rows.where("_is_cut")), cuts)
             joined = joined.unionByName(rows.where("NOT _is_cut"), allowMissingColumns=True)
         else:
-            joined = self._with_carry(rows)
+            joined = self._with_carry(rows, cuts)
         columns = {name: quoted(name) for name in self._frame.columns} | dict(expressions)
         return joined.selectExpr(*[f"{text} AS {quoted(name)}" for name, text in columns.items()])
 
-    def _with_carry(self, rows: DataFrame) -> DataFrame:
-        """The carry table may hold long texts, so it is measured. A segment is small enough to need no salt."""
-        carry = materialize(self._carry_table(rows))
-        strategy = "broadcast" if fits_broadcast(carry.sparkSession, measured_bytes(carry)) else "merge"
+    def _with_carry(self, rows: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+        """The cuts bound the size of a carry table of numbers; any other is measured. Segments need no salt."""
+        carry = self._carry_table(rows)
+        values = carry.schema["_carried"].dataType.fields
+        if all(isinstance(value.dataType, NumericType) for value in values):
+            # A group has one segment more than cuts.
+            size = 2 * sum(cut.group_bytes + _NUMBER_BYTES * (len(values) + 1) for cut in cuts)
+        else:
+            carry = materialize(carry)
+            size = measured_bytes(carry)
+        strategy = "broadcast" if fits_broadcast(carry.sparkSession, size) else "merge"
         # As a struct, a key also equals itself when a part of it is null.
         return rows.join(carry.hint(strategy), F.expr(f"struct({listed(self._keys)}) = _carried_key"), "left")
 
@@ -184,25 +196,24 @@ def _by_name(named: Mapping[str, str]) -> dict[str, str]:
     return {name: text for text, name in named.items()}
 
 
-def _with_segments(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
+def _with_segments(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, list[Row]]:
     """Add ``_is_cut`` for rows of large groups, and a ``_segment`` number that never falls along their order.
 
-    Also says whether any group was cut. The cuts are fixed in the plan as constants, so every scan and every
-    retried task agrees on them.
+    Also returns the cuts. They are fixed in the plan as constants, so every scan and retried task agrees on them.
     """
     types = dict(frame.dtypes)
     group_hash = f"xxhash64({listed(by)})" if by else "0L"
     key = f"concat(hex({group_hash}), '!', {sort_key((name, types[name]) for name in order)})"
-    cuts = _choose_cuts(frame.select(*map(quoted, dict.fromkeys([*by, *order]))), group_hash, key)
+    cuts = _choose_cuts(frame.select(*map(quoted, dict.fromkeys([*by, *order]))), by, group_hash, key)
     if not cuts:
-        return frame.selectExpr("*", "false AS _is_cut", "0 AS _segment"), False
+        return frame.selectExpr("*", "false AS _is_cut", "0 AS _segment"), cuts
 
     large_groups = ", ".join(f"{value}L" for value in sorted({cut.group_hash for cut in cuts}))
     is_cut = f"{group_hash} IN ({large_groups})"
     keyed = frame.selectExpr("*", f"{is_cut} AS _is_cut", f"if({is_cut}, {key}, NULL) AS _key")
     cut_keys = F.split(F.lit(",".join(sorted(cut.key for cut in cuts))), ",")
     segment = F.when(F.isnull("_key"), 0).otherwise(_count_up_to(F.col("_key"), cut_keys, len(cuts)))
-    return keyed.withColumn("_segment", segment).drop("_key"), True
+    return keyed.withColumn("_segment", segment).drop("_key"), cuts
 
 
 def _count_up_to(key: Column, ascending: Column, length: int) -> Column:
@@ -214,13 +225,18 @@ def _count_up_to(key: Column, ascending: Column, length: int) -> Column:
     return F.aggregate(F.lit([2**power for power in reversed(range(length.bit_length()))]), F.lit(0), step)
 
 
-def _choose_cuts(rows: DataFrame, group_hash: str, key: str) -> list[Row]:
+def _choose_cuts(rows: DataFrame, by: Sequence[str], group_hash: str, key: str) -> list[Row]:
     """Evenly spaced keys from a distributed sort of the sample, for the groups that span a whole piece."""
-    sample, per_piece = sample_for_planning(rows)
-    keyed = sample.selectExpr(f"{group_hash} AS group_hash", f"left({key}, {_CUT_CHARS}) AS key")
-    # A sort reads its input twice. After this shuffle, that is the sample rather than the table. Sorting by the task
-    # as well keeps Spark from dropping the shuffle as redundant.
-    in_order = keyed.repartition("key").withColumn("task", F.spark_partition_id()).orderBy("key", "task")
-    spaced = in_order.where(F.monotonically_increasing_id() % per_piece == 0).collect()
+    sample = sample_for_planning(rows)
+    tasks = math.ceil(sample.size / _SAMPLED_KEYS_PER_TASK)
+    if not tasks:
+        return []
+    group_bytes = f"octet_length(to_json(struct({listed(by)})))" if by else "0"
+    keyed = sample.rows.selectExpr(
+        f"{group_hash} AS group_hash", f"{group_bytes} AS group_bytes", f"left({key}, {_CUT_CHARS}) AS key"
+    )
+    # A sort over several tasks reads its input twice, and that should be the sample rather than the table.
+    in_order = (materialize(keyed) if tasks > 1 else keyed).repartitionByRange(tasks, "key").sortWithinPartitions("key")
+    spaced = in_order.where(F.monotonically_increasing_id() % sample.per_piece == 0).collect()
     per_group = Counter(cut.group_hash for cut in spaced)
     return [cut for cut in spaced if per_group[cut.group_hash] > 1]

@@ -1,6 +1,7 @@
 """How much work one task gets."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,22 @@ def piece_rows(spark: SparkSession, total_rows: int) -> int:
     return max(min(fair_share, largest_piece(spark)), math.ceil(total_rows / MAX_PIECES))
 
 
-def sample_for_planning(frame: DataFrame) -> tuple[DataFrame, int]:
-    """A sample of bounded size, and how many of its rows stand for one piece of the table.
+class PlanningSample(NamedTuple):
+    """About ``size`` of a table's ``rows``, of which ``per_piece`` stand for one piece of the table."""
 
-    It only decides where work is split. Results are always computed from all rows.
-    """
+    rows: DataFrame
+    per_piece: int
+    size: int
+
+
+def sample_for_planning(frame: DataFrame) -> PlanningSample:
+    """A sample of bounded size. It only decides where work is split; results are always computed from all rows."""
     total_rows = frame.count()
     rows = piece_rows(frame.sparkSession, total_rows)
     per_piece = min(SAMPLES_PER_PIECE, rows)
-    return (frame.sample(per_piece / rows, seed=0) if total_rows > rows else frame.limit(0)), per_piece
+    if total_rows <= rows:
+        return PlanningSample(frame.limit(0), per_piece, 0)
+    return PlanningSample(frame.sample(per_piece / rows, seed=0), per_piece, total_rows * per_piece // rows)
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int = _DEFAULT_PIECE_ROWS) -> int:

@@ -56,15 +56,21 @@ def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and store its result at ``--result`` or show its first rows."""
-    jobs = available_jobs()
-    options = vars(_parser(jobs).parse_args(argv))
+    """The command line of the jobs on wells."""
+    run_command("wellpanel", "Oil-well production analytics on Spark.", available_jobs(), argv)
+
+
+def run_command(
+    program: str, purpose: str, jobs: dict[str, Callable[..., DataFrame]], argv: Sequence[str] | None
+) -> None:
+    """Run the job that the arguments name, and store its result at ``--result`` or show its first rows."""
+    options = vars(_parser(program, purpose, jobs).parse_args(argv))
     job = jobs[options["job"]]
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("wellpanel").setLevel(logging.INFO)
 
     arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
-    spark = build_session(f"wellpanel {options['job']}")
+    spark = build_session(f"{program} {options['job']}")
     with scratch_scope(spark):
         result = job(spark, **arguments)
         if options["result"]:
@@ -73,8 +79,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show()
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wellpanel", description="Oil-well production analytics on Spark.")
+def _parser(program: str, purpose: str, jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)

@@ -30,6 +30,7 @@ BATCH_SIZE = 64
 SEED = 42
 PHASES_PER_EPOCH = 3
 TASK_ROWS = 250_000
+NETWORK_BYTES_SETTING = "spark.wellpanel.networkBytes"
 
 # The replicas are the square root of the rows over this, so their number and the steps of each grow alike.
 _ROWS_PER_SQUARED_REPLICA = 800
@@ -46,8 +47,12 @@ def epochs(prepared: DataFrame, inputs: WindowInputs) -> Iterator[Epoch]:
     Epochs that an unfinished version of the model has stored for the same rows and shape are read back instead.
     """
     spark = prepared.sparkSession
-    if Adam.state_bytes(lstm.weight_count(len(NUMERIC_INPUTS), inputs.indicators)) > _LARGEST_STATE_BYTES:
-        raise ValueError(f"A network for {inputs.indicators} labels is too large to share; use the pooled learner")
+    state_bytes = Adam.state_bytes(lstm.weight_count(len(NUMERIC_INPUTS), inputs.indicators))
+    if state_bytes > int(spark.conf.get(NETWORK_BYTES_SETTING, str(_LARGEST_STATE_BYTES))):
+        raise ValueError(
+            f"A network for {inputs.indicators} labels takes {state_bytes} bytes in every task; "
+            f"raise {NETWORK_BYTES_SETTING} or use the pooled learner"
+        )
     rows, content = prepared.selectExpr("count(*)", "hex(coalesce(bit_xor(xxhash64(*)), 0))").first()
     progress = f"epochs-{inputs.shape.lookback}-{inputs.shape.horizon}-{content}"
     stopped = folders.unfinished_versions(spark, inputs.folder.rsplit("/", 1)[0])

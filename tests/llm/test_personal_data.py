@@ -8,9 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.texts import ODD_TEXTS, in_id_order, numbered, table
+from tests.llm.texts import ODD_TEXTS, extras_are_intact, in_id_order, numbered, table
 from wellpanel.llm import jobs
-from wellpanel.llm.personal_data import LABELERS, candidate_spans, find_personal_data, fit_span_classifier, redact
+from wellpanel.llm.personal_data import (
+    LABELERS,
+    candidate_spans,
+    find_personal_data,
+    fit_span_classifier,
+    redact,
+    redact_personal_data,
+)
 from wellpanel.sources.workspace import materialize
 
 LEARNED = {
@@ -103,6 +110,16 @@ def test_redaction_covers_overlapping_spans_once(spark):
     assert [row.text for row in in_id_order(redacted)] == ["😀 [ip][name] z", "plain", None]
 
 
+def test_each_row_is_redacted_on_its_own_even_where_ids_are_reused(spark):
+    expected = {"😀 mail x@y.z or ping 10.0.0.1!": "😀 mail [email] or ping [ip]!", "x@y.z": "[email]"}
+    expected |= {text: text for text in ODD_TEXTS}
+    docs = table(spark, [(doc_id, text) for doc_id in (None, 1, 1) for text in expected])
+    rows = redact_personal_data(docs.withColumn("candidates", F.col("text"))).collect()
+    assert len(rows) == 3 * len(expected) and extras_are_intact(rows)
+    assert {(row.candidates, row.text) for row in rows} == set(expected.items())
+    assert redact_personal_data(numbered(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "x@y.z"), (1, "x@y.z"), (1, "x@y.z")]])
 def test_empty_tables_null_ids_and_repeated_rows(spark, rows):
     found = find_personal_data(table(spark, rows)).collect()

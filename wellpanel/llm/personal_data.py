@@ -48,6 +48,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return proposed.select("doc_id", fit_span_classifier(proposed).spans(F.col("candidates")).alias("spans"))
 
 
+def redact_personal_data(docs: DataFrame, classifier: "SpanClassifier | None" = None) -> DataFrame:
+    """Every row of ``docs``, with each span of ``find_personal_data`` in ``text`` replaced by its kind in brackets.
+
+    By default the classifier is fitted on these documents. A text is redacted within its own row, so no text is
+    shuffled and ids may be null or reused. A null text stays null, and all other columns pass through.
+    """
+    candidates = candidate_spans(F.col("text"))
+    if classifier is None:
+        classifier = fit_span_classifier(materialize(docs.select(candidates.alias("candidates"))))
+    return docs.withColumn("text", redact(F.col("text"), classifier.spans(candidates)))
+
+
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets. Overlapping spans leave one placeholder."""
 

@@ -6,10 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.texts import ODD_TEXTS, in_id_order, numbered, prose, table
+from tests.llm.texts import ODD_TEXTS, extras_are_intact, in_id_order, numbered, prose, table
 from wellpanel.llm import jobs
 from wellpanel.llm.label_model import fit_by_class, fit_symmetric
-from wellpanel.llm.quality import score_quality
+from wellpanel.llm.quality import keep_good_documents, score_quality
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -62,6 +62,18 @@ def test_one_dissenting_rule_is_outvoted_and_junk_goes(spark):
     assert [row.kept for row in rows] == [True] * 70 + [False] * 18
 
 
+def test_the_filter_returns_the_good_rows_unchanged_even_where_ids_are_reused(spark):
+    good = [prose(seed, 40) for seed in range(30)]
+    bad = [None, "", "too short", *(text.upper().replace(" ", "!! ") for text in good[:4])]
+    docs = table(spark, [(doc_id, text) for doc_id in (None, 1, 1) for text in good + bad])
+    docs = docs.selectExpr("*", "0 AS row", "0 AS figures", "0 AS kept", "0 AS n_words")
+    result = keep_good_documents(docs)
+    rows = result.collect()
+    assert Counter(row.text for row in rows) == dict.fromkeys(good, 3)
+    assert result.dtypes == docs.dtypes and extras_are_intact(rows)
+    assert keep_good_documents(numbered(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("ids", [[], [None, 1, 1]])
 def test_empty_tables_null_ids_and_repeated_rows(spark, ids):
     docs = table(spark, [(doc_id, prose(0, 40)) for doc_id in ids])

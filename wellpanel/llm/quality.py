@@ -39,10 +39,26 @@ def score_quality(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
     ``doc_id`` and ``text`` are not read.
     """
     figures = materialize(text_figures(docs))
+    return _with_verdicts(figures, fit_rules(figures), min_probability)
+
+
+def keep_good_documents(docs: DataFrame, rules: LabelModel | None = None, min_probability: float = 0.5) -> DataFrame:
+    """The rows that ``score_quality`` keeps, unchanged and with all their columns.
+
+    By default the ``rules`` are fitted on these documents. A text is judged within its own row, so no text is
+    shuffled and ids may be null or reused. Null and empty texts go.
+    """
+    if rules is None:
+        rules = fit_rules(text_figures(docs))
+    measured = docs.select(F.struct("*").alias("row"), _figures()).select("row", "figures.*")
+    return _with_verdicts(measured, rules, min_probability).where("kept").select("row.*")
+
+
+def _with_verdicts(figures: DataFrame, rules: LabelModel, min_probability: float) -> DataFrame:
     votes = list(rule_votes().values())
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
-    judged = figures.withColumns({"quality": fit_rules(figures).posterior_column(votes), "base_failed": base_failed})
+    judged = figures.withColumns({"quality": rules.posterior_column(votes), "base_failed": base_failed})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability))
 
 
@@ -86,8 +102,11 @@ def text_figures(docs: DataFrame) -> DataFrame:
     ``word_chars`` counts code points in words, ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the lines
     with a word that equal an earlier line, and ``n_repeat_words`` the words in five-word windows that occur twice.
     """
-    measured = text_function(_measure, ", ".join(f"{name} long" for name in _FIGURES))
-    return docs.select("doc_id", measured("text").alias("figures")).select("doc_id", "figures.*")
+    return docs.select("doc_id", _figures()).select("doc_id", "figures.*")
+
+
+def _figures() -> Column:
+    return text_function(_measure, ", ".join(f"{name} long" for name in _FIGURES))("text").alias("figures")
 
 
 def _character_class(character: str) -> int:

@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.texts import ODD_TEXTS, extras_are_intact, in_id_order, numbered, prose, table
 from wellpanel.llm import jobs
-from wellpanel.llm.language import fit_profiles, identify_languages, keep_languages
+from wellpanel.llm.language import count_grams, fit_profiles, identify_languages, keep_languages
 
 # Made-up languages with overlapping alphabets.
 ALPHABETS = {"north": "aabcdeefg", "south": "defghiiéö", "east": "αβγδεa"}
@@ -43,6 +43,14 @@ def test_verdicts_equal_the_plain_out_of_place_distance(spark, profiles):
     assert extras_are_intact(rows)
 
 
+@pytest.mark.parametrize("stretch_chars", [1, 2, 7])
+def test_counting_in_stretches_loses_no_gram_at_their_borders(monkeypatch, stretch_chars):
+    texts = [*ODD_TEXTS[1:], prose(0, 40), "unbroken" * 9]
+    whole = [dict(zip(*count_grams(text))) for text in texts]
+    monkeypatch.setattr("wellpanel.llm.language._STRETCH_CHARS", stretch_chars)
+    assert [dict(zip(*count_grams(text))) for text in texts] == whole
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, profiles):
     rows = in_id_order(identify_languages(numbered(spark, ODD_TEXTS), profiles))
     assert [row.lang_pred != "und" for row in rows] == [any(map(str.isalpha, text or "")) for text in ODD_TEXTS]

@@ -7,6 +7,7 @@ runs of letters with a boundary mark at either end.
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ UNDETERMINED = "und"
 _MOST_LANGUAGES = 2_000
 # Three code points of 21 bits fit one 64-bit number, so n-grams are counted exactly.
 _BITS = 21
+# Counting takes about 100 bytes per character, so a long text is counted in stretches.
+_STRETCH_CHARS = 2**18
 _BOUNDARY = ord(" ")
 _LETTERS = CharacterMap(lambda c: lower_case(c) if c.isalpha() or is_mark(c) else _BOUNDARY)
 
@@ -56,16 +59,29 @@ class LanguageProfiles:
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a whole text as ascending numbers, and how often each occurs."""
-    codes = _LETTERS(code_points(f" {text} ")).astype(np.int64)
+    padded, starts = f" {text}  ", range(0, len(text) + 1, _STRETCH_CHARS)
+    return reduce(_added, (_count_stretch(padded[start : start + _STRETCH_CHARS + 2]) for start in starts))
+
+
+def _count_stretch(stretch: str) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that begin before the last two characters, which the next stretch repeats."""
+    codes = _LETTERS(code_points(stretch)).astype(np.int64)
     is_letter = codes != _BOUNDARY
     pairs = (codes[:-1] << _BITS) | codes[1:]
     triples = (pairs[:-1] << _BITS) | codes[2:]
     # N-grams that lie between words or span two become 0, which sorts first and is cut off.
-    grams = [codes * is_letter, pairs * (is_letter[:-1] | is_letter[1:]), triples * is_letter[1:-1]]
+    first, second = is_letter[:-2], is_letter[1:-1]
+    grams = [[0], codes[:-2] * first, pairs[:-1] * (first | second), triples * second]
     distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
     return distinct[1:], counts[1:]
 
 
+def _added(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = map(np.concatenate, zip(*tallies))
+    distinct, place = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(place, counts).astype(np.int64)
+
+
 def fit_profiles(labelled: DataFrame, size: int = 1_000) -> LanguageProfiles:
     """The ``size`` most frequent n-grams of each ``lang``, counted over all its texts.
 
@@ -91,10 +107,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            grams, counts = zip(*(count_grams(" ".join(texts[rows].to_pylist())) for rows in slices(texts)))
-            distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
-            totals = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-            yield pa.record_batch({"lang": pa.repeat(language, len(distinct)), "gram": distinct, "count": totals})
+            grams, counts = _added(*(count_grams(" ".join(texts[rows].to_pylist())) for rows in slices(texts)))
+            yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles, document_size: int = 300) -> DataFrame:

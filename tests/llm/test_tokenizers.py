@@ -15,7 +15,7 @@ from tests.llm.texts import ODD_TEXTS, extras_are_intact, in_id_order, numbered,
 from wellpanel.llm import jobs
 from wellpanel.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from wellpanel.llm.prefix_encoder import PrefixEncoder
-from wellpanel.llm.token_counts import TokenCounter, count_tokens, whole_tokens
+from wellpanel.llm.token_counts import BytePairCounter, PieceCounter, count_tokens
 from wellpanel.llm.vocabulary import read_vocabulary, vocabulary_path
 
 FRAGMENTS = [*"astdmlrve  '''\n\t\r01-=.é日😀▁\xa0\x1c\x85 ́\U00011db0", "<|endoftext|>", "<s>", " the", "ing"]
@@ -86,21 +86,30 @@ def test_a_tokenizer_that_normalises_is_refused(spark, byte_pairs, tmp_path):
         encode_documents(numbered(spark, []), str(changed))
 
 
-def test_counts_equal_the_librarys_and_whole_tokens_are_never_merged(pieces, monkeypatch):
-    texts, model = random_texts(), read_vocabulary(pieces)
-    whole = whole_tokens(model)
-    counter, merged = TokenCounter(model, whole), set()
-    merge = counter.merged_lengths
-    monkeypatch.setattr(counter, "merged_lengths", lambda rest: merged.update(rest) or merge(rest))
-    expected = map(len, SentencePieceProcessor(model_file=pieces).encode(texts))
-    assert counter.count(pa.array(texts)).to_pylist() == list(expected)
-    assert " the" in whole and merged and merged.isdisjoint(whole)
+def library_counts(path: str, texts: list[str]) -> list[int]:
+    if path.endswith(".json"):
+        return list(map(len, map(Tokenizer.from_file(path).encode, texts)))
+    return list(map(len, SentencePieceProcessor(model_file=path).encode(texts)))
 
 
-def test_odd_documents_are_counted(spark, pieces):
-    library = SentencePieceProcessor(model_file=pieces)
-    rows = in_id_order(count_tokens(numbered(spark, HARD_TEXTS), pieces))
-    assert [row.n_tokens for row in rows] == [len(library.encode(text or "")) for text in HARD_TEXTS]
+@pytest.mark.parametrize(
+    ("name", "kind"), [(jobs.PIECE_VOCABULARY, PieceCounter), (jobs.BYTE_PAIR_VOCABULARY, BytePairCounter)]
+)
+def test_counts_equal_the_librarys_and_whole_tokens_are_never_merged(name, kind, monkeypatch):
+    texts, path = random_texts(), vocabulary_path(name)
+    counter, merged = kind(read_vocabulary(path)), set()
+    whole, merge = counter.whole_tokens(), counter.merged_lengths
+    monkeypatch.setattr(counter, "merged_lengths", lambda rest: merged.update(rest.to_pylist()) or merge(rest))
+    for batch in (texts, [""], ["the"], ["<|endoftext|>"]):
+        assert counter.count(pa.array(batch), whole).tolist() == library_counts(path, batch)
+    assert b" the" in whole.to_pylist() and merged and merged.isdisjoint(whole.to_pylist())
+
+
+@pytest.mark.parametrize("name", [jobs.PIECE_VOCABULARY, jobs.BYTE_PAIR_VOCABULARY])
+def test_odd_documents_are_counted(spark, name):
+    path = vocabulary_path(name)
+    rows = in_id_order(count_tokens(numbered(spark, HARD_TEXTS), path))
+    assert [row.n_tokens for row in rows] == library_counts(path, [text or "" for text in HARD_TEXTS])
     assert extras_are_intact(rows)
 
 

@@ -33,7 +33,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     recognised, and none is added. Null and empty texts have no tokens. Each row is encoded on its own. Columns with
     the names of the results are replaced, and all others pass through.
     """
-    codec = per_worker(docs.sparkSession, partial(BytePairCodec, _supported_definition(tokenizer_path)))
+    codec = per_worker(docs.sparkSession, partial(BytePairCodec, supported_definition(tokenizer_path)))
 
     def round_trip(texts: pa.Array) -> pa.Array:
         ids = codec().encode(texts)
@@ -53,11 +53,11 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null ids give the empty text, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    codec = per_worker(encoded.sparkSession, partial(BytePairCodec, _supported_definition(tokenizer_path)))
+    codec = per_worker(encoded.sparkSession, partial(BytePairCodec, supported_definition(tokenizer_path)))
     return encoded.withColumn("decoded", text_function(lambda ids: codec().decode(ids), "string")("token_ids"))
 
 
-def _supported_definition(path: str) -> bytes:
+def supported_definition(path: str) -> bytes:
     """The content of a ``tokenizer.json``, refused if it asks for anything that ``BytePairCodec`` does not do."""
     content = read_vocabulary(path)
     definition = json.loads(content)
@@ -81,20 +81,24 @@ class BytePairCodec:
         spelled = {text: bytes(map(byte_of.get, text)) for text in vocabulary if text not in special}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
         ids = {spelling: vocabulary[text] for text, spelling in spelled.items()}
-        self._encoder = PrefixEncoder(ids, [(spelled[left], spelled[right]) for left, right in pairs])
+        self.encoder = PrefixEncoder(ids, [(spelled[left], spelled[right]) for left, right in pairs])
 
         spellings = {token: raw for raw, token in ids.items()} | {at: text.encode() for text, at in special.items()}
-        self._spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)])
+        self.spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)])
         self._special_ids = {text: token.to_bytes(4, "little") for text, token in special.items()}
         longest_first = map(re.escape, sorted(special, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text."""
+    def split(self, texts: pa.Array) -> tuple[list[list[str]], pa.DictionaryArray, np.ndarray]:
+        """Each text as ordinary stretches with special tokens between, and ``pre_tokenize`` of all those stretches."""
         divided = [self._special_pattern.split(text) for text in texts.to_pylist()]
         ordinary = pa.array([part for parts in divided for part in parts[::2]], pa.string())
-        pre_tokens, bounds = pre_tokenize(ordinary, _pre_token_starts)
-        encoded = self._encoder.encode(pre_tokens.dictionary).take(pre_tokens.indices)
+        return divided, *pre_tokenize(ordinary, _pre_token_starts)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        divided, pre_tokens, bounds = self.split(texts)
+        encoded = self.encoder.encode(pre_tokens.dictionary).take(pre_tokens.indices)
         ids = encoded.values.to_numpy()
         stretches = (ids[start:stop].tobytes() for start, stop in pairwise(encoded.offsets.to_numpy()[bounds]))
         packed = [b"".join([self._special_ids.get(part) or next(stretches) for part in parts]) for parts in divided]
@@ -103,7 +107,7 @@ class BytePairCodec:
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text that each row of packed ids spells."""
         rows = [np.frombuffer(row, "<u4") for row in packed.to_pylist()]
-        spelled = self._spellings.take(np.minimum(np.concatenate(rows), len(self._spellings) - 1))
+        spelled = self.spellings.take(np.minimum(np.concatenate(rows), len(self.spellings) - 1))
         bounds = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         joined = pc.binary_join(pa.ListArray.from_arrays(bounds, spelled), b"")
         return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())

@@ -1,4 +1,4 @@
-"""Counting SentencePiece BPE tokens, with a shortcut for words that are one whole token.
+"""Counting BPE tokens, with a shortcut for words that are one whole token.
 
 Being in the vocabulary does not make a string one token: the merges may never reach it. So before any text is read,
 every piece is encoded on its own, and those that come out as one token are recorded. Texts are then cut into
@@ -6,8 +6,6 @@ pre-tokens at places that provably no piece spans. A recorded pre-token counts 1
 """
 
 import re
-from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from wellpanel.llm.bpe import BytePairCodec, supported_definition
 from wellpanel.llm.kernels import per_worker, text_function
 from wellpanel.llm.vocabulary import TOKENIZER_SLICE_BYTES, pre_tokenize, read_vocabulary
 
@@ -25,59 +24,95 @@ _TELLTALE_TEXT = "Uncharacteristically  \N{LATIN SMALL LIGATURE FI}ne,\te\N{COMB
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add ``n_tokens``, the number of tokens of the whole ``text`` under a SentencePiece BPE model.
+    """Add ``n_tokens`` of the whole ``text``, under a byte-level BPE ``.json`` or else a SentencePiece BPE model.
 
-    No begin or end token is added, and their strings in a text are ordinary text. Null and empty texts have 0.
-    Each row is counted on its own. A column already called ``n_tokens`` is replaced, and all others pass through.
-    A model that normalises text, or whose pieces span words, is refused.
+    No begin or end token is added. A special string in a text is one token under a ``.json``, and ordinary text under
+    SentencePiece. Null and empty texts have 0. Each row is counted on its own. A column already called ``n_tokens`` is
+    replaced, and all others pass through. A model that normalises text, or whose pieces span words, is refused.
     """
-    model = read_vocabulary(model_path)
-    counter = per_worker(docs.sparkSession, partial(TokenCounter, model, whole_tokens(model)))
-    counts = text_function(lambda texts: counter().count(texts), "long", TOKENIZER_SLICE_BYTES)
-    return docs.withColumn("n_tokens", counts("text"))
-
-
-def whole_tokens(model: bytes) -> list[str]:
-    """The vocabulary strings that encode alone as one token, after checking that pre-tokens may be counted apart."""
-    processor, plain = SentencePieceProcessor(model_proto=model), TokenCounter(model, [])
-    reserved = processor.is_control, processor.is_unknown, processor.is_byte
-    pieces = [
-        processor.id_to_piece(token).replace(_SPACE_MARK, " ")
-        for token in range(processor.get_piece_size())
-        if not any(test(token) for test in reserved)
-    ]
-    if not all(map(_WITHIN_ONE_PRE_TOKEN.fullmatch, pieces)):
-        raise ValueError("The model has pieces that span words or lines")
-    if plain.count(pa.array([_TELLTALE_TEXT])).to_pylist() != [len(processor.encode(_TELLTALE_TEXT))]:
-        raise ValueError("The model changes a text in other ways than by putting a space before it")
-    return [piece for piece, length in zip(pieces, plain.merged_lengths(pieces)) if length == 1]
-
-
-class TokenCounter:
-    """Counts the ``whole`` tokens directly, and merges all other pre-tokens."""
-
-    def __init__(self, model: bytes, whole: Sequence[str]):
+    if model_path.endswith(".json"):
+        kind, model = BytePairCounter, supported_definition(model_path)
+    else:
+        kind, model = PieceCounter, read_vocabulary(model_path)
+    whole = kind(model).whole_tokens()
+    shared = per_worker(docs.sparkSession, lambda: (kind(model), whole))
+
+    def counts(texts: pa.Array) -> pa.Array:
+        counter, proven = shared()
+        return pa.array(counter.count(texts, proven))
+
+    return docs.withColumn("n_tokens", text_function(counts, "long", TOKENIZER_SLICE_BYTES)("text"))
+
+
+class PieceCounter:
+    """Counts the tokens of a SentencePiece BPE model."""
+
+    def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
-        self._whole = pa.array(whole, pa.binary())
 
-    def count(self, texts: pa.Array) -> pa.Array:
+    def whole_tokens(self) -> pa.Array:
+        """The pieces that encode alone as one token, after checking that pre-tokens may be counted apart."""
+        processor = self._processor
+        reserved = processor.is_control, processor.is_unknown, processor.is_byte
+        pieces = [
+            processor.id_to_piece(token).replace(_SPACE_MARK, " ")
+            for token in range(processor.get_piece_size())
+            if not any(test(token) for test in reserved)
+        ]
+        if not all(map(_WITHIN_ONE_PRE_TOKEN.fullmatch, pieces)):
+            raise ValueError("The model has pieces that span words or lines")
+        (counted,) = self.count(pa.array([_TELLTALE_TEXT]), pa.array([], pa.binary()))
+        if counted != len(processor.encode(_TELLTALE_TEXT)):
+            raise ValueError("The model changes a text in other ways than by putting a space before it")
+        spellings = pa.array(pieces, pa.binary())
+        return spellings.filter(self.merged_lengths(spellings) == 1)
+
+    def count(self, texts: pa.Array, whole: pa.Array) -> np.ndarray:
         """The number of tokens of each text. The model puts a space before every text that is not empty."""
         spaced = pa.array([text and " " + text.replace(_SPACE_MARK, " ") for text in texts.to_pylist()])
-        pre_tokens, bounds = pre_tokenize(spaced, _pre_token_starts)
-        distinct = pre_tokens.dictionary
-        rest = np.flatnonzero(~pc.is_in(distinct, self._whole).to_numpy(zero_copy_only=False))
-        lengths = np.ones(len(distinct), np.int64)
-        lengths[rest] = self.merged_lengths(distinct.take(rest).cast(pa.string()).to_numpy(zero_copy_only=False))
-        totals = np.append(0, np.cumsum(lengths[pre_tokens.indices.to_numpy()]))
-        return pa.array(np.diff(totals[bounds]))
-
-    def merged_lengths(self, pre_tokens: Sequence[str]) -> np.ndarray:
+        return _totals(self, whole, *pre_tokenize(spaced, _pre_token_starts))
+
+    def merged_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
         """How many tokens the merges leave of each pre-token. A line break keeps the model's leading space apart."""
-        encoded = self._processor.encode(["\n", *("\n" + pre_token for pre_token in pre_tokens)], num_threads=1)
+        words = pre_tokens.cast(pa.string()).to_numpy(zero_copy_only=False)
+        encoded = self._processor.encode(["\n", *("\n" + word for word in words)], num_threads=1)
         lengths = np.fromiter(map(len, encoded), np.int64)
         return lengths[1:] - lengths[0]
 
 
+class BytePairCounter:
+    """Counts the tokens of a byte-level BPE ``tokenizer.json``."""
+
+    def __init__(self, model: bytes):
+        self._codec = BytePairCodec(model)
+
+    def whole_tokens(self) -> pa.Array:
+        """The vocabulary strings that encode alone as one token."""
+        return self._codec.spellings.filter(self.merged_lengths(self._codec.spellings) == 1)
+
+    def count(self, texts: pa.Array, whole: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        divided, pre_tokens, bounds = self._codec.split(texts)
+        stretches = np.array([len(parts) // 2 + 1 for parts in divided])
+        ordinary = np.add.reduceat(_totals(self, whole, pre_tokens, bounds), np.cumsum(stretches) - stretches)
+        return ordinary + stretches - 1
+
+    def merged_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        """How many tokens the merges leave of each pre-token."""
+        return np.diff(self._codec.encoder.encode(pre_tokens).offsets.to_numpy())
+
+
+def _totals(
+    counter: PieceCounter | BytePairCounter, whole: pa.Array, pre_tokens: pa.DictionaryArray, bounds: np.ndarray
+) -> np.ndarray:
+    """The tokens between the bounds. The ``whole`` pre-tokens count 1, and each distinct other one is merged once."""
+    distinct = pre_tokens.dictionary
+    rest = np.flatnonzero(~pc.is_in(distinct, whole).to_numpy(zero_copy_only=False))
+    lengths = np.ones(len(distinct), np.int64)
+    lengths[rest] = counter.merged_lengths(distinct.take(rest))
+    return np.diff(np.append(0, np.cumsum(lengths[pre_tokens.indices.to_numpy()]))[bounds])
+
+
 def _pre_token_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
     """A pre-token is a line break, or some spaces with the word after them."""
     raw = np.frombuffer(data, np.uint8)

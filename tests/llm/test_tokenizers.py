@@ -105,6 +105,16 @@ def test_counts_equal_the_librarys_and_whole_tokens_are_never_merged(name, kind,
     assert b" the" in whole.to_pylist() and merged and merged.isdisjoint(whole.to_pylist())
 
 
+def test_recent_words_are_not_merged_again_and_forgetting_changes_no_count(pieces, monkeypatch):
+    monkeypatch.setattr("wellpanel.llm.token_counts._REMEMBERED_WORDS", 60)
+    counter, merged = PieceCounter(read_vocabulary(pieces)), []
+    whole, merge = counter.whole_tokens(), counter.merged_lengths
+    monkeypatch.setattr(counter, "merged_lengths", lambda rest: merged.append(len(rest)) or merge(rest))
+    for text in (prose(0, 50), prose(0, 50), prose(1, 50), prose(0, 50)):
+        assert counter.count(pa.array([text]), whole).tolist() == library_counts(pieces, [text])
+    assert merged[1] == 0 < merged[3] < merged[0]
+
+
 @pytest.mark.parametrize("name", [jobs.PIECE_VOCABULARY, jobs.BYTE_PAIR_VOCABULARY])
 def test_odd_documents_are_counted(spark, name):
     path = vocabulary_path(name)

@@ -6,6 +6,7 @@ pre-tokens at places that provably no piece spans. A recorded pre-token counts 1
 """
 
 import re
+from abc import ABC, abstractmethod
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _WITHIN_ONE_PRE_TOKEN = re.compile(r" *[^ \n]*|\n")
 # Its count changes under normalisation, trimming of spaces or a missing leading space.
 _TELLTALE_TEXT = "Uncharacteristically  \N{LATIN SMALL LIGATURE FI}ne,\te\N{COMBINING ACUTE ACCENT}\n\U00013000 1234   "
+# Each worker remembers the counts of so many recent pre-tokens, of up to so many bytes.
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 2**19, 32
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
@@ -44,10 +47,41 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     return docs.withColumn("n_tokens", text_function(counts, "long", TOKENIZER_SLICE_BYTES)("text"))
 
 
-class PieceCounter:
+class _Counter(ABC):
+    """Counts ``whole`` pre-tokens as 1, and merges the others unless it did so recently."""
+
+    def __init__(self):
+        self._recent = pa.table({"word": pa.array([], pa.binary()), "length": pa.array([], pa.int64())})
+
+    @abstractmethod
+    def merged_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        """How many tokens the merges leave of each pre-token."""
+
+    def _totals(self, whole: pa.Array, pre_tokens: pa.DictionaryArray, bounds: np.ndarray) -> np.ndarray:
+        distinct = pre_tokens.dictionary
+        rest = np.flatnonzero(~pc.is_in(distinct, whole).to_numpy(zero_copy_only=False))
+        lengths = np.ones(len(distinct), np.int64)
+        lengths[rest] = self._recalled_or_merged(distinct.take(rest))
+        return np.diff(np.append(0, np.cumsum(lengths[pre_tokens.indices.to_numpy()]))[bounds])
+
+    def _recalled_or_merged(self, words: pa.Array) -> np.ndarray:
+        place = pc.index_in(self._recent["word"], words)
+        lengths = np.zeros(len(words), np.int64)
+        lengths[place.drop_null().to_numpy()] = self._recent["length"].filter(place.is_valid()).to_numpy()
+        new = np.flatnonzero(lengths == 0)
+        lengths[new] = self.merged_lengths(words.take(new))
+        is_short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
+        latest = pa.table({"word": words, "length": lengths}).filter(is_short)
+        self._recent = pa.concat_tables([latest, self._recent.filter(place.is_null())])
+        self._recent = self._recent[:_REMEMBERED_WORDS].combine_chunks()
+        return lengths
+
+
+class PieceCounter(_Counter):
     """Counts the tokens of a SentencePiece BPE model."""
 
     def __init__(self, model: bytes):
+        super().__init__()
         self._processor = SentencePieceProcessor(model_proto=model)
 
     def whole_tokens(self) -> pa.Array:
@@ -70,7 +104,7 @@ class PieceCounter:
     def count(self, texts: pa.Array, whole: pa.Array) -> np.ndarray:
         """The number of tokens of each text. The model puts a space before every text that is not empty."""
         spaced = pa.array([text and " " + text.replace(_SPACE_MARK, " ") for text in texts.to_pylist()])
-        return _totals(self, whole, *pre_tokenize(spaced, _pre_token_starts))
+        return self._totals(whole, *pre_tokenize(spaced, _pre_token_starts))
 
     def merged_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
         """How many tokens the merges leave of each pre-token. A line break keeps the model's leading space apart."""
@@ -80,10 +114,11 @@ class PieceCounter:
         return lengths[1:] - lengths[0]
 
 
-class BytePairCounter:
+class BytePairCounter(_Counter):
     """Counts the tokens of a byte-level BPE ``tokenizer.json``."""
 
     def __init__(self, model: bytes):
+        super().__init__()
         self._codec = BytePairCodec(model)
 
     def whole_tokens(self) -> pa.Array:
@@ -94,7 +129,7 @@ class BytePairCounter:
         """The number of tokens of each text."""
         divided, pre_tokens, bounds = self._codec.split(texts)
         stretches = np.array([len(parts) // 2 + 1 for parts in divided])
-        ordinary = np.add.reduceat(_totals(self, whole, pre_tokens, bounds), np.cumsum(stretches) - stretches)
+        ordinary = np.add.reduceat(self._totals(whole, pre_tokens, bounds), np.cumsum(stretches) - stretches)
         return ordinary + stretches - 1
 
     def merged_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
@@ -102,17 +137,6 @@ class BytePairCounter:
         return np.diff(self._codec.encoder.encode(pre_tokens).offsets.to_numpy())
 
 
-def _totals(
-    counter: PieceCounter | BytePairCounter, whole: pa.Array, pre_tokens: pa.DictionaryArray, bounds: np.ndarray
-) -> np.ndarray:
-    """The tokens between the bounds. The ``whole`` pre-tokens count 1, and each distinct other one is merged once."""
-    distinct = pre_tokens.dictionary
-    rest = np.flatnonzero(~pc.is_in(distinct, whole).to_numpy(zero_copy_only=False))
-    lengths = np.ones(len(distinct), np.int64)
-    lengths[rest] = counter.merged_lengths(distinct.take(rest))
-    return np.diff(np.append(0, np.cumsum(lengths[pre_tokens.indices.to_numpy()]))[bounds])
-
-
 def _pre_token_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
     """A pre-token is a line break, or some spaces with the word after them."""
     raw = np.frombuffer(data, np.uint8)
